@@ -13,15 +13,38 @@ from pyspark.sql import functions as F
 from contrail.functions import contract as C
 from contrail.functions.expressions import percent, trim_spaces
 from contrail.functions.rules import Rule, contract_rules, passes_all
+from contrail.operators.curate import POSITIONS_REJECTED_SQL
 
-# Reason breakdown SQL over a quarantine view named positions_rejected (DuckDB dialect); the test oracle.
-REJECTION_REASON_BREAKDOWN_SQL = """
+_REJECTED_CTE = f"WITH positions_rejected AS ({POSITIONS_REJECTED_SQL})\n"
+
+# Distinct reason strings over state_events (DuckDB dialect); the test oracle.
+REJECTION_REASON_COUNT_SQL = _REJECTED_CTE + "SELECT count(DISTINCT rejection_reason) AS distinct_reasons FROM positions_rejected\n"
+
+# Rows per exact reason string over state_events (DuckDB dialect); the test oracle.
+REJECTION_REASON_BREAKDOWN_SQL = (
+    _REJECTED_CTE
+    + """
 SELECT rejection_reason,
        count(*) AS rejected_events,
        CAST(len(string_split(rejection_reason, '; ')) AS INTEGER) AS labels
 FROM positions_rejected
 GROUP BY rejection_reason
 """
+)
+
+# Rows per single rule label, zeros kept, over state_events (DuckDB dialect); the test oracle.
+REJECTION_LABEL_COUNTS_SQL = (
+    _REJECTED_CTE
+    + """
+, labels(ord, label) AS (VALUES (0, 'missing_observed_at'), (1, 'missing_icao24'), (2, 'invalid_longitude'),
+                             (3, 'invalid_latitude'), (4, 'invalid_velocity'), (5, 'invalid_altitude'))
+SELECT l.label,
+       (SELECT count(*) FROM positions_rejected r
+         WHERE list_contains(string_split(r.rejection_reason, '; '), l.label)) AS rejected_events
+FROM labels l
+ORDER BY l.ord
+"""
+)
 
 # Acceptance per landed file over a view named state_events (DuckDB dialect); the test oracle.
 ACCEPTANCE_BY_LANDED_FILE_SQL = """

@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import contract as C
+from contrail.operators.curate import POSITIONS_CLEAN_SQL, POSITIONS_REJECTED_SQL
+from contrail.operators.marts import (
+    ALTITUDE_DISTRIBUTION_SQL,
+    COUNTRY_AIRSPACE_SQL,
+    LATEST_STATE_RANKED_SQL,
+    LATEST_STATE_SQL,
+)
 
 GATE_NAMES: list[str] = [
     "silver_has_events",
@@ -27,8 +34,18 @@ GATE_NAMES: list[str] = [
     "gold_marts_have_rows",
 ]
 
-# Gate SQL over views bronze, clean, rejected, latest, country, altitude (DuckDB dialect); the test oracle.
-GATE_SQL: dict[str, str] = {
+# The stored tables rebuilt from a view named state_events, as CTEs for the reference SQL below.
+_WAREHOUSE_CTE = f"""WITH bronze AS (SELECT * FROM state_events),
+clean AS ({POSITIONS_CLEAN_SQL}),
+rejected AS ({POSITIONS_REJECTED_SQL}),
+country AS ({COUNTRY_AIRSPACE_SQL}),
+altitude AS ({ALTITUDE_DISTRIBUTION_SQL}),
+latest AS ({LATEST_STATE_SQL}),
+latest_ranked AS ({LATEST_STATE_RANKED_SQL})
+"""
+
+# Each gate's failed_rows over the tables built from state_events (DuckDB dialect); the test oracle.
+_GATE_BODIES: dict[str, str] = {
     "silver_has_events": "SELECT CAST(CASE WHEN count(*) > 0 THEN 0 ELSE 1 END AS BIGINT) AS failed_rows FROM clean",
     "icao24_present": "SELECT count(*) AS failed_rows FROM clean WHERE icao24 IS NULL OR icao24 = ''",
     "valid_coordinates": (
@@ -51,6 +68,54 @@ GATE_SQL: dict[str, str] = {
         "AND (SELECT count(*) FROM latest) > 0 THEN 0 ELSE 1 END AS BIGINT) AS failed_rows"
     ),
 }
+GATE_SQL: dict[str, str] = {name: _WAREHOUSE_CTE + body for name, body in _GATE_BODIES.items()}
+
+QUALITY_GATES_SQL = (
+    _WAREHOUSE_CTE
+    + ", g AS ("
+    + "\nUNION ALL\n".join(
+        f"SELECT {i} AS ord, '{name}' AS check_name, failed_rows FROM ({body})"
+        for i, (name, body) in enumerate(_GATE_BODIES.items())
+    )
+    + ")\nSELECT check_name, CASE WHEN failed_rows = 0 THEN 'PASS' ELSE 'FAIL' END AS status, "
+    + "CAST(failed_rows AS BIGINT) AS failed_rows FROM g ORDER BY ord\n"
+)
+
+_NOT_NULL_BODY = """
+SELECT 'stg_aircraft_positions' AS model, 'observed_at' AS column_name, count(*) FILTER (WHERE observed_at IS NULL) AS failures FROM clean
+UNION ALL SELECT 'stg_aircraft_positions', 'icao24', count(*) FILTER (WHERE icao24 IS NULL) FROM clean
+UNION ALL SELECT 'stg_aircraft_positions', 'origin_country', count(*) FILTER (WHERE origin_country IS NULL) FROM clean
+UNION ALL SELECT 'int_aircraft_latest_state', 'icao24', count(*) FILTER (WHERE icao24 IS NULL) FROM latest_ranked
+UNION ALL SELECT 'mart_country_airspace', 'origin_country', count(*) FILTER (WHERE origin_country IS NULL) FROM country
+UNION ALL SELECT 'mart_country_airspace', 'aircraft_count', count(*) FILTER (WHERE aircraft_count IS NULL) FROM country
+UNION ALL SELECT 'mart_altitude_distribution', 'altitude_band', count(*) FILTER (WHERE altitude_band IS NULL) FROM altitude
+UNION ALL SELECT 'mart_altitude_distribution', 'position_events', count(*) FILTER (WHERE position_events IS NULL) FROM altitude
+"""
+_UNIQUE_BODY = (
+    "SELECT icao24, count(*) AS occurrences FROM latest_ranked WHERE icao24 IS NOT NULL "
+    "GROUP BY icao24 HAVING count(*) > 1"
+)
+_ACCEPTED_BODY = (
+    "SELECT altitude_band AS value, count(*) AS occurrences FROM altitude WHERE altitude_band IS NOT NULL "
+    "AND altitude_band NOT IN ('ground', 'low', 'medium', 'cruise') GROUP BY altitude_band"
+)
+
+# Declared column tests over the models built from state_events (DuckDB dialect); the test oracles.
+TEST_NOT_NULL_SQL = _WAREHOUSE_CTE + _NOT_NULL_BODY
+TEST_UNIQUE_SQL = _WAREHOUSE_CTE + _UNIQUE_BODY
+TEST_ACCEPTED_VALUES_SQL = _WAREHOUSE_CTE + _ACCEPTED_BODY
+MODEL_BUILD_AND_TEST_SQL = (
+    _WAREHOUSE_CTE
+    + f""", t AS (
+  SELECT model, column_name, 'not_null' AS test, failures FROM ({_NOT_NULL_BODY})
+  UNION ALL SELECT 'int_aircraft_latest_state', 'icao24', 'unique', count(*) FROM ({_UNIQUE_BODY})
+  UNION ALL SELECT 'mart_altitude_distribution', 'altitude_band', 'accepted_values', count(*) FROM ({_ACCEPTED_BODY})
+)
+SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM t
+"""
+)
 
 
 @dataclass(frozen=True)

@@ -27,6 +27,14 @@ EXPORTS: list[tuple[str, tuple[str, str]]] = [
     ("pipeline_run_summary", C.GOLD_SUMMARY),
 ]
 
+# Data lines per exported file for a warehouse built from state_events (DuckDB dialect); the test oracle.
+CSV_EXPORT_SQL = f"""
+SELECT 'mart_country_airspace' AS table_name, count(*) AS rows FROM ({marts.COUNTRY_AIRSPACE_SQL})
+UNION ALL SELECT 'mart_altitude_distribution', count(*) FROM ({marts.ALTITUDE_DISTRIBUTION_SQL})
+UNION ALL SELECT 'mart_aircraft_latest_state', count(*) FROM ({marts.LATEST_STATE_SQL})
+UNION ALL SELECT 'pipeline_run_summary', 1
+"""
+
 # The latest-state mart has one row per aircraft; it is exported as a single file only
 # up to this many rows, and as parallel part files beyond it.
 SINGLE_FILE_EXPORT_LIMIT = 5_000_000
