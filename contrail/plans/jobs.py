@@ -222,13 +222,15 @@ def release_job(
     report_dir: str,
     export_dir: str,
     raise_on_failure: bool = False,
+    suffixes: tuple[str, ...] = raw_log.COMPLETE_FILE_SUFFIXES,
 ) -> DataFrame:
     """Build from the raw log, gate, write evidence, and export CSVs only if every gate passes.
 
     Returns one row: status, failed_checks and the run's headline counts. With
-    `raise_on_failure`, a failed gate raises after the evidence is written.
+    `raise_on_failure`, a failed gate raises after the evidence is written. `suffixes`
+    selects the complete files of the log (see `raw_log.LANDED_SUFFIXES`).
     """
-    bronze = raw_log.scan_raw_log(lines)
+    bronze = raw_log.scan_raw_log(lines, suffixes=suffixes)
     built = build_warehouse(spark, bronze, warehouse_root)
     outcome = evaluate_quality(spark, built, report_dir)
     if not outcome.failed:
