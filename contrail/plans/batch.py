@@ -123,7 +123,7 @@ def snapshot_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_vector_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.normalize_state_vectors(snapshot_explode(spark, data_dir))
+    return snapshots.normalize_state_vectors(snapshots.explode_snapshots_typed(inputs.state_snapshots(spark, data_dir)))
 
 
 def topic_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -268,7 +268,7 @@ def snapshot_landing_job(spark: SparkSession, fetched: DataFrame, raw_log_root:
     if fs.exists(spark, landed_log):
         done = spark.read.parquet(landed_log).select("snapshot_id")
         todo = fetched.join(done, "snapshot_id", "left_anti")
-    vectors = snapshots.explode_snapshots(todo)
+    vectors = snapshots.explode_snapshots_typed(todo)
     events = snapshots.normalize_state_vectors(vectors, carry=("snapshot_id",)).withColumnRenamed(
         "snapshot_id", "fetch"
     )

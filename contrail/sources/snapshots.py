@@ -1,12 +1,22 @@
 """Landed API snapshots: split each response into state vectors and name their positions.
 
 A snapshot row is `(snapshot_id, fetched_at, payload)`, where the payload's `states`
-member is a list of positional arrays. Both steps are narrow: `posexplode` runs inside
-the task that holds the payload, so nothing is shuffled and no payload is parsed twice.
+member is a list of positional arrays. Every step is narrow: a payload is parsed inside
+the task that holds it, so nothing is shuffled.
+
+Two explode paths exist on purpose. `explode_snapshots` keeps every element's text
+exactly as written in the payload (a number keeps its own spelling, such as `-0.0006`);
+Spark's JSON reader would re-render floats (`-6.0E-4`), so that path parses each payload
+once with Python's JSON parser in Arrow batches (`mapInPandas`). Normalisation only
+needs typed values, so it uses the JVM parser (`from_json` + `posexplode`) and never
+leaves the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,11 +28,79 @@ from contrail.functions.expressions import strip_whitespace, utc_iso_text
 PAYLOAD_SCHEMA = T.StructType([T.StructField("states", T.ArrayType(T.ArrayType(T.StringType())), True)])
 
 
+EXPLODED_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot_id", T.LongType(), True),
+        T.StructField("fetched_at", T.TimestampType(), True),
+        T.StructField("position", T.IntegerType(), True),
+        T.StructField("state", T.ArrayType(T.StringType()), True),
+    ]
+)
+
+
 def explode_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per state vector: snapshot_id, fetched_at, its 0-based position, the vector.
 
-    A null, absent or empty `states` list yields no rows; vectors keep their length.
+    Each element is text exactly as written in the payload: a JSON string decoded, a
+    number with its own spelling, a boolean as 'true'/'false', JSON null as NULL. A null,
+    absent or empty `states` list (or a payload that is not JSON) yields no rows;
+    vectors keep their length.
     """
+
+    # Defined here, with everything it uses, so that it is shipped to the Python workers by
+    # value and needs nothing of this package installed on the executors.
+    def explode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import json
+
+        import pandas as pd
+
+        class NumberText(str):
+            """A number token kept with its own spelling."""
+
+        def element_text(v):
+            if v is None:
+                return None
+            if v is True:
+                return "true"
+            if v is False:
+                return "false"
+            if isinstance(v, str):
+                return str(v)
+            return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+        def vectors_of(payload):
+            if payload is None:
+                return []
+            try:
+                doc = json.loads(payload, parse_float=NumberText, parse_int=NumberText, parse_constant=NumberText)
+            except ValueError:
+                return []
+            states = doc.get("states") if isinstance(doc, dict) else None
+            return states if isinstance(states, list) else []
+
+        for pdf in batches:
+            ids, times, positions, states = [], [], [], []
+            for sid, fetched, payload in zip(pdf["snapshot_id"], pdf["fetched_at"], pdf["payload"], strict=True):
+                for i, vec in enumerate(vectors_of(payload)):
+                    ids.append(sid)
+                    times.append(fetched)
+                    positions.append(i)
+                    states.append([element_text(x) for x in vec] if isinstance(vec, list) else None)
+            yield pd.DataFrame(
+                {
+                    "snapshot_id": pd.Series(ids, dtype="Int64"),
+                    "fetched_at": pd.Series(times, dtype=pdf["fetched_at"].dtype),
+                    "position": pd.Series(positions, dtype="Int32"),
+                    "state": pd.Series(states, dtype="object"),
+                }
+            )
+
+    return snapshots.select("snapshot_id", "fetched_at", "payload").mapInPandas(explode_batches, EXPLODED_SCHEMA)
+
+
+def explode_snapshots_typed(snapshots: DataFrame) -> DataFrame:
+    """The same rows parsed by the JVM JSON reader, for typed use: numbers are re-rendered
+    by Spark (`-6.0E-4` for `-0.0006`), which does not change their value."""
     states = F.from_json("payload", PAYLOAD_SCHEMA).getField("states")
     return snapshots.select(
         "snapshot_id",
