@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import contract as C
-from contrail.functions.expressions import percent, trim_spaces
+from contrail.functions.expressions import airborne, parse_instant, percent, round2, trim_spaces
 from contrail.functions.rules import Rule, contract_rules, passes_all
-from contrail.operators.curate import POSITIONS_REJECTED_SQL
+from contrail.operators.curate import POSITIONS_CLEAN_SQL, POSITIONS_REJECTED_SQL
 
 _REJECTED_CTE = f"WITH positions_rejected AS ({POSITIONS_REJECTED_SQL})\n"
 
@@ -86,6 +86,114 @@ HAVING count(DISTINCT icao24) > 1
 """
 
 
+# Landing delay buckets: (label, upper bound in seconds, exclusive); the last has no bound.
+DELAY_BUCKETS: list[tuple[str, float | None]] = [
+    ("before_observation", 0.0),
+    ("under_1m", 60.0),
+    ("1m_to_5m", 300.0),
+    ("5m_to_1h", 3600.0),
+    ("1h_to_6h", 21600.0),
+    ("6h_to_24h", 86400.0),
+    ("24h_to_48h", 172800.0),
+    ("over_48h", None),
+]
+
+# Landing delay profile over a view named state_events (DuckDB dialect); the test oracle.
+LATE_LANDING_PROFILE_SQL = """
+WITH d AS (
+  SELECT (epoch_us(landed_at) - epoch_us(CAST(observed_at AS TIMESTAMPTZ))) / 1e6 AS delay_s,
+         (observed_at IS NOT NULL AND icao24 IS NOT NULL AND trim(icao24, ' ') <> ''
+          AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+          AND velocity BETWEEN 0 AND 388.89 AND baro_altitude BETWEEN 0 AND 20000) AS ok
+  FROM state_events WHERE observed_at IS NOT NULL
+), b AS (
+  SELECT CASE WHEN delay_s < 0 THEN 0 WHEN delay_s < 60 THEN 1 WHEN delay_s < 300 THEN 2
+              WHEN delay_s < 3600 THEN 3 WHEN delay_s < 21600 THEN 4 WHEN delay_s < 86400 THEN 5
+              WHEN delay_s < 172800 THEN 6 ELSE 7 END AS bucket, delay_s, ok
+  FROM d
+)
+SELECT ['before_observation', 'under_1m', '1m_to_5m', '5m_to_1h', '1h_to_6h', '6h_to_24h',
+        '24h_to_48h', 'over_48h'][bucket + 1] AS delay_bucket,
+       count(*) AS events,
+       count(*) FILTER (WHERE ok) AS clean_events,
+       round(max(delay_s) / 3600.0, 2) AS max_delay_hours
+FROM b GROUP BY bucket
+"""
+
+# Daily traffic per country over state_events (DuckDB dialect); the test oracle.
+DAILY_TRAFFIC_SQL = (
+    f"WITH positions_clean AS ({POSITIONS_CLEAN_SQL})\n"
+    + """
+SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day,
+       origin_country,
+       count(*) AS position_events,
+       count(DISTINCT icao24) AS aircraft_count,
+       count(*) FILTER (WHERE on_ground IS NOT TRUE) AS airborne_events
+FROM positions_clean
+GROUP BY 1, 2
+"""
+)
+
+
+def late_landing_profile(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """Events per landing-delay bucket (landed_at minus observed_at), with clean events and the worst delay.
+
+    Late rows are always accepted, so this shows how far behind producers land; rows
+    without an observation time are left out. Every aggregate is algebraic.
+    """
+    ok = passes_all(rules)
+    observed = parse_instant("observed_at")
+    delay = (F.unix_micros("landed_at") - F.unix_micros(observed)) / F.lit(1e6)
+    bucket = None
+    for i, (_, upper) in enumerate(DELAY_BUCKETS):
+        if upper is None:
+            bucket = bucket.otherwise(F.lit(i))
+        elif bucket is None:
+            bucket = F.when(delay < upper, F.lit(i))
+        else:
+            bucket = bucket.when(delay < upper, F.lit(i))
+    labels = F.array(*[F.lit(label) for label, _ in DELAY_BUCKETS])
+    return (
+        raw.where(F.col("observed_at").isNotNull())
+        .select(bucket.alias("bucket"), delay.alias("delay_s"), ok.alias("ok"))
+        .groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if("ok").alias("clean_events"),
+            round2(F.max("delay_s") / F.lit(3600.0)).alias("max_delay_hours"),
+        )
+        .select(F.element_at(labels, F.col("bucket") + 1).alias("delay_bucket"), "events", "clean_events", "max_delay_hours")
+    )
+
+
+def daily_traffic(clean: DataFrame) -> DataFrame:
+    """Per UTC day and origin country: position events, distinct aircraft and airborne events."""
+    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("observed_at").cast("timestamp_ntz")))
+    return clean.groupBy(day.alias("day"), "origin_country").agg(
+        F.count(F.lit(1)).alias("position_events"),
+        F.count_distinct("icao24").alias("aircraft_count"),
+        F.count_if(airborne("on_ground")).alias("airborne_events"),
+    )
+
+
+def rule_failures(raw: DataFrame, label: str, rules: list[Rule] | None = None) -> DataFrame:
+    """Raw rows failing one contract rule, whatever the other rules say; payload untouched."""
+    rules = contract_rules() if rules is None else rules
+    (rule,) = [r for r in rules if r.label == label]
+    return raw.where(rule.fails)
+
+
+# Raw rows failing each rule over a view named state_events (DuckDB dialect); the test oracles.
+RULE_FAILURES_SQL: dict[str, str] = {
+    C.MISSING_OBSERVED_AT: "SELECT * FROM state_events WHERE observed_at IS NULL",
+    C.MISSING_ICAO24: "SELECT * FROM state_events WHERE icao24 IS NULL OR trim(icao24, ' ') = ''",
+    C.INVALID_LONGITUDE: "SELECT * FROM state_events WHERE longitude IS NULL OR longitude NOT BETWEEN -180 AND 180",
+    C.INVALID_LATITUDE: "SELECT * FROM state_events WHERE latitude IS NULL OR latitude NOT BETWEEN -90 AND 90",
+    C.INVALID_VELOCITY: "SELECT * FROM state_events WHERE velocity IS NULL OR velocity NOT BETWEEN 0 AND 388.89",
+    C.INVALID_ALTITUDE: "SELECT * FROM state_events WHERE baro_altitude IS NULL OR baro_altitude NOT BETWEEN 0 AND 20000",
+}
+
+
 def rejection_reason_count(rejected: DataFrame) -> DataFrame:
     """One row: the number of distinct reason strings (a combination is its own reason)."""
     return rejected.agg(F.count_distinct("rejection_reason").alias("distinct_reasons"))

@@ -107,6 +107,31 @@ def aircraft_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.aircraft_id_variants(inputs.state_events(spark, data_dir))
 
 
+def late_landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.late_landing_profile(inputs.state_events(spark, data_dir))
+
+
+def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.daily_traffic(positions_clean(spark, data_dir))
+
+
+def _rule(label: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return diagnostics.rule_failures(inputs.state_events(spark, data_dir), label)
+
+    run.__name__ = f"rule_failures_{label}"
+    run.__doc__ = f"Raw events failing the `{label}` rule, whatever the other rules say."
+    return run
+
+
+rule_observed_at = _rule(C.MISSING_OBSERVED_AT)
+rule_icao24 = _rule(C.MISSING_ICAO24)
+rule_longitude = _rule(C.INVALID_LONGITUDE)
+rule_latitude = _rule(C.INVALID_LATITUDE)
+rule_velocity = _rule(C.INVALID_VELOCITY)
+rule_altitude = _rule(C.INVALID_ALTITUDE)
+
+
 # ---------------------------------------------------------------- raw log, snapshots, topic
 
 
@@ -126,6 +151,14 @@ def state_vector_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.normalize_state_vectors(snapshots.explode_snapshots_typed(inputs.state_snapshots(spark, data_dir)))
 
 
+def snapshot_duplicate_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.duplicate_fetches(inputs.state_snapshots(spark, data_dir))
+
+
+def topic_retry_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topic.retried_records(inputs.topic_records(spark, data_dir))
+
+
 def topic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.encode_messages(inputs.state_events(spark, data_dir))
 

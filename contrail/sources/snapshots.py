@@ -109,6 +109,38 @@ def explode_snapshots_typed(snapshots: DataFrame) -> DataFrame:
     ).select("snapshot_id", "fetched_at", F.col("position").cast("int").alias("position"), "state")
 
 
+# Fetches stored more than once over a view named state_snapshots (DuckDB dialect); the test oracle.
+SNAPSHOT_DUPLICATE_FETCHES_SQL = """
+SELECT sha256(payload) AS payload_sha256,
+       CAST(json_extract(payload, '$.time') AS BIGINT) AS payload_time,
+       count(*) AS fetches,
+       min(snapshot_id) AS first_snapshot_id,
+       max(snapshot_id) AS last_snapshot_id
+FROM state_snapshots
+GROUP BY payload
+HAVING count(*) > 1
+"""
+
+
+def duplicate_fetches(snapshots: DataFrame) -> DataFrame:
+    """Responses stored more than once under new ids: same payload, several snapshot ids.
+
+    Grouped on a SHA-256 of the payload, so long payloads are not shuffled; a landing of
+    every fetch would land these vectors more than once.
+    """
+    digest = F.sha2(F.col("payload"), 256)
+    return (
+        snapshots.groupBy(digest.alias("payload_sha256"))
+        .agg(
+            F.first(F.get_json_object("payload", "$.time").cast("long")).alias("payload_time"),
+            F.count(F.lit(1)).alias("fetches"),
+            F.min("snapshot_id").alias("first_snapshot_id"),
+            F.max("snapshot_id").alias("last_snapshot_id"),
+        )
+        .where(F.col("fetches") > 1)
+    )
+
+
 def _element(i: int):
     return F.get(F.col("state"), F.lit(i))
 
