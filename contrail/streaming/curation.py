@@ -28,14 +28,33 @@ from contrail.streaming.batchlog import BatchLog
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(df: DataFrame, each: Callable, checkpoint: str, trigger: dict, mode: str = "append") -> StreamingQuery:
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(
+    df: DataFrame,
+    each: Callable,
+    checkpoint: str,
+    trigger: dict,
+    mode: str = "append",
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a foreachBatch stream.
+
+    `state_partitions` sizes the state store of a stateful query. Spark fixes it from the
+    session's shuffle partitions when the query first starts (and keeps it in the
+    checkpoint), so it is set only for the start call; size it to the number of keys.
+    """
+    writer = df.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger)
+    if state_partitions is None:
+        return writer.start()
+    spark = df.sparkSession
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 # ---------------------------------------------------------------- quarantine split
@@ -161,7 +180,12 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def _start_rollup(
-    state: DataFrame, rollup: Callable[[DataFrame], DataFrame], sink_root: str, checkpoint: str, trigger: dict | None
+    state: DataFrame,
+    rollup: Callable[[DataFrame], DataFrame],
+    sink_root: str,
+    checkpoint: str,
+    trigger: dict | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     """Keep `state` as a complete-mode aggregation and store its rollup after every batch."""
     log = BatchLog(state.sparkSession, sink_root)
@@ -169,29 +193,34 @@ def _start_rollup(
     def each(batch: DataFrame, batch_id: int) -> None:
         log.write(batch_id, {"mart": rollup(batch)})
 
-    return _start(state, each, checkpoint, trigger or AVAILABLE_NOW, mode="complete")
+    return _start(state, each, checkpoint, trigger or AVAILABLE_NOW, "complete", state_partitions)
 
 
-def start_country_airspace(events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None):
-    return _start_rollup(
-        country_partials(curate.positions_clean(events)), country_from_partials, sink_root, checkpoint, trigger
-    )
+def start_country_airspace(
+    events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    state = country_partials(curate.positions_clean(events))
+    return _start_rollup(state, country_from_partials, sink_root, checkpoint, trigger, state_partitions)
 
 
-def start_altitude_distribution(events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None):
-    return _start_rollup(
-        band_partials(curate.positions_clean(events)), band_from_partials, sink_root, checkpoint, trigger
-    )
+def start_altitude_distribution(
+    events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    state = band_partials(curate.positions_clean(events))
+    return _start_rollup(state, band_from_partials, sink_root, checkpoint, trigger, state_partitions)
 
 
-def start_latest_state(events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None):
-    return _start_rollup(
-        latest_partials(curate.positions_clean(events)), latest_from_partials, sink_root, checkpoint, trigger
-    )
+def start_latest_state(
+    events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    state = latest_partials(curate.positions_clean(events))
+    return _start_rollup(state, latest_from_partials, sink_root, checkpoint, trigger, state_partitions)
 
 
-def start_run_summary(events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None):
-    return _start_rollup(summary_partials(events), summary_from_partials, sink_root, checkpoint, trigger)
+def start_run_summary(
+    events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    return _start_rollup(summary_partials(events), summary_from_partials, sink_root, checkpoint, trigger, state_partitions)
 
 
 def read_mart(spark: SparkSession, sink_root: str) -> DataFrame:
