@@ -16,6 +16,7 @@ from contrail.sources import raw_log
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="contrail", description=__doc__)
+    parser.add_argument("--master", help="Spark master URL, when not launched by spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
     build = sub.add_parser("build", help="rebuild the warehouse from a raw-log folder and export CSVs")
     build.add_argument("--raw-log", required=True)
@@ -31,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     release.add_argument("--exports", required=True)
     args = parser.parse_args(argv)
 
-    spark = build_session(f"contrail-{args.command}")
+    spark = build_session(f"contrail-{args.command}", master=args.master)
     try:
         if args.command == "build":
             jobs.warehouse_build_job(spark, args.raw_log, args.warehouse, args.exports).show(truncate=False)
@@ -51,8 +52,6 @@ def main(argv: list[str] | None = None) -> int:
     except jobs.QualityGateFailure as failure:
         print(failure, file=sys.stderr)
         return 1
-    finally:
-        spark.stop()
     return 0
 
 
