@@ -9,7 +9,6 @@ one Parquet table each), and returns a DataFrame. Results that the contract defi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.functions import contract as C
 from contrail.operators import curate, diagnostics, marts, quality
