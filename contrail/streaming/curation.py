@@ -279,7 +279,9 @@ def start_curation_job(
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            previous = log.last_committed()
+            # The state this batch builds on is the last one committed before it: if this batch
+            # is a re-run of one already committed, its own earlier output must not count twice.
+            previous = log.last_committed(before=batch_id)
             attempt = log.begin(batch_id)
             clean = attempt.write("clean", curate.positions_clean(batch))
             attempt.write("quarantine", curate.positions_rejected(batch))

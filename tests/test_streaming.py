@@ -67,3 +67,22 @@ def test_curation_job_gold_equals_batch(spark, raw):
 def test_drain_rejects_non_positive_batch_size(spark):
     with pytest.raises(ValueError):
         landing.topic_stream(spark, 0, records_folder="unused")
+
+
+def test_rerun_of_a_committed_batch_counts_once(spark, raw):
+    """A batch run again after its output was committed must not be merged into its own state."""
+    from contrail.streaming.batchlog import BatchLog
+
+    run = new_run_dir(spark, "test-rerun")
+    folder, sink = f"{run}/in", f"{run}/sink"
+    raw.coalesce(1).write.parquet(folder)
+    curation.start_curation_job(spark.readStream.schema(raw.schema).parquet(folder), sink, f"{run}/cp").awaitTermination()
+    assert BatchLog(spark, sink).last_committed()[0] == 0
+    before = curation.read_gold(spark, sink, "gold_summary").drop("completed_at").collect()
+    # A second checkpoint replays batch 0 into the same sink, as a restart that lost the
+    # stream's own commit would; the replay builds on nothing committed before batch 0.
+    curation.start_curation_job(
+        spark.readStream.schema(raw.schema).parquet(folder), sink, f"{run}/cp-replay"
+    ).awaitTermination()
+    after = curation.read_gold(spark, sink, "gold_summary").drop("completed_at").collect()
+    assert after == before and after[0]["raw_events"] == raw.count()
