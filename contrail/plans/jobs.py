@@ -71,10 +71,11 @@ def build_warehouse(spark: SparkSession, bronze: DataFrame, warehouse_root: str)
     stored_bronze = wh.write(run, C.BRONZE_EVENTS, bronze)
     rejected = wh.write(run, C.SILVER_REJECTED, positions_rejected(stored_bronze))
     clean = wh.write(run, C.SILVER_CLEAN, positions_clean(stored_bronze))
-    wh.write(run, C.GOLD_COUNTRY, marts.country_airspace(clean))
-    wh.write(run, C.GOLD_ALTITUDE, marts.altitude_distribution(clean))
-    wh.write(run, C.GOLD_LATEST, marts.latest_state(clean))
-    wh.write(run, C.GOLD_SUMMARY, marts.run_summary(stored_bronze, clean, rejected))
+    country = wh.write(run, C.GOLD_COUNTRY, marts.country_airspace(clean))
+    altitude = wh.write(run, C.GOLD_ALTITUDE, marts.altitude_distribution(clean))
+    latest = wh.write(run, C.GOLD_LATEST, marts.latest_state(clean))
+    summary = marts.run_summary_from_marts(stored_bronze, clean, rejected, country, altitude, latest)
+    wh.write(run, C.GOLD_SUMMARY, summary)
     wh.commit(run)
     return BuiltWarehouse(wh, run)
 
