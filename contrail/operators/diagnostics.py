@@ -194,6 +194,66 @@ RULE_FAILURES_SQL: dict[str, str] = {
 }
 
 
+# Country spellings over curated rows of state_events (DuckDB dialect); the test oracle.
+COUNTRY_TEXT_VARIANTS_SQL = (
+    f"WITH positions_clean AS ({POSITIONS_CLEAN_SQL})\n"
+    + """
+SELECT lower(trim(origin_country, ' ')) AS country_key,
+       count(DISTINCT origin_country) AS spellings,
+       count(*) AS position_events
+FROM positions_clean
+WHERE origin_country IS NOT NULL
+GROUP BY 1
+HAVING count(DISTINCT origin_country) > 1
+"""
+)
+
+# Aircraft under several callsigns over curated rows of state_events (DuckDB dialect); the test oracle.
+CALLSIGN_CHANGES_SQL = (
+    f"WITH positions_clean AS ({POSITIONS_CLEAN_SQL})\n"
+    + """
+SELECT icao24,
+       count(DISTINCT callsign) AS callsigns,
+       count(*) FILTER (WHERE callsign IS NOT NULL) AS position_events,
+       min(observed_at) FILTER (WHERE callsign IS NOT NULL) AS first_seen,
+       max(observed_at) FILTER (WHERE callsign IS NOT NULL) AS last_seen
+FROM positions_clean
+GROUP BY icao24
+HAVING count(DISTINCT callsign) > 1
+"""
+)
+
+
+def country_text_variants(clean: DataFrame) -> DataFrame:
+    """Countries whose text differs only by case or surrounding spaces.
+
+    Country text is not normalised, so each spelling is its own row of the country mart;
+    this lists the keys that split. Two-level aggregate over (key, spelling).
+    """
+    key = F.lower(trim_spaces("origin_country"))
+    return (
+        clean.where(F.col("origin_country").isNotNull())
+        .groupBy(key.alias("country_key"))
+        .agg(F.count_distinct("origin_country").alias("spellings"), F.count(F.lit(1)).alias("position_events"))
+        .where(F.col("spellings") > 1)
+    )
+
+
+def callsign_changes(clean: DataFrame) -> DataFrame:
+    """Aircraft seen under more than one callsign, with how many, their rows and first/last time."""
+    named = clean.where(F.col("callsign").isNotNull())
+    return (
+        named.groupBy("icao24")
+        .agg(
+            F.count_distinct("callsign").alias("callsigns"),
+            F.count(F.lit(1)).alias("position_events"),
+            F.min("observed_at").alias("first_seen"),
+            F.max("observed_at").alias("last_seen"),
+        )
+        .where(F.col("callsigns") > 1)
+    )
+
+
 def rejection_reason_count(rejected: DataFrame) -> DataFrame:
     """One row: the number of distinct reason strings (a combination is its own reason)."""
     return rejected.agg(F.count_distinct("rejection_reason").alias("distinct_reasons"))

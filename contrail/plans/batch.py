@@ -114,6 +114,14 @@ def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.daily_traffic(positions_clean(spark, data_dir))
 
 
+def country_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.country_text_variants(positions_clean(spark, data_dir))
+
+
+def callsign_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.callsign_changes(positions_clean(spark, data_dir))
+
+
 def _rule(label: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return diagnostics.rule_failures(inputs.state_events(spark, data_dir), label)
