@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.functions import contract as C
-from contrail.operators import curate, diagnostics, marts, quality
+from contrail.operators import curate, diagnostics, marts, quality, tracks
 from contrail.plans import inputs, jobs
 from contrail.session import new_run_dir
 from contrail.sources import raw_log, sinks, snapshots, topic
@@ -122,6 +122,10 @@ def callsign_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.callsign_changes(positions_clean(spark, data_dir))
 
 
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracks.position_jumps(positions_clean(spark, data_dir))
+
+
 def _rule(label: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return diagnostics.rule_failures(inputs.state_events(spark, data_dir), label)
