@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import contract as C
+from contrail.functions.expressions import round2
+from contrail.operators.marts import LATEST_STATE_SQL, latest_state
 
 EARTH_RADIUS_KM = 6371.0088
 # Fixes closer in time than this share a bucket; one minute keeps even a very hot
@@ -32,6 +34,18 @@ DEFAULT_MAX_SPEED_KMH = C.VELOCITY_RANGE_MS[1] * C.MS_TO_KMH
 
 _ORDER = ["observed_at", "longitude", "latitude"]
 
+# An aircraft is silent when its last fix is this much older than the newest fix in the log.
+DEFAULT_SILENT_HOURS = 1.0
+
+# Silent aircraft over curated rows of state_events, one hour threshold (DuckDB dialect); the test oracle.
+STALE_AIRCRAFT_SQL = f"""
+WITH latest AS ({LATEST_STATE_SQL}), log_end AS (SELECT max(observed_at) AS end_at FROM latest)
+SELECT icao24, origin_country, observed_at AS last_seen,
+       round((epoch_us(end_at) - epoch_us(observed_at)) / 3600e6, 2) AS silent_hours
+FROM latest, log_end
+WHERE epoch_us(end_at) - epoch_us(observed_at) > 3600e6
+"""
+
 
 def _haversine_km(lat1, lon1, lat2, lon2):
     rad = F.lit(3.141592653589793 / 180.0)
@@ -106,3 +120,23 @@ def position_jumps(
         "seconds",
         F.round("implied_speed_kmh", 1).alias("implied_speed_kmh"),
     )
+
+
+def stale_aircraft(clean: DataFrame, silent_hours: float = DEFAULT_SILENT_HOURS) -> DataFrame:
+    """Aircraft whose latest curated fix is more than `silent_hours` older than the newest fix in the log.
+
+    Built on the latest-state mart (one row per aircraft) and a one-row global maximum.
+    """
+    latest = latest_state(clean)
+    end = latest.agg(F.max("observed_at").alias("end_at"))
+    gap_us = F.unix_micros("end_at") - F.unix_micros("observed_at")
+    return (
+        latest.crossJoin(end)
+        .where(gap_us > F.lit(silent_hours * 3600e6))
+        .select(
+            "icao24",
+            "origin_country",
+            F.col("observed_at").alias("last_seen"),
+            round2(gap_us / F.lit(3600e6)).alias("silent_hours"),
+        )
+    )

@@ -126,6 +126,10 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.position_jumps(positions_clean(spark, data_dir))
 
 
+def stale_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracks.stale_aircraft(positions_clean(spark, data_dir))
+
+
 def _rule(label: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return diagnostics.rule_failures(inputs.state_events(spark, data_dir), label)
