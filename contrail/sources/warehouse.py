@@ -64,7 +64,8 @@ class Warehouse:
         """
         path = run.table_path(table)
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+        return self.spark.read.schema(schema).parquet(path)
 
     def commit(self, run: WarehouseRun) -> None:
         row = [(run.run_id, run.path, datetime.now(UTC))]

@@ -276,12 +276,19 @@ def start_curation_job(
         "state_latest": (latest_partials, _merge_latest),
     }
 
+    # The last batch this query committed, as (batch_id, attempt). Micro-batches of one run
+    # are sequential, so the commit log is read only for the first batch after a start.
+    committed: dict[str, tuple[int, str] | None] = {}
+
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             # The state this batch builds on is the last one committed before it: if this batch
             # is a re-run of one already committed, its own earlier output must not count twice.
-            previous = log.last_committed(before=batch_id)
+            known = committed.get("last")
+            if known is None or known[0] >= batch_id:
+                known = log.last_committed(before=batch_id)
+            previous = known
             attempt = log.begin(batch_id)
             clean = attempt.write("clean", curate.positions_clean(batch))
             attempt.write("quarantine", curate.positions_rejected(batch))
@@ -300,6 +307,7 @@ def start_curation_job(
             attempt.write("gold_latest", latest_from_partials(stored["state_latest"]))
             attempt.write("gold_summary", summary_from_partials(stored["state_summary"]))
             attempt.commit()
+            committed["last"] = (batch_id, attempt.attempt)
         finally:
             batch.unpersist()
 
