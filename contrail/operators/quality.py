@@ -20,6 +20,7 @@ from contrail.operators.marts import (
     COUNTRY_AIRSPACE_SQL,
     LATEST_STATE_RANKED_SQL,
     LATEST_STATE_SQL,
+    row_count,
 )
 
 GATE_NAMES: list[str] = [
@@ -130,15 +131,11 @@ class GateInputs:
     latest: DataFrame
 
 
-def _count(df: DataFrame, alias: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
 def gate_values(t: GateInputs) -> DataFrame:
     """One wide row with every gate's failed_rows, named by gate.
 
-    The clean gates share one aggregate; each other table contributes one count. All
-    parts are one-row global aggregates, so the cross joins are 1 x 1.
+    The clean gates share one aggregate; every other table contributes its count as an
+    uncorrelated scalar subquery.
     """
     lon, lat = F.col("longitude"), F.col("latitude")
     speed, alt, band = F.col("speed_kmh"), F.col("baro_altitude_m"), F.col("altitude_band")
@@ -154,12 +151,14 @@ def gate_values(t: GateInputs) -> DataFrame:
         F.count_if((alt < F.lit(lo_alt)) | (alt > F.lit(hi_alt))).alias("valid_altitude"),
         F.count_if(~band.isin(*C.ALTITUDE_BANDS)).alias("altitude_band_known"),
     )
-    latest = t.latest.agg(
-        F.count(F.lit(1)).alias("latest_rows"), F.count_distinct("icao24").alias("latest_ids")
-    )
-    parts = clean.crossJoin(_count(t.bronze, "bronze_rows")).crossJoin(_count(t.rejected, "rejected_rows"))
-    parts = parts.crossJoin(latest).crossJoin(_count(t.country, "country_rows")).crossJoin(
-        _count(t.altitude, "altitude_rows")
+    parts = clean.select(
+        "*",
+        row_count(t.bronze).alias("bronze_rows"),
+        row_count(t.rejected).alias("rejected_rows"),
+        row_count(t.latest).alias("latest_rows"),
+        t.latest.agg(F.count_distinct("icao24")).scalar().alias("latest_ids"),
+        row_count(t.country).alias("country_rows"),
+        row_count(t.altitude).alias("altitude_rows"),
     )
     empty_mart = (F.col("country_rows") == 0) | (F.col("altitude_rows") == 0) | (F.col("latest_rows") == 0)
     return parts.select(
@@ -221,15 +220,14 @@ def quality_report(values: DataFrame, summary: DataFrame, mart_counts: DataFrame
         "altitude_bands",
         "acceptance_rate_pct",
     ]
-    metrics = summary.select(F.struct(*metric_names).alias("metrics"))
-    counts = mart_counts.agg(
-        F.map_from_entries(F.collect_list(F.struct("table_name", "rows"))).alias("mart_row_counts")
-    )
-    gates = values.select(
-        F.when(any_failed, F.lit("FAIL")).otherwise(F.lit("PASS")).alias("status"), checks.alias("checks")
-    )
-    return gates.crossJoin(metrics).crossJoin(counts).select(
-        F.current_timestamp().alias("generated_at"), "status", "checks", "metrics", "mart_row_counts"
+    metrics = summary.select(F.struct(*metric_names)).scalar()
+    counts = mart_counts.agg(F.map_from_entries(F.collect_list(F.struct("table_name", "rows")))).scalar()
+    return values.select(
+        F.current_timestamp().alias("generated_at"),
+        F.when(any_failed, F.lit("FAIL")).otherwise(F.lit("PASS")).alias("status"),
+        checks.alias("checks"),
+        metrics.alias("metrics"),
+        counts.alias("mart_row_counts"),
     )
 
 

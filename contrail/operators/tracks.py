@@ -128,11 +128,10 @@ def stale_aircraft(clean: DataFrame, silent_hours: float = DEFAULT_SILENT_HOURS)
     Built on the latest-state mart (one row per aircraft) and a one-row global maximum.
     """
     latest = latest_state(clean)
-    end = latest.agg(F.max("observed_at").alias("end_at"))
-    gap_us = F.unix_micros("end_at") - F.unix_micros("observed_at")
+    end_at = latest.agg(F.max("observed_at")).scalar()
+    gap_us = F.unix_micros(end_at) - F.unix_micros("observed_at")
     return (
-        latest.crossJoin(end)
-        .where(gap_us > F.lit(silent_hours * 3600e6))
+        latest.where(gap_us > F.lit(silent_hours * 3600e6))
         .select(
             "icao24",
             "origin_country",
