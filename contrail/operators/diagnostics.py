@@ -294,14 +294,41 @@ def acceptance_by_landed_file(raw: DataFrame, rules: list[Rule] | None = None) -
     return per_file.withColumn("acceptance_rate_pct", percent("clean_events", "raw_events"))
 
 
+def _event_hash():
+    """64-bit hash of the twelve contracted fields, equal for rows that group together.
+
+    Doubles are normalised first (`x + 0.0` turns -0.0 into 0.0; NaNs already hash alike),
+    because grouping treats them as equal. Different rows may share a hash; equal rows never
+    differ, so the hash only ever adds candidates.
+    """
+    types = dict(C.RAW_FIELDS)
+    parts = [
+        F.col(n) + F.lit(0.0) if types[n].typeName() == "double" else F.col(n) for n in C.RAW_FIELD_NAMES
+    ]
+    return F.xxhash64(*parts)
+
+
 def duplicate_events(raw: DataFrame) -> DataFrame:
     """Events landed more than once: equal in all twelve contracted fields (NULL equals NULL).
 
-    Copies and the number of distinct landed files among them. The group key holds the
+    Copies and the number of distinct landed files among them. Most events are unique, so
+    grouping every row by twelve wide columns would shuffle nearly all data twice. Instead
+    only a 64-bit hash per row is counted first (combined map-side), rows whose hash
+    repeats are kept by a semi-join (broadcast by adaptive execution when that set is
+    small), and only those candidates are grouped exactly. The group key holds the
     observation time, so even the hottest aircraft spreads over many groups.
     """
+    h = _event_hash()
+    repeated = (
+        raw.select(h.alias("event_hash"))
+        .groupBy("event_hash")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select("event_hash")
+    )
+    candidates = raw.withColumn("event_hash", h).join(repeated, "event_hash", "left_semi")
     return (
-        raw.groupBy(*C.RAW_FIELD_NAMES)
+        candidates.groupBy(*C.RAW_FIELD_NAMES)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("landed_file").alias("files"))
         .where(F.col("copies") > 1)
     )
