@@ -19,7 +19,7 @@ from contrail.sources import fs, raw_log, sinks, snapshots, topic
 from contrail.sources.warehouse import Warehouse, WarehouseRun
 from contrail.session import new_run_id
 
-# CSV exports of the gold layer: file name -> (table, reporting order, bounded size).
+# CSV exports of the gold layer: (file name, table).
 EXPORTS: list[tuple[str, tuple[str, str]]] = [
     ("mart_country_airspace", C.GOLD_COUNTRY),
     ("mart_altitude_distribution", C.GOLD_ALTITUDE),
