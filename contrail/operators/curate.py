@@ -110,9 +110,3 @@ def positions_clean(raw: DataFrame, rules: list[Rule] | None = None) -> DataFram
     rules = contract_rules() if rules is None else rules
     raw = with_contract_fields(raw)
     return curated_projection(raw.where(passes_all(rules)))
-
-
-def tag_rows(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """All rows with `rejection_reason` ('' for rows that pass), for one-pass splits."""
-    rules = contract_rules() if rules is None else rules
-    return with_contract_fields(raw).withColumn("rejection_reason", rejection_reason(rules))

@@ -86,3 +86,28 @@ def test_rerun_of_a_committed_batch_counts_once(spark, raw):
     ).awaitTermination()
     after = curation.read_gold(spark, sink, "gold_summary").drop("completed_at").collect()
     assert after == before and after[0]["raw_events"] == raw.count()
+
+
+def test_drain_lands_decodable_records_and_sets_the_rest_aside(spark):
+    """Made-up topic records: two events, one cut-off value and one non-object value."""
+    records = spark.createDataFrame(
+        [
+            ("t", 0, 0, b"ab0001", b'{"icao24": "ab0001", "longitude": 1.5, "on_ground": false}'),
+            ("t", 0, 1, b"ab0001", b'{"icao24": "ab0001", "longitude": 1.5, "on_ground": false}'),
+            ("t", 1, 0, b"ab0002", b'{"icao24": "ab0002", "longi'),
+            ("t", 1, 1, b"ab0002", b'["not", "an", "object"]'),
+        ],
+        "topic string, partition int, offset long, key binary, value binary",
+    )
+    run = new_run_dir(spark, "test-drain")
+    records.coalesce(1).write.parquet(f"{run}/in")
+    stream = landing.topic_stream(spark, 10, records_folder=f"{run}/in", records_schema=records.schema)
+    landing.start_topic_drain(
+        stream, f"{run}/raw-log", f"{run}/aside", f"{run}/cp", "g", f"{run}/commits"
+    ).awaitTermination()
+    landed = landing.read_drained(spark, f"{run}/raw-log").collect()
+    assert [(r["icao24"], r["longitude"], r["on_ground"]) for r in landed] == [("ab0001", 1.5, False)] * 2
+    aside = sorted((r["partition"], r["offset"]) for r in landing.read_sidelined(spark, f"{run}/aside").collect())
+    assert aside == [(1, 0), (1, 1)]
+    positions = {r["partition"]: r["committed_offset"] for r in spark.read.parquet(f"{run}/commits").collect()}
+    assert positions == {0: 2, 1: 2}
