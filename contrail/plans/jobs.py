@@ -17,7 +17,7 @@ from contrail.operators import marts, quality
 from contrail.operators.curate import positions_clean, positions_rejected
 from contrail.sources import fs, raw_log, sinks, snapshots, topic
 from contrail.sources.warehouse import Warehouse, WarehouseRun
-from contrail.session import new_run_id
+from contrail.session import concurrently, new_run_id
 
 # CSV exports of the gold layer: (file name, table).
 EXPORTS: list[tuple[str, tuple[str, str]]] = [
@@ -69,11 +69,15 @@ def build_warehouse(spark: SparkSession, bronze: DataFrame, warehouse_root: str)
     wh = Warehouse(spark, warehouse_root)
     run = wh.start_run()
     stored_bronze = wh.write(run, C.BRONZE_EVENTS, bronze)
-    rejected = wh.write(run, C.SILVER_REJECTED, positions_rejected(stored_bronze))
-    clean = wh.write(run, C.SILVER_CLEAN, positions_clean(stored_bronze))
-    country = wh.write(run, C.GOLD_COUNTRY, marts.country_airspace(clean))
-    altitude = wh.write(run, C.GOLD_ALTITUDE, marts.altitude_distribution(clean))
-    latest = wh.write(run, C.GOLD_LATEST, marts.latest_state(clean))
+    rejected, clean = concurrently(
+        lambda: wh.write(run, C.SILVER_REJECTED, positions_rejected(stored_bronze)),
+        lambda: wh.write(run, C.SILVER_CLEAN, positions_clean(stored_bronze)),
+    )
+    country, altitude, latest = concurrently(
+        lambda: wh.write(run, C.GOLD_COUNTRY, marts.country_airspace(clean)),
+        lambda: wh.write(run, C.GOLD_ALTITUDE, marts.altitude_distribution(clean)),
+        lambda: wh.write(run, C.GOLD_LATEST, marts.latest_state(clean)),
+    )
     summary = marts.run_summary_from_marts(stored_bronze, clean, rejected, country, altitude, latest)
     wh.write(run, C.GOLD_SUMMARY, summary)
     wh.commit(run)
@@ -86,8 +90,8 @@ def export_gold_csv(spark: SparkSession, built: BuiltWarehouse, export_dir: str)
     The marts are written in reporting order. Returns one row per exported file with the
     number of data lines read back from it.
     """
-    counts = []
-    for name, t in EXPORTS:
+
+    def export(name: str, t: tuple[str, str]) -> DataFrame:
         df = built.table(t)
         if t == C.GOLD_COUNTRY:
             df, single = marts.sort_country_airspace(df), True
@@ -100,7 +104,9 @@ def export_gold_csv(spark: SparkSession, built: BuiltWarehouse, export_dir: str)
         target = f"{export_dir.rstrip('/')}/{name}"
         sinks.write_csv(sinks.csv_ready(df), target, single_file=single)
         written = sinks.read_csv(spark, target).agg(F.count(F.lit(1)).alias("rows"))
-        counts.append(written.select(F.lit(name).alias("table_name"), "rows"))
+        return written.select(F.lit(name).alias("table_name"), "rows")
+
+    counts = concurrently(*[lambda n=name, t=table: export(n, t) for name, table in EXPORTS])
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

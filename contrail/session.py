@@ -1,4 +1,4 @@
-"""Spark session settings and the shared work folder.
+"""Spark session settings, the shared work folder, and concurrent jobs.
 
 Jobs that write intermediate tables or checkpoints put them under the folder named by
 `spark.checkpoint.dir`, which on a cluster must be shared storage (HDFS, object store).
@@ -9,12 +9,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import UTC, datetime
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -70,3 +75,16 @@ def new_run_id() -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder no earlier run used, under the shared folder."""
     return f"{shared_dir(spark)}/{purpose}/{new_run_id()}"
+
+
+def concurrently(*steps: Callable[[], T]) -> list[T]:
+    """Run independent Spark jobs from driver threads and return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, which keeps the
+    cluster busy when one job's stages cannot fill it. The first failure is raised after
+    every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        wait(futures)
+    return [f.result() for f in futures]

@@ -23,6 +23,7 @@ from contrail.functions import contract as C
 from contrail.functions.expressions import airborne, altitude_band, normalise_icao24, percent, round2
 from contrail.functions.rules import passes_all
 from contrail.operators import curate
+from contrail.session import concurrently
 from contrail.streaming.batchlog import BatchLog
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -290,22 +291,25 @@ def start_curation_job(
                 known = log.last_committed(before=batch_id)
             previous = known
             attempt = log.begin(batch_id)
-            clean = attempt.write("clean", curate.positions_clean(batch))
-            attempt.write("quarantine", curate.positions_rejected(batch))
-            stored = {}
-            for name, (partial, merge) in merges.items():
-                fresh = partial(clean)
+
+            def merged(name: str, fresh: DataFrame, merge: Callable[[DataFrame], DataFrame]):
                 if previous is not None:
                     fresh = fresh.unionByName(spark.read.parquet(log.output_path(name, *previous)))
-                stored[name] = attempt.write(name, merge(fresh))
-            fresh = summary_partials(batch)
-            if previous is not None:
-                fresh = fresh.unionByName(spark.read.parquet(log.output_path("state_summary", *previous)))
-            stored["state_summary"] = attempt.write("state_summary", _merge_summary(fresh))
-            attempt.write("gold_country", country_from_partials(stored["state_country"]))
-            attempt.write("gold_altitude", band_from_partials(stored["state_band"]))
-            attempt.write("gold_latest", latest_from_partials(stored["state_latest"]))
-            attempt.write("gold_summary", summary_from_partials(stored["state_summary"]))
+                return lambda: attempt.write(name, merge(fresh))
+
+            clean, _, summary_state = concurrently(
+                lambda: attempt.write("clean", curate.positions_clean(batch)),
+                lambda: attempt.write("quarantine", curate.positions_rejected(batch)),
+                merged("state_summary", summary_partials(batch), _merge_summary),
+            )
+            states = concurrently(*[merged(n, partial(clean), merge) for n, (partial, merge) in merges.items()])
+            stored = dict(zip(merges, states, strict=True))
+            concurrently(
+                lambda: attempt.write("gold_country", country_from_partials(stored["state_country"])),
+                lambda: attempt.write("gold_altitude", band_from_partials(stored["state_band"])),
+                lambda: attempt.write("gold_latest", latest_from_partials(stored["state_latest"])),
+                lambda: attempt.write("gold_summary", summary_from_partials(summary_state)),
+            )
             attempt.commit()
             committed["last"] = (batch_id, attempt.attempt)
         finally:
