@@ -1,4 +1,4 @@
-"""The published end-to-end scenarios, rebuilt with spark.range in the same shape (values made up).
+"""End-to-end scenarios of 120 rows (4 faulty) and 500 rows (5 faulty), built with spark.range (values made up).
 
 Aircraft rotate through 40 addresses and 7 countries; aircraft 0 and 23 are on the
 ground; the first rows carry faults in a cycle of four: longitude 200, no address,
@@ -44,7 +44,7 @@ def sample_events(spark, rows: int, faults: int):
 
 
 @pytest.mark.parametrize("rows,faults", [(120, 4), (500, 5)])
-def test_published_scenarios(spark, rows, faults):
+def test_end_to_end_scenarios(spark, rows, faults):
     raw = sample_events(spark, rows, faults)
     built = jobs.build_warehouse(spark, raw, new_run_dir(spark, "test-scenario"))
     summary = built.table(C.GOLD_SUMMARY).collect()[0]
