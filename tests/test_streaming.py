@@ -24,7 +24,7 @@ def _run_in_two_waves(spark, raw, start):
     run = new_run_dir(spark, "test-stream")
     folder, checkpoint, sink = f"{run}/in", f"{run}/cp", f"{run}/sink"
     keyed = raw.withColumn("_t", F.unix_micros("landed_at"))
-    q1, q2 = keyed.approxQuantile("_t", [1 / 3, 2 / 3], 0.0)
+    q1, q2 = keyed.approxQuantile("_t", [1 / 3, 2 / 3], 0.01)
     slices = [
         keyed.where(F.col("_t") > q1).where(F.col("_t") <= q2),
         keyed.where(F.col("_t") > q2),
