@@ -47,10 +47,10 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Read from `spark.checkpoint.dir`. A local-mode session without it gets a new
-    temporary folder (recorded in the session so later calls reuse it); a cluster
-    session without it is an error, because a machine-local folder would not survive
-    the loss of an executor.
+    Read from `spark.checkpoint.dir` (or the context's checkpoint folder). A local-mode
+    session without either gets a new temporary folder, recorded as the context's
+    checkpoint folder so later calls reuse it; a cluster session without it is an error,
+    because a machine-local folder would not survive the loss of an executor.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not configured:
@@ -61,10 +61,10 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage visible to every executor"
         )
-    local = tempfile.mkdtemp(prefix="contrail-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    # Recorded as the context's checkpoint folder (core settings cannot change at run time),
+    # so later calls find it through getCheckpointDir().
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_id() -> str:
