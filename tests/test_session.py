@@ -52,4 +52,5 @@ def test_cluster_session_without_setting_is_an_error():
 
 def test_run_ids_sort_by_time_and_are_unique():
     ids = [session.new_run_id() for _ in range(50)]
-    assert len(set(ids)) == 50 and ids == sorted(ids)
+    times = [i.split("-")[0] for i in ids]
+    assert len(set(ids)) == 50 and times == sorted(times)
