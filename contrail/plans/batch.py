@@ -20,10 +20,12 @@ from contrail.sources import raw_log, sinks, snapshots, topic
 
 
 def positions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated positions: raw events passing all six rules, typed, normalised and banded."""
     return curate.positions_clean(inputs.state_events(spark, data_dir))
 
 
 def positions_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine: raw events failing any rule, unchanged, with every failed rule named."""
     return curate.positions_rejected(inputs.state_events(spark, data_dir))
 
 
@@ -31,48 +33,59 @@ def positions_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_airspace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin country: distinct aircraft, events, mean altitude and speed, airborne events, latest time."""
     return marts.country_airspace(positions_clean(spark, data_dir))
 
 
 def country_airspace_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country mart in reporting order: most aircraft, then most events."""
     return marts.sort_country_airspace(country_airspace(spark, data_dir))
 
 
 def country_airspace_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country mart with sketch-estimated distinct aircraft, for very large inputs."""
     return marts.country_airspace_estimated(positions_clean(spark, data_dir))
 
 
 def altitude_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per altitude band: events, distinct aircraft and mean speed."""
     return marts.altitude_distribution(positions_clean(spark, data_dir))
 
 
 def altitude_distribution_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The altitude mart in reporting order: busiest band first."""
     return marts.sort_altitude_distribution(altitude_distribution(spark, data_dir))
 
 
 def altitude_distribution_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The altitude mart with sketch-estimated distinct aircraft per band."""
     return marts.altitude_distribution_estimated(positions_clean(spark, data_dir))
 
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest curated row per aircraft."""
     return marts.latest_state(positions_clean(spark, data_dir))
 
 
 def latest_state_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest curated row per aircraft with its rank column (always 1)."""
     return marts.latest_state_ranked(positions_clean(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of run counts: raw, clean, rejected, distinct aircraft, countries, bands, acceptance rate."""
     raw = inputs.state_events(spark, data_dir)
     return marts.run_summary(raw, curate.positions_clean(raw), curate.positions_rejected(raw))
 
 
 def run_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run summary with sketch-estimated distinct counts."""
     raw = inputs.state_events(spark, data_dir)
     return marts.run_summary_estimated(raw, curate.positions_clean(raw), curate.positions_rejected(raw))
 
 
 def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each gold mart, labelled by qualified table name."""
     clean = positions_clean(spark, data_dir)
     return marts.mart_row_counts(
         marts.country_airspace(clean), marts.altitude_distribution(clean), marts.latest_state(clean)
@@ -83,50 +96,62 @@ def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_reason_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct rejection reason strings (each combination counts once)."""
     return diagnostics.rejection_reason_count(positions_rejected(spark, data_dir))
 
 
 def rejection_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined events per exact reason string, with how many rules it names."""
     return diagnostics.rejection_reason_breakdown(positions_rejected(spark, data_dir))
 
 
 def rejection_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined events per single rule; a row failing several rules counts under each."""
     return diagnostics.rejection_label_counts(positions_rejected(spark, data_dir))
 
 
 def acceptance_by_landed_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: raw, accepted and quarantined events and the acceptance rate."""
     return diagnostics.acceptance_by_landed_file(inputs.state_events(spark, data_dir))
 
 
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events landed more than once, with copies and the files they came from."""
     return diagnostics.duplicate_events(inputs.state_events(spark, data_dir))
 
 
 def aircraft_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft whose raw address arrives in several spellings (case, padding)."""
     return diagnostics.aircraft_id_variants(inputs.state_events(spark, data_dir))
 
 
 def late_landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per landing-delay bucket, to see how far behind producers land."""
     return diagnostics.late_landing_profile(inputs.state_events(spark, data_dir))
 
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position events, distinct aircraft and airborne events per UTC day and country."""
     return diagnostics.daily_traffic(positions_clean(spark, data_dir))
 
 
 def country_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country names that differ only by case or surrounding spaces."""
     return diagnostics.country_text_variants(positions_clean(spark, data_dir))
 
 
 def callsign_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft seen under more than one callsign."""
     return diagnostics.callsign_changes(positions_clean(spark, data_dir))
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive fixes of one aircraft implying an impossible ground speed."""
     return tracks.position_jumps(positions_clean(spark, data_dir))
 
 
 def stale_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft silent for more than an hour at the end of the log."""
     return tracks.stale_aircraft(positions_clean(spark, data_dir))
 
 
@@ -151,38 +176,47 @@ rule_altitude = _rule(C.INVALID_ALTITUDE)
 
 
 def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze from the raw log: every line of every complete file, fields aligned by name."""
     return raw_log.scan_raw_log(inputs.raw_log_lines(spark, data_dir))
 
 
 def raw_log_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema drift: per field, the files and lines holding it and how often it is null."""
     return raw_log.field_profile(inputs.raw_log_lines(spark, data_dir))
 
 
 def snapshot_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per state vector of every landed API response, element text as written."""
     return snapshots.explode_snapshots(inputs.state_snapshots(spark, data_dir))
 
 
 def state_vector_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw event per state vector, positional fields named."""
     return snapshots.normalize_state_vectors(snapshots.explode_snapshots_typed(inputs.state_snapshots(spark, data_dir)))
 
 
 def snapshot_duplicate_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API responses stored more than once under new snapshot ids."""
     return snapshots.duplicate_fetches(inputs.state_snapshots(spark, data_dir))
 
 
 def topic_retry_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages sent more than once (same key and value at several offsets)."""
     return topic.retried_records(inputs.topic_records(spark, data_dir))
 
 
 def topic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw event as a keyed topic message."""
     return topic.encode_messages(inputs.state_events(spark, data_dir))
 
 
 def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw events decoded from topic messages; undecodable ones give no row."""
     return topic.decode_messages(inputs.topic_records(spark, data_dir))
 
 
 def topic_key_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: records, distinct keys and the heaviest key."""
     return topic.key_distribution(inputs.topic_records(spark, data_dir))
 
 
@@ -191,6 +225,7 @@ DEFAULT_CONSUMER_GROUP = "warehouse-sink"
 
 
 def stream_resume_replay(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_CONSUMER_GROUP) -> DataFrame:
+    """The records a consumer group reads on start: after its commits, or everything."""
     return topic.start_positions(
         inputs.topic_records(spark, data_dir), inputs.consumer_commits(spark, data_dir), group_id
     )
@@ -207,6 +242,7 @@ def jsonl_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the gold marts and run summary of a freshly built warehouse as CSV; rows per file."""
     built = _warehouse_from_events(spark, data_dir)
     return jobs.export_gold_csv(spark, built, new_run_dir(spark, "exports"))
 
@@ -220,15 +256,18 @@ def _warehouse_from_events(spark: SparkSession, data_dir: str) -> jobs.BuiltWare
 
 
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored clean table exposed as the staging model view."""
     built = _warehouse_from_events(spark, data_dir)
     return built.warehouse.register_staging_view(built.run)
 
 
 def _gate_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine gate values (one wide row) over a warehouse built from every state_events row."""
     return quality.gate_values(jobs.gate_inputs(_warehouse_from_events(spark, data_dir)))
 
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nine release gates over a freshly built warehouse, each PASS or FAIL."""
     return quality.quality_gates(_gate_values(spark, data_dir))
 
 
@@ -253,24 +292,29 @@ gate_gold_marts_have_rows = _gate("gold_marts_have_rows")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON quality-evidence record of a freshly built warehouse, read back."""
     built = _warehouse_from_events(spark, data_dir)
     return jobs.evaluate_quality(spark, built, new_run_dir(spark, "reports")).report
 
 
 def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four modelled tables built over a freshly built warehouse."""
     built = _warehouse_from_events(spark, data_dir)
     return jobs.build_models(spark, built, new_run_dir(spark, "models"))
 
 
 def test_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the eight declared not-null column tests."""
     return quality.not_null_failures(_models(spark, data_dir))
 
 
 def test_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated aircraft addresses in the ranked latest-state model."""
     return quality.unique_failures(_models(spark, data_dir)[jobs.MODEL_LATEST], "icao24")
 
 
 def test_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown altitude bands in the altitude mart."""
     model, column, accepted = quality.ACCEPTED_VALUES_TEST
     return quality.accepted_values_failures(_models(spark, data_dir)[model], column, accepted)
 
@@ -287,18 +331,21 @@ def warehouse_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate a built warehouse, write the evidence, fail when a gate fails."""
     root = new_run_dir(spark, "warehouse")
     jobs.build_warehouse(spark, inputs.state_events(spark, data_dir), root)
     return jobs.quality_check_job(spark, root, new_run_dir(spark, "reports"))
 
 
 def model_build_and_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the modelled layer and run its ten declared column tests."""
     root = new_run_dir(spark, "warehouse")
     jobs.build_warehouse(spark, inputs.state_events(spark, data_dir), root)
     return jobs.model_build_and_test_job(spark, root, new_run_dir(spark, "models"))
 
 
 def release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, gate, write evidence and export only when every gate passes."""
     return jobs.release_job(
         spark,
         inputs.raw_log_lines(spark, data_dir),
@@ -309,6 +356,7 @@ def release_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every fetched API response in the raw log as JSON Lines events."""
     return jobs.snapshot_landing_job(spark, inputs.state_snapshots(spark, data_dir), new_run_dir(spark, "raw-log"))
 
 
@@ -317,6 +365,7 @@ EVENT_TOPIC = "aircraft.states"
 
 
 def topic_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every raw event to a topic folder and return the messages read back."""
     folder = new_run_dir(spark, "topic")
     jobs.topic_publish_job(spark, inputs.state_events(spark, data_dir), EVENT_TOPIC, topic_folder=folder)
     return spark.read.parquet(folder).select("key", "value")
