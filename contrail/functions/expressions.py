@@ -15,6 +15,7 @@ _EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
 def col(c: str | Column) -> Column:
+    """A column by name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -19,6 +19,7 @@ from contrail.functions.expressions import trim_spaces
 
 @dataclass(frozen=True)
 class Rule:
+    """One contract rule: its failure label and complementary, never-NULL predicates."""
     label: str
     passes: Column
     fails: Column
@@ -56,6 +57,7 @@ def contract_rules() -> list[Rule]:
 
 
 def passes_all(rules: list[Rule] | None = None) -> Column:
+    """True for rows passing every rule."""
     rules = contract_rules() if rules is None else rules
     out = rules[0].passes
     for r in rules[1:]:
@@ -64,6 +66,7 @@ def passes_all(rules: list[Rule] | None = None) -> Column:
 
 
 def fails_any(rules: list[Rule] | None = None) -> Column:
+    """True for rows failing at least one rule."""
     rules = contract_rules() if rules is None else rules
     out = rules[0].fails
     for r in rules[1:]:

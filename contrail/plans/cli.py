@@ -15,6 +15,7 @@ from contrail.sources import raw_log
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and return the exit status."""
     parser = argparse.ArgumentParser(prog="contrail", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, when not launched by spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)

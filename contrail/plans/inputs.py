@@ -12,10 +12,12 @@ CONSUMER_COMMITS = "consumer_commits"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one landed table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one landed table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -25,16 +27,20 @@ def state_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed API responses: one row per fetch."""
     return read_table(spark, data_dir, STATE_SNAPSHOTS)
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the keyed event topic, as a stream source delivers them."""
     return read_table(spark, data_dir, TOPIC_RECORDS)
 
 
 def raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON Lines raw log as text: one row per line of each file."""
     return read_table(spark, data_dir, RAW_LOG_LINES)
 
 
 def consumer_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed positions of consumer groups on the topic."""
     return read_table(spark, data_dir, CONSUMER_COMMITS)

@@ -53,6 +53,7 @@ class QualityGateFailure(RuntimeError):
 
 @dataclass(frozen=True)
 class BuiltWarehouse:
+    """A committed warehouse run and the warehouse it belongs to."""
     warehouse: Warehouse
     run: WarehouseRun
 
@@ -132,6 +133,7 @@ def warehouse_build_job(
 
 
 def gate_inputs(built: BuiltWarehouse) -> quality.GateInputs:
+    """The stored tables of a warehouse run that the release gates read."""
     return quality.GateInputs(
         bronze=built.table(C.BRONZE_EVENTS),
         clean=built.table(C.SILVER_CLEAN),
@@ -150,6 +152,7 @@ def current_warehouse(spark: SparkSession, warehouse_root: str) -> BuiltWarehous
 
 @dataclass(frozen=True)
 class QualityOutcome:
+    """What a quality evaluation produced: gate rows, the evidence record, failed gates, where it was written."""
     gates: DataFrame
     report: DataFrame
     failed: list[str]

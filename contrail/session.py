@@ -32,6 +32,7 @@ DEFAULT_CONF: dict[str, str] = {
 
 
 def build_session(app_name: str = "contrail", master: str | None = None, conf: dict[str, str] | None = None):
+    """A Spark session with adaptive execution, UTC, ANSI mode and the UI off, plus any overrides."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -36,6 +36,7 @@ class WarehouseMissing(FileNotFoundError):
 
 @dataclass(frozen=True)
 class WarehouseRun:
+    """One build of the warehouse: its id and its folder."""
     run_id: str
     path: str
 
@@ -44,6 +45,7 @@ class WarehouseRun:
 
 
 class Warehouse:
+    """Layered Parquet tables under one root, replaced run by run through the run log."""
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -85,10 +85,12 @@ def start_quarantine(
 
 
 def read_clean(spark: SparkSession, sink_root: str) -> DataFrame:
+    """Curated rows committed by `start_quarantine`."""
     return BatchLog(spark, sink_root).read_all("clean", C.CLEAN_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, sink_root: str) -> DataFrame:
+    """Quarantined rows, with reasons, committed by `start_quarantine`."""
     return BatchLog(spark, sink_root).read_all("quarantine")
 
 
@@ -107,6 +109,7 @@ def country_partials(clean: DataFrame) -> DataFrame:
 
 
 def country_from_partials(partials: DataFrame) -> DataFrame:
+    """Roll (country, aircraft) state up to the country mart."""
     return partials.groupBy("origin_country").agg(
         F.count(F.lit(1)).alias("aircraft_count"),
         F.sum("events").cast("long").alias("position_events"),
@@ -125,6 +128,7 @@ def band_partials(clean: DataFrame) -> DataFrame:
 
 
 def band_from_partials(partials: DataFrame) -> DataFrame:
+    """Roll (band, aircraft) state up to the altitude mart."""
     return partials.groupBy("altitude_band").agg(
         F.sum("events").cast("long").alias("position_events"),
         F.count(F.lit(1)).alias("aircraft_count"),
@@ -139,6 +143,7 @@ def latest_partials(clean: DataFrame) -> DataFrame:
 
 
 def latest_from_partials(partials: DataFrame) -> DataFrame:
+    """Unpack the newest struct per aircraft into the thirteen curated columns."""
     return partials.select(
         *[F.col("icao24") if c == "icao24" else F.col(f"newest.{c}").alias(c) for c in C.CLEAN_COLUMNS]
     )
@@ -159,6 +164,7 @@ def summary_partials(events: DataFrame) -> DataFrame:
 
 
 def summary_from_partials(partials: DataFrame) -> DataFrame:
+    """Roll the summary state up to the one-row run summary."""
     accepted = F.col("accepted")
     counts = partials.agg(
         F.sum("events").cast("long").alias("raw_events"),
@@ -200,6 +206,7 @@ def _start_rollup(
 def start_country_airspace(
     events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
+    """Keep the country mart current as events stream in."""
     state = country_partials(curate.positions_clean(events))
     return _start_rollup(state, country_from_partials, sink_root, checkpoint, trigger, state_partitions)
 
@@ -207,6 +214,7 @@ def start_country_airspace(
 def start_altitude_distribution(
     events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
+    """Keep the altitude mart current as events stream in."""
     state = band_partials(curate.positions_clean(events))
     return _start_rollup(state, band_from_partials, sink_root, checkpoint, trigger, state_partitions)
 
@@ -214,6 +222,7 @@ def start_altitude_distribution(
 def start_latest_state(
     events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
+    """Keep the latest row per aircraft current as events stream in; newer late rows replace older ones."""
     state = latest_partials(curate.positions_clean(events))
     return _start_rollup(state, latest_from_partials, sink_root, checkpoint, trigger, state_partitions)
 
@@ -221,6 +230,7 @@ def start_latest_state(
 def start_run_summary(
     events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
+    """Keep the run summary current as events stream in."""
     return _start_rollup(summary_partials(events), summary_from_partials, sink_root, checkpoint, trigger, state_partitions)
 
 
