@@ -119,10 +119,15 @@ def warehouse_build_job(
     raw_log_path: str,
     warehouse_root: str,
     export_dir: str | None = None,
+    fields: list[str] | None = None,
 ) -> DataFrame:
-    """Rebuild the warehouse from a raw-log folder and export CSVs; returns the run summary."""
+    """Rebuild the warehouse from a raw-log folder and export CSVs; returns the run summary.
+
+    With `fields`, bronze has exactly those columns and the field-discovery pass over the
+    log is skipped (worth it for very large logs whose fields are known).
+    """
     lines = raw_log.read_raw_log_lines(spark, raw_log_path)
-    bronze = raw_log.scan_raw_log(lines, suffixes=raw_log.LANDED_SUFFIXES)
+    bronze = raw_log.scan_raw_log(lines, fields=fields, suffixes=raw_log.LANDED_SUFFIXES)
     built = build_warehouse(spark, bronze, warehouse_root)
     if export_dir:
         export_gold_csv(spark, built, export_dir)
@@ -233,14 +238,16 @@ def release_job(
     export_dir: str,
     raise_on_failure: bool = False,
     suffixes: tuple[str, ...] = raw_log.COMPLETE_FILE_SUFFIXES,
+    fields: list[str] | None = None,
 ) -> DataFrame:
     """Build from the raw log, gate, write evidence, and export CSVs only if every gate passes.
 
     Returns one row: status, failed_checks and the run's headline counts. With
     `raise_on_failure`, a failed gate raises after the evidence is written. `suffixes`
-    selects the complete files of the log (see `raw_log.LANDED_SUFFIXES`).
+    selects the complete files of the log (see `raw_log.LANDED_SUFFIXES`); `fields` skips
+    field discovery when the log's fields are known.
     """
-    bronze = raw_log.scan_raw_log(lines, suffixes=suffixes)
+    bronze = raw_log.scan_raw_log(lines, fields=fields, suffixes=suffixes)
     built = build_warehouse(spark, bronze, warehouse_root)
     outcome = evaluate_quality(spark, built, report_dir)
     if not outcome.failed:

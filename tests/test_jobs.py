@@ -88,3 +88,11 @@ def test_snapshot_landing_rerun_lands_each_fetch_once(spark, sf0001):
     first = jobs.snapshot_landing_job(spark, fetched, log).count()
     again = jobs.snapshot_landing_job(spark, fetched, log).count()
     assert first == again and first > 0
+
+
+def test_known_fields_skip_discovery(spark):
+    log = new_run_dir(spark, "test-log")
+    _write(log, "a.jsonl", [_event("ab0001"), {**_event("ab0002"), "extra": 1}])
+    fields = [n for n, _ in C.RAW_FIELDS]
+    row = jobs.warehouse_build_job(spark, log, new_run_dir(spark, "test-wh"), fields=fields).collect()[0]
+    assert (row["raw_events"], row["clean_events"]) == (2, 2)
