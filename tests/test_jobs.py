@@ -96,3 +96,12 @@ def test_known_fields_skip_discovery(spark):
     fields = [n for n, _ in C.RAW_FIELDS]
     row = jobs.warehouse_build_job(spark, log, new_run_dir(spark, "test-wh"), fields=fields).collect()[0]
     assert (row["raw_events"], row["clean_events"]) == (2, 2)
+
+
+def test_command_line_build_then_check(spark):
+    log, warehouse = new_run_dir(spark, "test-log"), new_run_dir(spark, "test-wh")
+    _write(log, "a.jsonl", [_event("ab0001"), _event("ab0002", lon=500.0)])
+    assert cli.main(["build", "--raw-log", log, "--warehouse", warehouse, "--exports", new_run_dir(spark, "test-exp")]) == 0
+    reports = new_run_dir(spark, "test-rep")
+    assert cli.main(["check", "--warehouse", warehouse, "--reports", reports]) == 0
+    assert spark.read.json(f"{reports}/data_quality_report").collect()[0]["status"] == "PASS"
