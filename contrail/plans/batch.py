@@ -325,7 +325,7 @@ def test_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from the raw log table (complete files only) and export CSVs; the run summary."""
     bronze = raw_log.scan_raw_log(inputs.raw_log_lines(spark, data_dir))
-    built = jobs.build_warehouse(spark, bronze, new_run_dir(spark, "warehouse"))
+    built = jobs.build_warehouse(spark, bronze, new_run_dir(spark, "warehouse"), register=True)
     jobs.export_gold_csv(spark, built, new_run_dir(spark, "exports"))
     return built.table(C.GOLD_SUMMARY)
 

@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
                 args.exports,
                 raise_on_failure=True,
                 suffixes=raw_log.LANDED_SUFFIXES,
+                register=True,
             ).show(truncate=False)
     except jobs.QualityGateFailure as failure:
         print(failure, file=sys.stderr)

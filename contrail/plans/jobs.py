@@ -61,11 +61,26 @@ class BuiltWarehouse:
         return self.warehouse.table(t, self.run)
 
 
-def build_warehouse(spark: SparkSession, bronze: DataFrame, warehouse_root: str) -> BuiltWarehouse:
+WAREHOUSE_TABLES = [
+    C.BRONZE_EVENTS,
+    C.SILVER_REJECTED,
+    C.SILVER_CLEAN,
+    C.GOLD_COUNTRY,
+    C.GOLD_ALTITUDE,
+    C.GOLD_LATEST,
+    C.GOLD_SUMMARY,
+]
+
+
+def build_warehouse(
+    spark: SparkSession, bronze: DataFrame, warehouse_root: str, register: bool = False
+) -> BuiltWarehouse:
     """Store bronze, quarantine, clean, the three marts and the run summary as one new run.
 
     Each layer is written and read back before the next is derived from it; the run is
-    committed (made current) only after every table is stored.
+    committed (made current) only after every table is stored. With `register`, the
+    bronze, silver and gold namespaces are created in the session catalog if absent and
+    their tables point at the new run.
     """
     wh = Warehouse(spark, warehouse_root)
     run = wh.start_run()
@@ -82,6 +97,8 @@ def build_warehouse(spark: SparkSession, bronze: DataFrame, warehouse_root: str)
     summary = marts.run_summary_from_marts(stored_bronze, clean, rejected, country, altitude, latest)
     wh.write(run, C.GOLD_SUMMARY, summary)
     wh.commit(run)
+    if register:
+        wh.register_tables(run, WAREHOUSE_TABLES)
     return BuiltWarehouse(wh, run)
 
 
@@ -120,15 +137,17 @@ def warehouse_build_job(
     warehouse_root: str,
     export_dir: str | None = None,
     fields: list[str] | None = None,
+    register: bool = True,
 ) -> DataFrame:
     """Rebuild the warehouse from a raw-log folder and export CSVs; returns the run summary.
 
     With `fields`, bronze has exactly those columns and the field-discovery pass over the
-    log is skipped (worth it for very large logs whose fields are known).
+    log is skipped (worth it for very large logs whose fields are known). With `register`,
+    the tables are also exposed in the session catalog as `layer.table`.
     """
     lines = raw_log.read_raw_log_lines(spark, raw_log_path)
     bronze = raw_log.scan_raw_log(lines, fields=fields, suffixes=raw_log.LANDED_SUFFIXES)
-    built = build_warehouse(spark, bronze, warehouse_root)
+    built = build_warehouse(spark, bronze, warehouse_root, register=register)
     if export_dir:
         export_gold_csv(spark, built, export_dir)
     return built.table(C.GOLD_SUMMARY)
@@ -239,6 +258,7 @@ def release_job(
     raise_on_failure: bool = False,
     suffixes: tuple[str, ...] = raw_log.COMPLETE_FILE_SUFFIXES,
     fields: list[str] | None = None,
+    register: bool = False,
 ) -> DataFrame:
     """Build from the raw log, gate, write evidence, and export CSVs only if every gate passes.
 
@@ -248,7 +268,7 @@ def release_job(
     field discovery when the log's fields are known.
     """
     bronze = raw_log.scan_raw_log(lines, fields=fields, suffixes=suffixes)
-    built = build_warehouse(spark, bronze, warehouse_root)
+    built = build_warehouse(spark, bronze, warehouse_root, register=register)
     outcome = evaluate_quality(spark, built, report_dir)
     if not outcome.failed:
         export_gold_csv(spark, built, export_dir)

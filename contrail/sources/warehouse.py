@@ -95,6 +95,23 @@ class Warehouse:
                 raise WarehouseMissing(f"table {C.qualified(table)} missing in {run.path}") from e
             raise
 
+    def register_tables(self, run: WarehouseRun, tables: list[tuple[str, str]]) -> None:
+        """Expose a run's tables in the session catalog as `layer.table`.
+
+        Creates the layer namespaces if absent (their own folder under the root) and points
+        each table at the run's folder; a later run re-points it. Re-pointing never deletes
+        the earlier run's files.
+        """
+        for layer in dict.fromkeys(t[0] for t in tables):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/catalog/{layer}'")
+        for table in tables:
+            name, path = C.qualified(table), run.table_path(table)
+            if self.spark.catalog.tableExists(name):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+            else:
+                self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+
     def register_staging_view(self, run: WarehouseRun | None = None) -> DataFrame:
         """Expose the stored clean table as the staging model view, with its thirteen columns."""
         staging = self.table(C.SILVER_CLEAN, run).select(*C.CLEAN_COLUMNS)

@@ -105,3 +105,14 @@ def test_command_line_build_then_check(spark):
     reports = new_run_dir(spark, "test-rep")
     assert cli.main(["check", "--warehouse", warehouse, "--reports", reports]) == 0
     assert spark.read.json(f"{reports}/data_quality_report").collect()[0]["status"] == "PASS"
+
+
+def test_registered_tables_follow_the_latest_run(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/state_events.parquet")
+    root = new_run_dir(spark, "test-wh")
+    first = jobs.build_warehouse(spark, raw, root, register=True)
+    assert spark.table("silver.aircraft_positions_clean").count() == first.table(C.SILVER_CLEAN).count()
+    jobs.build_warehouse(spark, raw.where("longitude > 1000"), root, register=True)
+    assert spark.table("silver.aircraft_positions_clean").count() == 0
+    assert spark.table("gold.pipeline_run_summary").collect()[0]["clean_events"] == 0
+    assert first.table(C.SILVER_CLEAN).count() > 0
