@@ -99,18 +99,21 @@ class Warehouse:
         """Expose a run's tables in the session catalog as `layer.table`.
 
         Creates the layer namespaces if absent (their own folder under the root) and points
-        each table at the run's folder; a later run re-points it. Re-pointing never deletes
-        the earlier run's files.
+        each table at the run's folder. A later run replaces the catalog entry of an external
+        table, so its schema follows the new run (bronze's columns follow the log's fields);
+        dropping an external entry removes only metadata, never files. A managed table of
+        the same name is left alone and reported as an error.
         """
         for layer in dict.fromkeys(t[0] for t in tables):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/catalog/{layer}'")
         for table in tables:
             name, path = C.qualified(table), run.table_path(table)
             if self.spark.catalog.tableExists(name):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-                self.spark.catalog.refreshTable(name)
-            else:
-                self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+                kind = self.spark.catalog.getTable(name).tableType
+                if kind != "EXTERNAL":
+                    raise RuntimeError(f"{name} exists as a {kind} table; not replacing it")
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
     def register_staging_view(self, run: WarehouseRun | None = None) -> DataFrame:
         """Expose the stored clean table as the staging model view, with its thirteen columns."""

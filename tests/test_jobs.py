@@ -116,3 +116,6 @@ def test_registered_tables_follow_the_latest_run(spark, sf0001):
     assert spark.table("silver.aircraft_positions_clean").count() == 0
     assert spark.table("gold.pipeline_run_summary").collect()[0]["clean_events"] == 0
     assert first.table(C.SILVER_CLEAN).count() > 0
+    narrower = raw.select(*[n for n, _ in C.RAW_FIELDS])
+    jobs.build_warehouse(spark, narrower, root, register=True)
+    assert spark.table("bronze.aircraft_state_events").columns == narrower.columns
