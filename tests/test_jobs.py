@@ -119,3 +119,22 @@ def test_registered_tables_follow_the_latest_run(spark, sf0001):
     narrower = raw.select(*[n for n, _ in C.RAW_FIELDS])
     jobs.build_warehouse(spark, narrower, root, register=True)
     assert spark.table("bronze.aircraft_state_events").columns == narrower.columns
+
+
+def test_command_line_curate_runs_incrementally(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/state_events.parquet")
+    landing, warehouse, checkpoint = (new_run_dir(spark, n) for n in ("test-landing", "test-swh", "test-cp"))
+    first, second = raw.randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(landing)
+    args = ["curate", "--landing", landing, "--warehouse", warehouse, "--checkpoint", checkpoint, "--max-files", "2"]
+    assert cli.main(args) == 0
+    second.write.mode("append").parquet(landing)
+    assert cli.main(args) == 0
+    from contrail.operators import curate as curation_ops
+    from contrail.operators import marts
+    from contrail.streaming import curation
+
+    got = curation.read_gold(spark, warehouse, "gold_summary").drop("completed_at").collect()
+    clean = curation_ops.positions_clean(raw)
+    want = marts.run_summary(raw, clean, curation_ops.positions_rejected(raw)).drop("completed_at").collect()
+    assert got == want
