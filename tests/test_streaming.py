@@ -41,7 +41,8 @@ def _run_in_two_waves(spark, raw, start):
 def test_quarantine_stream_equals_batch(spark, raw):
     sink = _run_in_two_waves(spark, raw, curation.start_quarantine)
     assert _rows(curation.read_clean(spark, sink)) == _rows(curate.positions_clean(raw))
-    assert curation.read_quarantine(spark, sink).count() == curate.positions_rejected(raw).count()
+    want = curate.positions_rejected(raw)
+    assert _rows(curation.read_quarantine(spark, sink).select(*want.columns)) == _rows(want)
 
 
 def test_country_stream_equals_batch(spark, raw):
