@@ -120,6 +120,31 @@ SELECT ['before_observation', 'under_1m', '1m_to_5m', '5m_to_1h', '1h_to_6h', '6
 FROM b GROUP BY bucket
 """
 
+# Landing delay profile per producer label over a view named state_events (DuckDB dialect); the test oracle.
+LANDING_DELAY_BY_SOURCE_SQL = """
+WITH d AS (
+  SELECT source,
+         (epoch_us(landed_at) - epoch_us(CAST(observed_at AS TIMESTAMPTZ))) / 1e6 AS delay_s,
+         (observed_at IS NOT NULL AND icao24 IS NOT NULL AND trim(icao24, ' ') <> ''
+          AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+          AND velocity BETWEEN 0 AND 388.89 AND baro_altitude BETWEEN 0 AND 20000) AS ok
+  FROM state_events WHERE observed_at IS NOT NULL
+), b AS (
+  SELECT source,
+         CASE WHEN delay_s < 0 THEN 0 WHEN delay_s < 60 THEN 1 WHEN delay_s < 300 THEN 2
+              WHEN delay_s < 3600 THEN 3 WHEN delay_s < 21600 THEN 4 WHEN delay_s < 86400 THEN 5
+              WHEN delay_s < 172800 THEN 6 ELSE 7 END AS bucket, delay_s, ok
+  FROM d
+)
+SELECT source,
+       ['before_observation', 'under_1m', '1m_to_5m', '5m_to_1h', '1h_to_6h', '6h_to_24h',
+        '24h_to_48h', 'over_48h'][bucket + 1] AS delay_bucket,
+       count(*) AS events,
+       count(*) FILTER (WHERE ok) AS clean_events,
+       round(max(delay_s) / 3600.0, 2) AS max_delay_hours
+FROM b GROUP BY source, bucket
+"""
+
 # Daily traffic per country over state_events (DuckDB dialect); the test oracle.
 DAILY_TRAFFIC_SQL = (
     f"WITH positions_clean AS ({POSITIONS_CLEAN_SQL})\n"
@@ -135,11 +160,14 @@ GROUP BY 1, 2
 )
 
 
-def late_landing_profile(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+def late_landing_profile(
+    raw: DataFrame, rules: list[Rule] | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Events per landing-delay bucket (landed_at minus observed_at), with clean events and the worst delay.
 
     Late rows are always accepted, so this shows how far behind producers land; rows
-    without an observation time are left out. Every aggregate is algebraic.
+    without an observation time are left out. `by` adds grouping columns in front (for
+    example the producer label). Every aggregate is algebraic.
     """
     ok = passes_all(rules)
     observed = parse_instant("observed_at")
@@ -155,14 +183,20 @@ def late_landing_profile(raw: DataFrame, rules: list[Rule] | None = None) -> Dat
     labels = F.array(*[F.lit(label) for label, _ in DELAY_BUCKETS])
     return (
         raw.where(F.col("observed_at").isNotNull())
-        .select(bucket.alias("bucket"), delay.alias("delay_s"), ok.alias("ok"))
-        .groupBy("bucket")
+        .select(*by, bucket.alias("bucket"), delay.alias("delay_s"), ok.alias("ok"))
+        .groupBy(*by, "bucket")
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if("ok").alias("clean_events"),
             round2(F.max("delay_s") / F.lit(3600.0)).alias("max_delay_hours"),
         )
-        .select(F.element_at(labels, F.col("bucket") + 1).alias("delay_bucket"), "events", "clean_events", "max_delay_hours")
+        .select(
+            *by,
+            F.element_at(labels, F.col("bucket") + 1).alias("delay_bucket"),
+            "events",
+            "clean_events",
+            "max_delay_hours",
+        )
     )
 
 

@@ -130,6 +130,11 @@ def late_landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.late_landing_profile(inputs.state_events(spark, data_dir))
 
 
+def landing_delay_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per landing-delay bucket and producer label, to compare producers."""
+    return diagnostics.late_landing_profile(inputs.state_events(spark, data_dir), by=("source",))
+
+
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position events, distinct aircraft and airborne events per UTC day and country."""
     return diagnostics.daily_traffic(positions_clean(spark, data_dir))
