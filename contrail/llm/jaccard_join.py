@@ -101,17 +101,17 @@ def prefix_of(shingles: np.ndarray, token: np.ndarray, texts: np.ndarray, percen
 LONG_LIST, BLOCK = 64, 1024
 SKETCH_BITS = 2048
 
-PROFILE = "doc_id long, n_shingles long, same_set string, matches int, prefix array<long>, sketch binary"
+PROFILE = "doc_id long, n_shingles long, same_set string, matches int, prefix array<long>, sketch array<long>"
 
 
-def sketch_of(shingles: np.ndarray) -> bytes:
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
     """One parity bit for each of SKETCH_BITS classes of shingles.
 
     Where the bits of two sets differ, at least one shingle is in one set only. So the
     number of different bits never exceeds the size of the symmetric difference.
     """
     n = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits((n & 1).astype(np.uint8)).tobytes()
+    return np.packbits((n & 1).astype(np.uint8)).view(np.int64)
 
 
 def _profiles(k: int, percent: int, token: np.ndarray, texts: np.ndarray):
@@ -130,7 +130,7 @@ def _profiles(k: int, percent: int, token: np.ndarray, texts: np.ndarray):
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest() if len(s) else None for s in sets], pa.string()),
                     pa.array([m for _, m in found], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(joined)),
-                    pa.array([sketch_of(s) for s in sets], pa.binary()),
+                    pa.array([sketch_of(s) for s in sets], pa.list_(pa.int64())),
                 ],
                 ["doc_id", "n_shingles", "same_set", "matches", "prefix", "sketch"],
             )
@@ -158,7 +158,7 @@ def _likely(percent: int):
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         ids, part, n, own = (rows[c].to_numpy() for c in ("doc_id", "part", "n_shingles", "own"))
-        bits = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        bits = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
         low, high = key[1].as_py(), key[2].as_py()
         second = np.flatnonzero(own == high)
         found_a, found_b = [], []
@@ -180,6 +180,16 @@ def _among(df: DataFrame, ids: DataFrame) -> DataFrame:
     return maybe_in(keyed, "key", filter_of(ids.select(F.xxhash64("doc_id").alias("key"))), "wanted").where("wanted").drop("key", "wanted")
 
 
+def _likely_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Those of `pairs` (a, b) that their sketches allow to be similar enough."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    known = _among(profiles.select("doc_id", "n_shingles", "sketch"), ids)
+    for side in "ab":
+        pairs = pairs.join(known.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"of_{side}")), side)
+    differ = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return pairs.where((100 - percent) * (F.col("n_a") + F.col("n_b")) >= (100 + percent) * differ).select("a", "b")
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of `pairs` (a, b) whose whole sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
@@ -227,7 +237,7 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     )
     to_ends = shared.select("doc_id", F.explode(F.array("low", "high")).alias("end")).where("doc_id <> end")
     tried = stored(to_ends.select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b")).distinct(), "first-pairs")
-    links = stored(_verified(docs, tried, k, percent), "first-links")
+    links = stored(_verified(docs, stored(_likely_pairs(tried, single, percent), "first-likely"), k, percent), "first-links")
 
     # What is left: pairs that no link connects so far, and that share the tokens that both prefixes call for.
     joined = components(links)
@@ -249,7 +259,7 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
         .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
         .groupBy("token", "low", "high").applyInArrow(_likely(percent), "a long, b long")
     )
-    rest = in_short.unionByName(in_long).distinct().join(tried, ["a", "b"], "left_anti")
+    rest = _likely_pairs(stored(in_short, "short-list-pairs"), single, percent).unionByName(in_long).distinct().join(tried, ["a", "b"], "left_anti")
     more = _verified(docs, stored(rest, "second-pairs"), k, percent)
     every = joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(more).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     labels = components(every).withColumnRenamed("id", "doc_id")
