@@ -8,9 +8,9 @@ and correspondingly more shared tokens are required before a pair is verified.
 
 Links are only needed up to connectedness, which keeps large groups of near copies linear:
 each document is first compared with the ends of the posting lists it stands in, and all
-remaining pairs are only formed between documents that this has not yet connected. Under a
-token that many of those share, pairs are compared inside tasks by small sketches of their
-sets, which never reject a true link, so that only likely links become rows.
+remaining pairs are only formed between documents that this has not yet connected. Those are
+compared inside tasks by small sketches of their sets, which never reject a true link, so that
+only likely links become rows.
 """
 
 from __future__ import annotations
@@ -97,9 +97,10 @@ def prefix_of(shingles: np.ndarray, token: np.ndarray, texts: np.ndarray, percen
     return shingles[order[: short + m - 1]], m
 
 
-#: Posting lists longer than this are compared by sketches, in blocks of at most about BLOCK documents.
-LONG_LIST, BLOCK = 64, 1024
-SKETCH_BITS = 2048
+#: Posting lists are compared in blocks of at most about BLOCK documents; short lists share a task call,
+#: of about CALL_ROWS rows.
+BLOCK, CALL_ROWS = 1024, 16_384
+SKETCH_BITS = 1024
 
 PROFILE = "doc_id long, n_shingles long, same_set string, matches int, prefix array<long>, sketch array<long>"
 
@@ -154,22 +155,26 @@ def _sets(k: int):
 
 
 def _likely(percent: int):
-    """Task code: pairs of one block, or between two blocks, that their sketches allow to be similar enough."""
+    """Task code: pairs under one token that their sketches allow to be similar enough, once for each token."""
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
-        ids, part, n, own = (rows[c].to_numpy() for c in ("doc_id", "part", "n_shingles", "own"))
+        token, ids, part, n, matches, own = (rows[c].to_numpy() for c in ("token", "doc_id", "part", "n_shingles", "matches", "own"))
         bits = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
         low, high = key[1].as_py(), key[2].as_py()
-        second = np.flatnonzero(own == high)
-        found_a, found_b = [], []
-        for i in np.flatnonzero(own == low):
-            others = second[(part[second] != part[i]) & ((ids[second] > ids[i]) | (low != high))]
-            differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            likely = others[(100 - percent) * (n[others] + n[i]) >= (100 + percent) * differ]
-            found_a.append(np.minimum(ids[likely], ids[i]))
-            found_b.append(np.maximum(ids[likely], ids[i]))
-        none = np.zeros(0, np.int64)
-        return pa.table({"a": np.concatenate([none, *found_a]), "b": np.concatenate([none, *found_b])})
+        order = np.argsort(token, kind="stable")
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        for same in np.split(order, np.flatnonzero(np.diff(token[order])) + 1):
+            firsts, seconds = same[own[same] == low], same[own[same] == high]
+            for at in range(0, len(firsts), 64):
+                a, b = firsts[at : at + 64, None], seconds[None, :]
+                differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=2, dtype=np.int64)
+                likely = ((100 - percent) * (n[a] + n[b]) >= (100 + percent) * differ) & (part[a] != part[b])
+                if low == high:
+                    likely &= ids[a] < ids[b]
+                i, j = np.nonzero(likely)
+                found.append((firsts[at + i], seconds[j]))
+        a, b = (np.concatenate([np.zeros(0, np.int64), *(f[side] for f in found)]) for side in (0, 1))
+        return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]), "needed": np.minimum(matches[a], matches[b])})
 
     return run
 
@@ -244,22 +249,21 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     labelled = shared.drop("low", "high").join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component_id", "doc_id")).drop("component_id")
     mixed = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high")
     open_ = stored(labelled.join(mixed.select("token", "n"), "token"), "open-postings")
-    a, b = (open_.where(F.col("n") <= LONG_LIST).select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "matches", "part"))) for side in "ab")
-    in_short = (
-        a.join(b, "token").where("doc_id_a < doc_id_b and part_a <> part_b")
-        .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-        .agg(F.count("*").alias("both"), F.max(F.least("matches_a", "matches_b")).alias("needed"))
-        .where("both >= needed").select("a", "b")
-    )
-    long = open_.where(F.col("n") > LONG_LIST).select("token", "doc_id", "part", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    in_long = (
-        long.join(_among(single.select("doc_id", "n_shingles", "sketch"), long), "doc_id")
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    calls = max(1, open_.count() // CALL_ROWS)
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    compared = (
+        open_.select("token", "doc_id", "part", blocks.alias("blocks"))
+        .join(_among(single.select("doc_id", "n_shingles", "matches", "sketch"), open_), "doc_id")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-        .groupBy("token", "low", "high").applyInArrow(_likely(percent), "a long, b long")
+        .withColumn("call", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("token"), F.lit(calls))).otherwise(F.col("token")))
+        .groupBy("call", "low", "high").applyInArrow(_likely(percent), "a long, b long, needed int")
+    )
+    rest = (
+        compared.groupBy("a", "b").agg(F.count("*").alias("both"), F.max("needed").alias("needed"))
+        .where("both >= needed").select("a", "b").join(tried, ["a", "b"], "left_anti")
     )
-    rest = _likely_pairs(stored(in_short, "short-list-pairs"), single, percent).unionByName(in_long).distinct().join(tried, ["a", "b"], "left_anti")
     more = _verified(docs, stored(rest, "second-pairs"), k, percent)
     every = joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(more).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     labels = components(every).withColumnRenamed("id", "doc_id")
