@@ -27,6 +27,7 @@ from contrail.llm.shingles import mixed, text_buffer
 LENGTH = 100
 #: A shard key is the smallest hash of SEED bytes within LENGTH bytes.
 SEED = 32
+SEEDS = LENGTH - SEED + 1
 CHUNK_BYTES = 2_000_000
 #: A shard holds about this many passages.
 SHARD_ROWS = 20_000
@@ -38,21 +39,21 @@ def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed(a * _STEP + b)
 
 
-def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every start of LENGTH bytes: their hash, and the smallest hash of SEED bytes among them."""
+def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every start of LENGTH bytes their hash and the smallest hash of SEED bytes among them; and all SEED hashes."""
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     by_size = {1: data.astype(np.uint64) + np.uint64(1)}
     for size in (1, 2, 4, 8, 16, 32):
         part = by_size[size]
         by_size[2 * size] = _joined(part[:-size], part[size:])
     whole = _joined(_joined(by_size[64][:n], by_size[32][64 : 64 + n]), by_size[4][96 : 96 + n])
-    low, seeds, width = by_size[SEED], LENGTH - SEED + 1, 1
+    low, seeds, width = by_size[SEED], SEEDS, 1
     while 2 * width <= seeds:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
-    return whole, np.minimum(low[:n], low[seeds - width : seeds - width + n])
+    return whole, np.minimum(low[:n], low[seeds - width : seeds - width + n]), by_size[SEED]
 
 
 def repeats(whole: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -65,7 +66,7 @@ def repeats(whole: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """All starts of LENGTH bytes in groups of texts: bytes, place in them, document, place in it, hash, shard key."""
+    """All starts of LENGTH bytes in groups of texts: bytes, SEED hashes, place in them, document, place in it, hash, shard key."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         data, starts = text_buffer(batch.column("text"))
@@ -73,25 +74,28 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
         while first < len(ids):
             last = max(first + 1, int(np.searchsorted(starts, starts[first] + CHUNK_BYTES, side="right")) - 1)
             own, begin = data[starts[first] : starts[last]], starts[first : last + 1] - starts[first]
-            whole, key = window_hashes(own)
+            whole, key, seeds = window_hashes(own)
             left = np.repeat(begin[1:], np.diff(begin))[: len(whole)] - np.arange(len(whole))
             place = np.flatnonzero(left >= LENGTH)
             text = np.searchsorted(begin, place, side="right") - 1
-            yield own, place, ids[first:last][text], place - begin[text], whole[place], key[place]
+            yield own, seeds, place, ids[first:last][text], place - begin[text], whole[place], key[place]
             first = last
 
 
 def _shard_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task code: every shard key of some texts, and in how many stretches it occurs.
 
-    A periodic text repeats itself within one stretch, so suffixes that match count too.
+    A periodic text can repeat itself within one stretch. Then its key, a SEED hash, stands
+    at several places there: one where a suffix starts, one where the last seed of one does.
     """
-    for _, place, doc, _, whole, key in _windows(batches):
+    for _, seeds, place, doc, _, _, key in _windows(batches):
         if len(place):
-            order = np.argsort(whole)
-            again = order[1:][whole[order[1:]] == whole[order[:-1]]]
             start = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])]))
-            found, n = np.unique(np.concatenate([key[start], np.unique(key[again])]), return_counts=True)
+            stretches, n = np.unique(key[start], return_counts=True)
+            last = place + SEEDS - 1
+            places = np.union1d(place[seeds[place] == key], last[seeds[last] == key])
+            standing, times = np.unique(seeds[places], return_counts=True)
+            found, n = np.concatenate([stretches, standing[times > 1]]), np.concatenate([n, times[times > 1]])
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
@@ -112,7 +116,7 @@ def _passages(table: np.ndarray):
     """Task code: settle the matches within some texts. Gives repeated starts (without bytes), and passages still to compare."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for data, place, doc, at, whole, key in _windows(batches):
+        for data, _, place, doc, at, whole, key in _windows(batches):
             maybe = np.flatnonzero(_maybe_repeated(table, key)) if len(key) else place
             if not len(maybe):
                 continue
@@ -133,7 +137,7 @@ def _compared(rows: pa.Table) -> pa.Table:
     """Task code: the repeated starts among all passages of a shard."""
     doc, start, length = (rows[c].to_numpy() for c in ("doc_id", "start", "length"))
     data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
-    whole, _ = window_hashes(data)
+    whole, _, _ = window_hashes(data)
     begin = np.concatenate([[0], np.cumsum(length + LENGTH - 1)])[:-1]
     row = np.repeat(np.arange(len(doc)), length)
     ahead = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
