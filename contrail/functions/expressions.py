@@ -43,14 +43,18 @@ def normalise_icao24(c: str | Column = "icao24") -> Column:
     return F.lower(trim_spaces(c))
 
 
+_FULL_DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+
+
 def parse_instant(c: str | Column, what: str = "observed_at") -> Column:
     """Parse ISO-8601 text (any offset, optional fraction) to a timestamp.
 
-    A non-null text that is not a time fails the job instead of becoming NULL,
-    whatever the session's ANSI setting.
+    A non-null text that is not a time, or that lacks the full date (a bare `12:30:00`
+    would otherwise mean today), fails the job instead of becoming NULL, whatever the
+    session's ANSI setting.
     """
     raw = col(c)
-    parsed = raw.try_cast("timestamp")
+    parsed = F.when(raw.rlike(_FULL_DATE), raw.try_cast("timestamp"))
     return F.when(
         raw.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} is not a time: "), raw)),
@@ -64,7 +68,7 @@ def utc_iso_text(ts: str | Column) -> Column:
     datetime.isoformat(); the rendering does not depend on the session time zone.
     """
     t = col(ts)
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), t.cast("timestamp_ntz"))
+    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(t), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     micros = F.pmod(F.unix_micros(t), F.lit(1_000_000))
     fraction = F.when(micros != 0, F.concat(F.lit("."), F.date_format(utc_wall, "SSSSSS"))).otherwise(
         F.lit("")

@@ -19,49 +19,6 @@ from contrail.functions.expressions import (
 )
 from contrail.functions.rules import Rule, contract_rules, fails_any, passes_all, rejection_reason
 
-# The six rule outcomes per row of a view named state_events, as boolean "fails" flags in
-# rule order (DuckDB dialect); the test oracles below build on it.
-_RULE_FLAGS_SQL = """
-SELECT *,
-  observed_at IS NULL AS fails_1,
-  coalesce(trim(icao24, ' '), '') = '' AS fails_2,
-  NOT coalesce(longitude BETWEEN -180 AND 180, false) AS fails_3,
-  NOT coalesce(latitude BETWEEN -90 AND 90, false) AS fails_4,
-  NOT coalesce(velocity BETWEEN 0 AND 388.89, false) AS fails_5,
-  NOT coalesce(baro_altitude BETWEEN 0 AND 20000, false) AS fails_6
-FROM state_events
-"""
-
-# Quarantine over a view named state_events (DuckDB dialect); the test oracle.
-POSITIONS_REJECTED_SQL = f"""
-WITH flagged AS ({_RULE_FLAGS_SQL})
-SELECT * EXCLUDE (fails_1, fails_2, fails_3, fails_4, fails_5, fails_6),
-  concat_ws('; ',
-    if(fails_1, 'missing_observed_at', NULL), if(fails_2, 'missing_icao24', NULL),
-    if(fails_3, 'invalid_longitude', NULL), if(fails_4, 'invalid_latitude', NULL),
-    if(fails_5, 'invalid_velocity', NULL), if(fails_6, 'invalid_altitude', NULL)) AS rejection_reason
-FROM flagged
-WHERE fails_1 OR fails_2 OR fails_3 OR fails_4 OR fails_5 OR fails_6
-"""
-
-# Curated positions over a view named state_events (DuckDB dialect); the test oracle.
-POSITIONS_CLEAN_SQL = f"""
-WITH flagged AS ({_RULE_FLAGS_SQL})
-SELECT observed_at::TIMESTAMPTZ AS observed_at,
-       lower(trim(icao24, ' ')) AS icao24,
-       nullif(trim(callsign, ' '), '') AS callsign,
-       origin_country, longitude, latitude,
-       baro_altitude AS baro_altitude_m,
-       round(velocity * 3.6, 2) AS speed_kmh,
-       true_track, vertical_rate, on_ground,
-       if(on_ground IS TRUE, 'ground',
-          if(baro_altitude < 3000, 'low', if(baro_altitude < 9000, 'medium', 'cruise'))) AS altitude_band,
-       source
-FROM flagged
-WHERE NOT (fails_1 OR fails_2 OR fails_3 OR fails_4 OR fails_5 OR fails_6)
-"""
-
-
 def with_contract_fields(raw: DataFrame) -> DataFrame:
     """Add any contracted field a source lacks as a typed NULL, keeping all others."""
     present = set(raw.columns)

@@ -13,30 +13,19 @@ from pyspark.sql import functions as F
 from contrail.functions import contract as C
 from contrail.functions.expressions import airborne, parse_instant, percent, round2, trim_spaces
 from contrail.functions.rules import Rule, contract_rules, passes_all
-from contrail.operators.curate import POSITIONS_CLEAN_SQL, POSITIONS_REJECTED_SQL
 
-_REJECTED_CTE = f"WITH positions_rejected AS ({POSITIONS_REJECTED_SQL})\n"
-
-# Distinct reason strings over state_events (DuckDB dialect); the test oracle.
-REJECTION_REASON_COUNT_SQL = _REJECTED_CTE + "SELECT count(DISTINCT rejection_reason) AS distinct_reasons FROM positions_rejected\n"
-
-# Rows per exact reason string over state_events (DuckDB dialect); the test oracle.
-REJECTION_REASON_BREAKDOWN_SQL = (
-    _REJECTED_CTE
-    + """
+# Rows per exact reason string over a view named positions_rejected (DuckDB dialect); the test oracle.
+REJECTION_REASON_BREAKDOWN_SQL = """
 SELECT rejection_reason,
        count(*) AS rejected_events,
        CAST(len(string_split(rejection_reason, '; ')) AS INTEGER) AS labels
 FROM positions_rejected
 GROUP BY rejection_reason
 """
-)
 
-# Rows per single rule label, zeros kept, over state_events (DuckDB dialect); the test oracle.
-REJECTION_LABEL_COUNTS_SQL = (
-    _REJECTED_CTE
-    + """
-, labels(ord, label) AS (VALUES (0, 'missing_observed_at'), (1, 'missing_icao24'), (2, 'invalid_longitude'),
+# Rows per single rule label, zeros kept, over a view named positions_rejected (DuckDB dialect); the test oracle.
+REJECTION_LABEL_COUNTS_SQL = """
+WITH labels(ord, label) AS (VALUES (0, 'missing_observed_at'), (1, 'missing_icao24'), (2, 'invalid_longitude'),
                              (3, 'invalid_latitude'), (4, 'invalid_velocity'), (5, 'invalid_altitude'))
 SELECT l.label,
        (SELECT count(*) FROM positions_rejected r
@@ -44,7 +33,6 @@ SELECT l.label,
 FROM labels l
 ORDER BY l.ord
 """
-)
 
 # Acceptance per landed file over a view named state_events (DuckDB dialect); the test oracle.
 ACCEPTANCE_BY_LANDED_FILE_SQL = """
@@ -145,10 +133,8 @@ SELECT source,
 FROM b GROUP BY source, bucket
 """
 
-# Daily traffic per country over state_events (DuckDB dialect); the test oracle.
-DAILY_TRAFFIC_SQL = (
-    f"WITH positions_clean AS ({POSITIONS_CLEAN_SQL})\n"
-    + """
+# Daily traffic per country over a view named positions_clean (DuckDB dialect); the test oracle.
+DAILY_TRAFFIC_SQL = """
 SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day,
        origin_country,
        count(*) AS position_events,
@@ -157,7 +143,6 @@ SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day,
 FROM positions_clean
 GROUP BY 1, 2
 """
-)
 
 
 def late_landing_profile(
@@ -228,10 +213,8 @@ RULE_FAILURES_SQL: dict[str, str] = {
 }
 
 
-# Country spellings over curated rows of state_events (DuckDB dialect); the test oracle.
-COUNTRY_TEXT_VARIANTS_SQL = (
-    f"WITH positions_clean AS ({POSITIONS_CLEAN_SQL})\n"
-    + """
+# Country spellings over a view named positions_clean (DuckDB dialect); the test oracle.
+COUNTRY_TEXT_VARIANTS_SQL = """
 SELECT lower(trim(origin_country, ' ')) AS country_key,
        count(DISTINCT origin_country) AS spellings,
        count(*) AS position_events
@@ -240,12 +223,9 @@ WHERE origin_country IS NOT NULL
 GROUP BY 1
 HAVING count(DISTINCT origin_country) > 1
 """
-)
 
-# Aircraft under several callsigns over curated rows of state_events (DuckDB dialect); the test oracle.
-CALLSIGN_CHANGES_SQL = (
-    f"WITH positions_clean AS ({POSITIONS_CLEAN_SQL})\n"
-    + """
+# Aircraft under several callsigns over a view named positions_clean (DuckDB dialect); the test oracle.
+CALLSIGN_CHANGES_SQL = """
 SELECT icao24,
        count(DISTINCT callsign) AS callsigns,
        count(*) FILTER (WHERE callsign IS NOT NULL) AS position_events,
@@ -255,7 +235,6 @@ FROM positions_clean
 GROUP BY icao24
 HAVING count(DISTINCT callsign) > 1
 """
-)
 
 
 def country_text_variants(clean: DataFrame) -> DataFrame:

@@ -14,14 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import contract as C
-from contrail.operators.curate import POSITIONS_CLEAN_SQL, POSITIONS_REJECTED_SQL
-from contrail.operators.marts import (
-    ALTITUDE_DISTRIBUTION_SQL,
-    COUNTRY_AIRSPACE_SQL,
-    LATEST_STATE_RANKED_SQL,
-    LATEST_STATE_SQL,
-    row_count,
-)
+from contrail.operators.marts import row_count
 
 GATE_NAMES: list[str] = [
     "silver_has_events",
@@ -35,89 +28,6 @@ GATE_NAMES: list[str] = [
     "gold_marts_have_rows",
 ]
 
-# The stored tables rebuilt from a view named state_events, as CTEs for the reference SQL below.
-_WAREHOUSE_CTE = f"""WITH bronze AS (SELECT * FROM state_events),
-clean AS ({POSITIONS_CLEAN_SQL}),
-rejected AS ({POSITIONS_REJECTED_SQL}),
-country AS ({COUNTRY_AIRSPACE_SQL}),
-altitude AS ({ALTITUDE_DISTRIBUTION_SQL}),
-latest AS ({LATEST_STATE_SQL}),
-latest_ranked AS ({LATEST_STATE_RANKED_SQL})
-"""
-
-# Every gate's failed_rows as one row, over the tables built from state_events: the clean
-# table's gates share one aggregate, the others are counts (DuckDB dialect); the test oracle.
-_GATE_VALUES_BODY = """
-, clean_gates AS (
-  SELECT count(*) AS clean_rows,
-         count(*) FILTER (WHERE icao24 IS NULL OR icao24 = '') AS icao24_present,
-         count(*) FILTER (WHERE NOT longitude BETWEEN -180 AND 180 OR NOT latitude BETWEEN -90 AND 90) AS valid_coordinates,
-         count(*) FILTER (WHERE speed_kmh < 0 OR speed_kmh > 1400) AS valid_speed,
-         count(*) FILTER (WHERE baro_altitude_m < 0 OR baro_altitude_m > 20000) AS valid_altitude,
-         count(*) FILTER (WHERE altitude_band NOT IN ('ground', 'low', 'medium', 'cruise')) AS altitude_band_known
-  FROM clean
-), gate_values AS (
-  SELECT CAST(clean_rows = 0 AS BIGINT) AS silver_has_events,
-         icao24_present, valid_coordinates, valid_speed, valid_altitude,
-         abs((SELECT count(*) FROM bronze) - clean_rows - (SELECT count(*) FROM rejected)) AS raw_events_reconciled,
-         (SELECT count(*) - count(DISTINCT icao24) FROM latest) AS latest_state_unique,
-         altitude_band_known,
-         CAST(least((SELECT count(*) FROM country), (SELECT count(*) FROM altitude), (SELECT count(*) FROM latest)) = 0
-              AS BIGINT) AS gold_marts_have_rows
-  FROM clean_gates
-)
-"""
-GATE_SQL: dict[str, str] = {
-    name: _WAREHOUSE_CTE + _GATE_VALUES_BODY + f"SELECT CAST({name} AS BIGINT) AS failed_rows FROM gate_values"
-    for name in GATE_NAMES
-}
-
-QUALITY_GATES_SQL = (
-    _WAREHOUSE_CTE
-    + _GATE_VALUES_BODY
-    + "SELECT check_name, if(failed_rows = 0, 'PASS', 'FAIL') AS status, CAST(failed_rows AS BIGINT) AS failed_rows\n"
-    + "FROM (UNPIVOT gate_values ON "
-    + ", ".join(GATE_NAMES)
-    + " INTO NAME check_name VALUE failed_rows)\n"
-)
-
-_NOT_NULL_BODY = """
-SELECT 'stg_aircraft_positions' AS model, 'observed_at' AS column_name, count(*) FILTER (WHERE observed_at IS NULL) AS failures FROM clean
-UNION ALL SELECT 'stg_aircraft_positions', 'icao24', count(*) FILTER (WHERE icao24 IS NULL) FROM clean
-UNION ALL SELECT 'stg_aircraft_positions', 'origin_country', count(*) FILTER (WHERE origin_country IS NULL) FROM clean
-UNION ALL SELECT 'int_aircraft_latest_state', 'icao24', count(*) FILTER (WHERE icao24 IS NULL) FROM latest_ranked
-UNION ALL SELECT 'mart_country_airspace', 'origin_country', count(*) FILTER (WHERE origin_country IS NULL) FROM country
-UNION ALL SELECT 'mart_country_airspace', 'aircraft_count', count(*) FILTER (WHERE aircraft_count IS NULL) FROM country
-UNION ALL SELECT 'mart_altitude_distribution', 'altitude_band', count(*) FILTER (WHERE altitude_band IS NULL) FROM altitude
-UNION ALL SELECT 'mart_altitude_distribution', 'position_events', count(*) FILTER (WHERE position_events IS NULL) FROM altitude
-"""
-_UNIQUE_BODY = (
-    "SELECT icao24, count(*) AS occurrences FROM latest_ranked WHERE icao24 IS NOT NULL "
-    "GROUP BY icao24 HAVING count(*) > 1"
-)
-_ACCEPTED_BODY = (
-    "SELECT altitude_band AS value, count(*) AS occurrences FROM altitude WHERE altitude_band IS NOT NULL "
-    "AND altitude_band NOT IN ('ground', 'low', 'medium', 'cruise') GROUP BY altitude_band"
-)
-
-# Declared column tests over the models built from state_events (DuckDB dialect); the test oracles.
-TEST_NOT_NULL_SQL = _WAREHOUSE_CTE + _NOT_NULL_BODY
-TEST_UNIQUE_SQL = _WAREHOUSE_CTE + _UNIQUE_BODY
-TEST_ACCEPTED_VALUES_SQL = _WAREHOUSE_CTE + _ACCEPTED_BODY
-MODEL_BUILD_AND_TEST_SQL = (
-    _WAREHOUSE_CTE
-    + f""", t AS (
-  SELECT model, column_name, 'not_null' AS test, failures FROM ({_NOT_NULL_BODY})
-  UNION ALL SELECT 'int_aircraft_latest_state', 'icao24', 'unique', count(*) FROM ({_UNIQUE_BODY})
-  UNION ALL SELECT 'mart_altitude_distribution', 'altitude_band', 'accepted_values', count(*) FROM ({_ACCEPTED_BODY})
-)
-SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures,
-       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
-FROM t
-"""
-)
-
-
 @dataclass(frozen=True)
 class GateInputs:
     """The stored tables the gates read."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import contract as C
 from contrail.functions.expressions import round2
-from contrail.operators.marts import LATEST_STATE_SQL, latest_state
+from contrail.operators.marts import latest_state
 
 EARTH_RADIUS_KM = 6371.0088
 # Fixes closer in time than this share a bucket; one minute keeps even a very hot
@@ -37,16 +37,6 @@ _ORDER = ["observed_at", "longitude", "latitude"]
 # An aircraft is silent when its last fix is this much older than the newest fix in the log.
 DEFAULT_SILENT_HOURS = 1.0
 
-# Silent aircraft over curated rows of state_events, one hour threshold (DuckDB dialect); the test oracle.
-STALE_AIRCRAFT_SQL = f"""
-WITH latest AS ({LATEST_STATE_SQL}), log_end AS (SELECT max(observed_at) AS end_at FROM latest)
-SELECT icao24, origin_country, observed_at AS last_seen,
-       round((epoch_us(end_at) - epoch_us(observed_at)) / 3600e6, 2) AS silent_hours
-FROM latest, log_end
-WHERE epoch_us(end_at) - epoch_us(observed_at) > 3600e6
-"""
-
-
 def _haversine_km(lat1, lon1, lat2, lon2):
     rad = F.lit(3.141592653589793 / 180.0)
     dlat = (lat2 - lat1) * rad / 2

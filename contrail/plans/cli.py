@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "curate":
             reader = spark.readStream.option("maxFilesPerTrigger", str(args.max_files))
             if args.format == "json":
-                events = reader.schema(C.RAW_WITH_EXTRAS_SCHEMA).option("pathGlobFilter", "*.jsonl").json(args.landing)
+                events = reader.schema(C.RAW_WITH_EXTRAS_SCHEMA).option("pathGlobFilter", "*.{json,jsonl}").json(args.landing)
             else:
                 events = reader.schema(spark.read.parquet(args.landing).schema).parquet(args.landing)
             curation.start_curation_job(events, args.warehouse, args.checkpoint).awaitTermination()

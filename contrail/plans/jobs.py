@@ -27,18 +27,6 @@ EXPORTS: list[tuple[str, tuple[str, str]]] = [
     ("pipeline_run_summary", C.GOLD_SUMMARY),
 ]
 
-# Data lines per exported file for a warehouse built from state_events (DuckDB dialect); the test oracle.
-CSV_EXPORT_SQL = f"""
-SELECT 'mart_country_airspace' AS table_name, count(*) AS rows FROM ({marts.COUNTRY_AIRSPACE_SQL})
-UNION ALL SELECT 'mart_altitude_distribution', count(*) FROM ({marts.ALTITUDE_DISTRIBUTION_SQL})
-UNION ALL SELECT 'mart_aircraft_latest_state', count(*) FROM ({marts.LATEST_STATE_SQL})
-UNION ALL SELECT 'pipeline_run_summary', 1
-"""
-
-# The latest-state mart has one row per aircraft; it is exported as a single file only
-# up to this many rows, and as parallel part files beyond it.
-SINGLE_FILE_EXPORT_LIMIT = 5_000_000
-
 
 class QualityGateFailure(RuntimeError):
     """Raised after the evidence is written when at least one release gate failed."""
@@ -112,15 +100,11 @@ def export_gold_csv(spark: SparkSession, built: BuiltWarehouse, export_dir: str)
     def export(name: str, t: tuple[str, str]) -> DataFrame:
         df = built.table(t)
         if t == C.GOLD_COUNTRY:
-            df, single = marts.sort_country_airspace(df), True
+            df = marts.sort_country_airspace(df)
         elif t == C.GOLD_ALTITUDE:
-            df, single = marts.sort_altitude_distribution(df), True
-        elif t == C.GOLD_SUMMARY:
-            single = True
-        else:
-            single = df.count() <= SINGLE_FILE_EXPORT_LIMIT
+            df = marts.sort_altitude_distribution(df)
         target = f"{export_dir.rstrip('/')}/{name}"
-        sinks.write_csv(sinks.csv_ready(df), target, single_file=single)
+        sinks.write_csv(sinks.csv_ready(df), target, single_file=True)
         written = sinks.read_csv(spark, target).agg(F.count(F.lit(1)).alias("rows"))
         return written.select(F.lit(name).alias("table_name"), "rows")
 

@@ -69,7 +69,7 @@ def start_quarantine(
     Both outputs of a micro-batch are committed together, exactly once.
     """
     spark = events.sparkSession
-    log = BatchLog(spark, sink_root)
+    log = BatchLog(spark, sink_root, checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -195,9 +195,10 @@ def _start_rollup(
     state_partitions: int | None,
 ) -> StreamingQuery:
     """Keep `state` as a complete-mode aggregation and store its rollup after every batch."""
-    log = BatchLog(state.sparkSession, sink_root)
+    log = BatchLog(state.sparkSession, sink_root, checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        log.refuse_other_streams()
         log.write(batch_id, {"mart": rollup(batch)})
 
     return _start(state, each, checkpoint, trigger or AVAILABLE_NOW, "complete", state_partitions)
@@ -280,7 +281,7 @@ def start_curation_job(
     writes a fresh attempt and readers see exactly one.
     """
     spark = events.sparkSession
-    log = BatchLog(spark, warehouse_root)
+    log = BatchLog(spark, warehouse_root, checkpoint)
     merges = {
         "state_country": (country_partials, _merge_country),
         "state_band": (band_partials, _merge_band),

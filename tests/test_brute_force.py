@@ -10,6 +10,7 @@ import pytest
 from conftest import duck
 from contrail.operators import curate, marts
 from contrail.plans import batch
+from plain_curation import split
 
 
 def _python_vectors(con):
@@ -58,12 +59,10 @@ def test_state_vector_normalize_matches_python(spark, sf001):
 
 def test_run_summary_counts(spark, sf001):
     row = batch.run_summary(spark, sf001).collect()[0]
-    con = duck(sf001)
-    clean_sql = curate.POSITIONS_CLEAN_SQL
-    raw, = con.execute("SELECT count(*) FROM state_events").fetchone()
-    c, a, k, b = con.execute(
-        f"SELECT count(*), count(DISTINCT icao24), count(DISTINCT origin_country), count(DISTINCT altitude_band) FROM ({clean_sql})"
-    ).fetchone()
+    clean, rejected = split(sf001)
+    c, raw = len(clean), len(clean) + len(rejected)
+    a, b = (len({r[k] for r in clean}) for k in ("icao24", "altitude_band"))
+    k = len({r["origin_country"] for r in clean} - {None})
     assert (row["raw_events"], row["clean_events"], row["rejected_events"]) == (raw, c, raw - c)
     assert (row["distinct_aircraft"], row["countries"], row["altitude_bands"]) == (a, k, b)
     assert abs(row["acceptance_rate_pct"] - 100.0 * c / raw) <= 0.005 + 1e-9

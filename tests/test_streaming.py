@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.functions.expressions import parse_instant
 from contrail.operators import curate, marts
 from contrail.session import new_run_dir
+from contrail.sources import topic
 from contrail.streaming import curation, landing
 
 
@@ -80,8 +84,9 @@ def test_rerun_of_a_committed_batch_counts_once(spark, raw):
     curation.start_curation_job(spark.readStream.schema(raw.schema).parquet(folder), sink, f"{run}/cp").awaitTermination()
     assert BatchLog(spark, sink).last_committed()[0] == 0
     before = curation.read_gold(spark, sink, "gold_summary").drop("completed_at").collect()
-    # A second checkpoint replays batch 0 into the same sink, as a restart that lost the
-    # stream's own commit would; the replay builds on nothing committed before batch 0.
+    # A checkpoint without its commits runs batch 0 again, as a crash after the output's commit would.
+    local = f"{run}/cp".removeprefix("file:")
+    shutil.copytree(local, f"{local}-replay", ignore=lambda _, names: [n for n in names if n == "commits" or n.startswith(".")])
     curation.start_curation_job(
         spark.readStream.schema(raw.schema).parquet(folder), sink, f"{run}/cp-replay"
     ).awaitTermination()
@@ -112,3 +117,47 @@ def test_drain_lands_decodable_records_and_sets_the_rest_aside(spark):
     assert aside == [(1, 0), (1, 1)]
     positions = {r["partition"]: r["committed_offset"] for r in spark.read.parquet(f"{run}/commits").collect()}
     assert positions == {0: 2, 1: 2}
+
+
+def _records(spark, name, n):
+    """Made-up records of one topic."""
+    rows = [(name, 0, i, b"ab0001", f'{{"icao24": "{name}{i}"}}'.encode()) for i in range(n)]
+    return spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
+
+
+def test_two_topics_drain_into_one_log(spark):
+    run = new_run_dir(spark, "test-two-drains")
+    for name, n in (("t", 3), ("u", 2)):
+        records = _records(spark, name, n)
+        records.coalesce(1).write.parquet(f"{run}/{name}")
+        stream = landing.topic_stream(spark, 10, records_folder=f"{run}/{name}", records_schema=records.schema)
+        landing.start_topic_drain(stream, f"{run}/log", f"{run}/aside", f"{run}/cp-{name}").awaitTermination()
+    landed = [r["icao24"] for r in landing.read_drained(spark, f"{run}/log").collect()]
+    assert sorted(landed) == ["t0", "t1", "t2", "u0", "u1"]
+
+
+def test_second_checkpoint_on_a_used_root(spark, raw):
+    """Curated rows of both streams stay; a mart that would lose the first stream's rows refuses."""
+    run = new_run_dir(spark, "test-second-checkpoint")
+    parts = raw.limit(350).randomSplit([0.8, 0.2], 1)
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{run}/in{i}")
+        stream = spark.readStream.schema(raw.schema).parquet(f"{run}/in{i}")
+        curation.start_curation_job(stream, f"{run}/sink", f"{run}/cp{i}").awaitTermination()
+    assert curation.read_gold(spark, f"{run}/sink", "gold_summary").first()["raw_events"] == 350
+    kept = curation.read_clean(spark, f"{run}/sink").count() + curation.read_quarantine(spark, f"{run}/sink").count()
+    assert kept == 350
+    stream = spark.readStream.schema(raw.schema).parquet(f"{run}/in0")
+    curation.start_run_summary(stream, f"{run}/mart", f"{run}/cp-a").awaitTermination()
+    with pytest.raises(Exception, match="holds the output of stream"):
+        curation.start_run_summary(stream, f"{run}/mart", f"{run}/cp-b").awaitTermination()
+
+
+def test_only_whole_objects_and_full_dates_count(spark):
+    """Made-up values that a lenient parser accepts."""
+    values = [b'{"icao24": "a"} trailing', b'{"icao24": "a"}{"icao24": "b"}', b'{"icao24": "c"}']
+    records = spark.createDataFrame([("t", 0, i, b"k", v) for i, v in enumerate(values)], _records(spark, "t", 1).schema)
+    assert [r["icao24"] for r in topic.decode_messages(records).collect()] == ["c"]
+    assert topic.undecodable(records).count() == 2
+    with pytest.raises(Exception, match="is not a time"):
+        spark.createDataFrame([("12:30:00",)], "observed_at string").select(parse_instant("observed_at")).collect()
