@@ -116,7 +116,7 @@ def learned(labelled: DataFrame) -> Model:
     kind = "lang string, part int, n array<long>"
     sums = rows.mapInArrow(_counted, kind).groupBy("lang", "part").applyInArrow(_summed, kind).toArrow().sort_by([("lang", "ascending"), ("part", "ascending")])
     languages = sorted(set(sums["lang"].to_pylist()))
-    n = np.array(sums["n"].to_pylist(), float).reshape(len(languages), -1)
+    n = np.array(sums["n"].to_pylist(), float).reshape(len(languages), COUNTERS + CHUNK)
     grams, scripts = n[:, :COUNTERS] + 0.5, n[:, COUNTERS : COUNTERS + len(SCRIPT_STARTS)]
     weights = np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32)
     return Model(languages, weights, scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=1, keepdims=True), 1))
