@@ -101,18 +101,25 @@ def prefix_of(shingles: np.ndarray, token: np.ndarray, texts: np.ndarray, percen
 #: of about CALL_ROWS rows.
 BLOCK, CALL_ROWS = 1024, 16_384
 SKETCH_BITS = 1024
+#: Sets of more than this many shingles fill such a sketch, and get a second one of more bits.
+LONG_SET, LONG_SKETCH_BITS = 1_200, 8192
 
 PROFILE = "doc_id long, n_shingles long, same_set string, matches int, prefix array<long>, sketch array<long>"
 
 
+def _parities(shingles: np.ndarray, bits: int) -> np.ndarray:
+    n = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((n & 1).astype(np.uint8)).view(np.int64)
+
+
 def sketch_of(shingles: np.ndarray) -> np.ndarray:
-    """One parity bit for each of SKETCH_BITS classes of shingles.
+    """One parity bit for each of SKETCH_BITS classes of shingles; for a long set those of the second sketch follow.
 
     Where the bits of two sets differ, at least one shingle is in one set only. So the
     number of different bits never exceeds the size of the symmetric difference.
     """
-    n = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits((n & 1).astype(np.uint8)).view(np.int64)
+    short = _parities(shingles, SKETCH_BITS)
+    return np.concatenate([short, _parities(shingles, LONG_SKETCH_BITS)]) if len(shingles) > LONG_SET else short
 
 
 def _profiles(k: int, percent: int, token: np.ndarray, texts: np.ndarray):
@@ -191,7 +198,11 @@ def _likely_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFr
     known = _among(profiles.select("doc_id", "n_shingles", "sketch"), ids)
     for side in "ab":
         pairs = pairs.join(known.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"of_{side}")), side)
-    differ = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    short = SKETCH_BITS // 64
+    both_long = (F.size("of_a") > short) & (F.size("of_b") > short)
+    first, words = F.when(both_long, short + 1).otherwise(1), F.when(both_long, LONG_SKETCH_BITS // 64).otherwise(short)
+    bits = F.zip_with(F.slice("of_a", first, words), F.slice("of_b", first, words), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda n, x: n + x)
     return pairs.where((100 - percent) * (F.col("n_a") + F.col("n_b")) >= (100 + percent) * differ).select("a", "b")
 
 
@@ -253,7 +264,7 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     compared = (
         open_.select("token", "doc_id", "part", blocks.alias("blocks"))
-        .join(_among(single.select("doc_id", "n_shingles", "matches", "sketch"), open_), "doc_id")
+        .join(_among(single.select("doc_id", "n_shingles", "matches", F.slice("sketch", 1, SKETCH_BITS // 64).alias("sketch")), open_), "doc_id")
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
@@ -264,7 +275,7 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
         compared.groupBy("a", "b").agg(F.count("*").alias("both"), F.max("needed").alias("needed"))
         .where("both >= needed").select("a", "b").join(tried, ["a", "b"], "left_anti")
     )
-    more = _verified(docs, stored(rest, "second-pairs"), k, percent)
+    more = _verified(docs, stored(_likely_pairs(stored(rest, "second-pairs"), single, percent), "second-likely"), k, percent)
     every = joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(more).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     labels = components(every).withColumnRenamed("id", "doc_id")
     return profiles.select("doc_id", "n_shingles").join(labels, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
