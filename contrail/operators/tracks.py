@@ -37,12 +37,13 @@ _ORDER = ["observed_at", "longitude", "latitude"]
 # An aircraft is silent when its last fix is this much older than the newest fix in the log.
 DEFAULT_SILENT_HOURS = 1.0
 
-def _haversine_km(lat1, lon1, lat2, lon2):
+
+def _haversine_km(lat1, lon1, lat2, lon2, radius=EARTH_RADIUS_KM):
     rad = F.lit(3.141592653589793 / 180.0)
     dlat = (lat2 - lat1) * rad / 2
     dlon = (lon2 - lon1) * rad / 2
     a = F.sin(dlat) ** 2 + F.cos(lat1 * rad) * F.cos(lat2 * rad) * F.sin(dlon) ** 2
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
 def consecutive_fixes(clean: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -80,6 +81,29 @@ def consecutive_fixes(clean: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     )
 
 
+def _utc_day(instant: str):
+    """The UTC calendar day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
+def daily_tracks(clean: DataFrame) -> DataFrame:
+    """Per aircraft and UTC day: fixes, first and last fix, and the distance flown between them.
+
+    Distance sums the great-circle legs between consecutive fixes of one day, on a sphere
+    of radius 6,371 km; a leg across midnight belongs to no day.
+    """
+    keys = ["icao24", "day"]
+    fix = F.struct(*_ORDER)
+    days = clean.withColumn("day", _utc_day("observed_at")).groupBy(*keys).agg(
+        F.count("*").alias("fixes"), F.min(fix).alias("first"), F.max(fix).alias("last")
+    )
+    km = _haversine_km(F.col("previous_latitude"), F.col("previous_longitude"), F.col("latitude"), F.col("longitude"), 6371.0)
+    legs = consecutive_fixes(clean).withColumn("day", _utc_day("observed_at")).where(F.col("day") == _utc_day("previous_observed_at"))
+    flown = legs.groupBy(*keys).agg(F.sum(km).alias("km"))
+    ends = [F.col(f"{end}.{c}").alias(f"{end}_{name}") for end in ("first", "last") for c, name in (("observed_at", "fix_at"), ("longitude", "longitude"), ("latitude", "latitude"))]
+    return days.join(flown, keys, "left").select(*keys, "fixes", *ends, round2(F.coalesce("km", F.lit(0.0))).alias("distance_km"))
+
+
 def position_jumps(
     clean: DataFrame,
     max_speed_kmh: float = DEFAULT_MAX_SPEED_KMH,

@@ -155,6 +155,11 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.position_jumps(positions_clean(spark, data_dir))
 
 
+def aircraft_daily_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixes, first and last position and distance flown per aircraft and UTC day."""
+    return tracks.daily_tracks(positions_clean(spark, data_dir))
+
+
 def stale_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft silent for more than an hour at the end of the log."""
     return tracks.stale_aircraft(positions_clean(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import pytest
@@ -78,6 +79,26 @@ def test_stale_aircraft(spark, sf001, parts):
     assert {r["icao24"] for r in batch.stale_aircraft(spark, sf001).collect()} == want
 
 
+def test_daily_tracks(spark, sf001, parts):
+    def km(a, b):
+        (lon1, lat1), (lon2, lat2) = (map(math.radians, p) for p in (a, b))
+        h = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+        return 2 * 6371 * math.asin(min(1, math.sqrt(h)))
+
+    days = defaultdict(list)
+    for r in parts[0]:
+        days[r["icao24"], r["observed_at"].date()].append((r["observed_at"], r["longitude"], r["latitude"]))
+    got = {(r["icao24"], r["day"]): r for r in batch.aircraft_daily_tracks(spark, sf001).collect()}
+    assert got.keys() == days.keys()
+    for key, fixes in days.items():
+        fixes.sort()
+        r = got[key]
+        assert r["fixes"] == len(fixes) and (r["first_longitude"], r["first_latitude"]) == fixes[0][1:]
+        assert (r["last_longitude"], r["last_latitude"]) == fixes[-1][1:]
+        flown = sum(km(a[1:], b[1:]) for a, b in zip(fixes, fixes[1:], strict=False))
+        assert r["distance_km"] == pytest.approx(flown, abs=0.011)
+
+
 def test_gates_pass_on_a_fresh_build(spark, sf001):
     assert {(r["status"], r["failed_rows"]) for r in batch.quality_gates(spark, sf001).collect()} == {("PASS", 0)}
 
