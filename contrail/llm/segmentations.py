@@ -137,7 +137,9 @@ def with_segmentations(docs: DataFrame, model: str, key: str = "doc_id", k: int
     with one key and text agree. Null and empty texts have one segmentation, without ids.
     `model` is the path of a model file that every executor can read.
     """
-    rows = packed(docs, key=key, text="text")
+    # Sampling takes far longer than moving a text, so texts are dealt out evenly first.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = packed(docs, key=key, text="text").repartition(tasks, F.xxhash64("key", "text"))
     sample = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("log_probability", "double").add("inclusion", "double")
     return rows.mapInArrow(_segmented(model, k), T.StructType([rows.schema["row"]]).add("samples", T.ArrayType(sample)))
 
