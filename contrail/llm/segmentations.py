@@ -1,9 +1,10 @@
 """Sampled segmentations of texts into the pieces of a SentencePiece vocabulary.
 
 A text's lattice holds all ways to cut it into pieces. Each way's log-probability, perturbed by
-Gumbel noise, gives a random order whose first k are a sample without replacement. The noise is
-drawn top-down: a partial segmentation carries the largest perturbed value among all that begin
-with it, so a best-first search finds the first k without looking at the others.
+Gumbel noise, gives a random order whose first k are a sample without replacement. They are found
+by a best-first search over sets of ways: the largest perturbed value of a whole set can be drawn
+from the set's total probability alone, and a way is only drawn from a set whose turn has come. The
+rest of that set is then divided by the first step at which a way leaves the one that was drawn.
 """
 
 from __future__ import annotations
@@ -11,8 +12,13 @@ from __future__ import annotations
 import heapq
 import math
 import os
+import random
+import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +30,8 @@ SPACE = "▁"
 SAMPLES = 2
 #: A piece of rank r in the vocabulary has a weight of 1 / (r + RANK_SHIFT), as word frequencies do.
 RANK_SHIFT = 10.0
+#: Each Python process keeps the lattices of this many words of up to this many characters.
+KEPT_WORDS, KEPT_LENGTH = 16_384, 32
 _LOADED: dict[str, Pieces] = {}
 
 
@@ -41,6 +49,14 @@ class Pieces:
         self.longest = max(map(len, self.by_text), default=1)
         self.byte = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_weight = -math.log(len(ranked) + RANK_SHIFT) - total
+        # Where no piece goes on past the end of a word, a text's lattice is a chain of its words' lattices.
+        within_words = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.by_text)
+        self.word = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if within_words else "(?s:.+)")
+        self.kept = lru_cache(KEPT_WORDS)(lambda word: lattice(word, self))
+
+    def lattices(self, text: str) -> list[list[Node]]:
+        """The lattices of a text's words, in order."""
+        return [self.kept(w) if len(w) <= KEPT_LENGTH else lattice(w, self) for w in self.word.findall(text)]
 
 
 def pieces(path: str) -> Pieces:
@@ -50,65 +66,98 @@ def pieces(path: str) -> Pieces:
     return _LOADED[path]
 
 
-Arc = tuple[int, tuple[int, ...], float]
+#: A piece in a word: where it ends, its ids, the log-probability to take it at its place, and that to take another.
+Arc = tuple[int, tuple[int, ...], float, float]
+#: All pieces that start at one place, with the running sum of their probabilities.
+Node = tuple[list[float], list[Arc]]
+#: A piece in a text: the word, the place in it, and the piece.
+Step = tuple[int, int, Arc]
+
+
+def _log(x: float) -> float:
+    return math.log(x) if x > 0 else -math.inf
 
 
-def lattice(text: str, known: Pieces) -> tuple[list[list[Arc]], list[float]]:
-    """For each place the pieces that start there (end, ids, weight), and the log-sum over all ways to the end."""
-    n = len(text)
-    arcs: list[list[Arc]] = [[] for _ in range(n)]
-    rest = [0.0] * (n + 1)
+def lattice(word: str, known: Pieces) -> list[Node]:
+    """For each place in a word the pieces that start there, each as likely as all ways on from it together."""
+    n = len(word)
+    nodes: list[Node] = [([], [])] * n
+    rest = [0.0] * (n + 1)  # the log-sum over all ways from a place to the end
     for at in range(n - 1, -1, -1):
-        for end in range(at + 1, min(n, at + known.longest) + 1):
-            if (piece := known.by_text.get(text[at:end])) is not None:
-                arcs[at].append((end, (piece[0],), piece[1]))
-        if not arcs[at] or arcs[at][0][0] != at + 1:  # a character without a piece of its own is spelled in bytes
-            spelled = tuple(known.byte[b] for b in text[at].encode("utf-8", "replace"))
-            arcs[at].append((at + 1, spelled, known.byte_weight * len(spelled)))
-        ways = [weight + rest[end] for end, _, weight in arcs[at]]
-        top = max(ways)
-        rest[at] = top + math.log(sum(math.exp(w - top) for w in ways))
-    return arcs, rest
+        found = [
+            (end, (piece[0],), piece[1] + rest[end])
+            for end in range(at + 1, min(n, at + known.longest) + 1)
+            if (piece := known.by_text.get(word[at:end])) is not None
+        ]
+        if not found or found[0][0] != at + 1:  # a character without a piece of its own is spelled in bytes
+            spelled = tuple(known.byte[b] for b in word[at].encode("utf-8", "replace"))
+            found.append((at + 1, spelled, known.byte_weight * len(spelled) + rest[at + 1]))
+        top = max(f[2] for f in found)
+        rest[at] = top + math.log(sum(math.exp(f[2] - top) for f in found))
+        share = [math.exp(f[2] - rest[at]) for f in found]
+        arcs = [(end, ids, way - rest[at], _log(sum(share[:i]) + sum(share[i + 1 :]))) for i, (end, ids, way) in enumerate(found)]
+        nodes[at] = (list(accumulate(share)), arcs)
+    return nodes
+
+
+def _go_on(path: list[Step], words: list[list[Node]], word: int, at: int, uniform: Callable[[], float]) -> None:
+    """Extend a path from a place to the end of the text, each way with its probability."""
+    for i in range(word, len(words)):
+        nodes = words[i]
+        while at < len(nodes):
+            sums, arcs = nodes[at]
+            arc = arcs[bisect(sums, uniform(), 0, len(sums) - 1)] if len(sums) > 1 else arcs[0]
+            path.append((i, at, arc))
+            at = arc[0]
+        at = 0
 
 
 def sampled(text: str, known: Pieces, k: int, seed: int) -> list[tuple[list[int], float, float]]:
     """Up to k distinct segmentations: ids, log-probability, and the chance to be in such a sample."""
-    shown = SPACE + text.replace(" ", SPACE) if text else ""
-    arcs, rest = lattice(shown, known)
-    random = np.random.default_rng(seed)
-    noise: list[float] = []
-
-    def gumbel() -> float:
-        if not noise:
-            noise.extend(random.gumbel(size=1024).tolist())
-        return noise.pop()
-
-    # (minus perturbed value, order, place, log-probability so far, pieces so far as a linked list)
-    heap: list[tuple] = [(-(rest[0] + gumbel()), 0, 0, 0.0, None)]
-    found, count = [], 0
-    while heap and len(found) <= k:
-        value, _, at, weight, path = heapq.heappop(heap)
-        if at == len(shown):
-            found.append((-value, weight - rest[0], path))
-            continue
-        drawn = [(weight + w + rest[end] + gumbel(), end, ids, weight + w) for end, ids, w in arcs[at]]
-        top = max(d[0] for d in drawn)
-        for g, end, ids, w in drawn:
-            # Shift the draws so that the largest equals the parent's value, keeping their distribution.
-            gap = -value - g + (math.log1p(-math.exp(g - top)) if g < top else -math.inf)
-            own = -value - max(0.0, gap) - math.log1p(math.exp(-abs(gap))) if g < top else -value
-            count += 1
-            heapq.heappush(heap, (-own, count, end, w, (ids, path)))
-    limit = found[k][0] - rest[0] if len(found) > k else -math.inf
-    out = []
-    for _, weight, path in found[:k]:
-        ids: list[tuple[int, ...]] = []
-        while path:
-            ids.append(path[0])
-            path = path[1]
-        chance = 1.0 if limit == -math.inf else -math.expm1(-math.exp(min(weight - limit, 50.0)))
-        out.append(([i for part in reversed(ids) for i in part], weight, chance))
-    return out
+    words = known.lattices(SPACE + text.replace(" ", SPACE) if text else "")
+    uniform, noise = random.Random(seed).random, np.random.default_rng(seed)
+    # Sets of ways: minus the largest perturbed value in it, order, a path that all its ways follow up
+    # to a step, that step, and the ends of the pieces that none of them takes there.
+    heap: list[tuple[float, int, list[Step], int, frozenset[int]]] = [(-noise.gumbel(), 0, [], 0, frozenset())]
+    found: list[tuple[list[Step], float]] = []
+    count, limit = 0, -math.inf
+    while heap:
+        value, _, followed, step, barred = heapq.heappop(heap)
+        if len(found) == k:
+            limit = -value
+            break
+        path, others_here = followed[:step], 0.0
+        if barred:
+            word, at, _ = followed[step]
+            left = [arc for arc in words[word][at][1] if arc[0] not in barred]
+            sums = list(accumulate(math.exp(arc[2]) for arc in left))
+            pick = bisect(sums, uniform() * sums[-1], 0, len(sums) - 1)
+            others_here = _log(sum(math.exp(arc[2]) for i, arc in enumerate(left) if i != pick))
+            path.append((word, at, left[pick]))
+            _go_on(path, words, word, left[pick][0], uniform)
+        else:
+            _go_on(path, words, 0, 0, uniform)
+        taken = np.array([arc[2] for _, _, arc in path])
+        others = np.array([arc[3] for _, _, arc in path])
+        if barred:
+            others[step] = others_here
+        found.append((path, float(taken.sum())))
+        # All other ways of the set leave the path at some step. The largest value of each part is below that of the set.
+        total = (np.cumsum(taken) - taken + others)[step:]
+        largest = -np.logaddexp(value, -(total + noise.gumbel(size=len(total))))
+        for i in np.argsort(-largest, kind="stable")[: k + 1 - len(found)].tolist():
+            if largest[i] > -math.inf:
+                count += 1
+                same = barred if i == 0 else frozenset()
+                heapq.heappush(heap, (-float(largest[i]), count, path, step + i, same | {path[step + i][2][0]}))
+    return [
+        (
+            [x for _, _, arc in path for x in arc[1]],
+            weight,
+            1.0 if limit == -math.inf else -math.expm1(-math.exp(min(weight - limit, 50.0))),
+        )
+        for path, weight in found
+    ]
 
 
 def _segmented(path: str, k: int):
