@@ -221,8 +221,8 @@ def topic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw events decoded from topic messages; undecodable ones give no row."""
-    return topic.decode_messages(inputs.topic_records(spark, data_dir))
+    """Raw events decoded from topic messages; undecodable ones give no row and are set aside."""
+    return jobs.decode_topic(spark, inputs.topic_records(spark, data_dir), new_run_dir(spark, "undecodable"))
 
 
 def topic_key_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,10 +235,11 @@ DEFAULT_CONSUMER_GROUP = "warehouse-sink"
 
 
 def stream_resume_replay(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_CONSUMER_GROUP) -> DataFrame:
-    """The records a consumer group reads on start: after its commits, or everything."""
-    return topic.start_positions(
-        inputs.topic_records(spark, data_dir), inputs.consumer_commits(spark, data_dir), group_id
-    )
+    """The records a consumer group reads on start, landed: after its commits, or everything."""
+    records, commits = inputs.topic_records(spark, data_dir), inputs.consumer_commits(spark, data_dir)
+    run = new_run_dir(spark, "resumed-groups")
+    landed = jobs.resume_group(spark, records, commits, group_id, f"{run}/records", f"{run}/positions")
+    return landed.select("partition", "offset", "key", "value")
 
 
 # ---------------------------------------------------------------- sinks
@@ -247,7 +248,7 @@ def stream_resume_replay(spark: SparkSession, data_dir: str, group_id: str = DEF
 def jsonl_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every raw event as JSON Lines into a new landing folder and read it back."""
     events = inputs.state_events(spark, data_dir)
-    target = sinks.write_jsonl(events, new_run_dir(spark, "jsonl-landings"))
+    target = sinks.land_jsonl(events, f"{new_run_dir(spark, 'jsonl-landings')}/events")
     return sinks.read_jsonl(spark, target, events.schema)
 
 

@@ -120,17 +120,14 @@ def warehouse_build_job(
     raw_log_path: str,
     warehouse_root: str,
     export_dir: str | None = None,
-    fields: list[str] | None = None,
     register: bool = True,
 ) -> DataFrame:
     """Rebuild the warehouse from a raw-log folder and export CSVs; returns the run summary.
 
-    With `fields`, bronze has exactly those columns and the field-discovery pass over the
-    log is skipped (worth it for very large logs whose fields are known). With `register`,
-    the tables are also exposed in the session catalog as `layer.table`.
+    With `register`, the tables are also exposed in the session catalog as `layer.table`.
     """
     lines = raw_log.read_raw_log_lines(spark, raw_log_path)
-    bronze = raw_log.scan_raw_log(lines, fields=fields, suffixes=raw_log.LANDED_SUFFIXES)
+    bronze = raw_log.scan_raw_log(lines, suffixes=raw_log.LANDED_SUFFIXES)
     built = build_warehouse(spark, bronze, warehouse_root, register=register)
     if export_dir:
         export_gold_csv(spark, built, export_dir)
@@ -241,17 +238,15 @@ def release_job(
     export_dir: str,
     raise_on_failure: bool = False,
     suffixes: tuple[str, ...] = raw_log.COMPLETE_FILE_SUFFIXES,
-    fields: list[str] | None = None,
     register: bool = False,
 ) -> DataFrame:
     """Build from the raw log, gate, write evidence, and export CSVs only if every gate passes.
 
     Returns one row: status, failed_checks and the run's headline counts. With
     `raise_on_failure`, a failed gate raises after the evidence is written. `suffixes`
-    selects the complete files of the log (see `raw_log.LANDED_SUFFIXES`); `fields` skips
-    field discovery when the log's fields are known.
+    selects the complete files of the log (see `raw_log.LANDED_SUFFIXES`).
     """
-    bronze = raw_log.scan_raw_log(lines, fields=fields, suffixes=suffixes)
+    bronze = raw_log.scan_raw_log(lines, suffixes=suffixes)
     built = build_warehouse(spark, bronze, warehouse_root, register=register)
     outcome = evaluate_quality(spark, built, report_dir)
     if not outcome.failed:
@@ -276,28 +271,52 @@ def release_job(
 def snapshot_landing_job(spark: SparkSession, fetched: DataFrame, raw_log_root: str) -> DataFrame:
     """Land API responses in the raw log as JSON Lines events, one landing per fetch.
 
-    A landing is the folder `snapshots/run=<run>/fetch=<snapshot_id>` under the raw log;
-    all landings of one run are written by one Spark job. A fetch already recorded in
-    the landing log is not written again: landings are deterministic, so a rerun would
-    write the same content, and skipping keeps every vector in the log exactly once.
-    The fetch is recorded only after its landing is committed. Returns the events of
-    every landing, read back from the log.
+    A landing is the folder `snapshots/run=<run>/fetch=<snapshot_id>` under the raw log.
+    One Spark job writes all landings of a run under a hidden name; one rename shows them.
+    A fetch that an earlier run landed is replaced: just before, its old folder gets a hidden
+    name, so each vector is in the log once, also if the job stops halfway and runs again.
+    Returns the events of every landing, read back from the log.
     """
-    root = f"{raw_log_root.rstrip('/')}/snapshots"
-    landed_log = f"{raw_log_root.rstrip('/')}/_landed_fetches"
-    todo = fetched
-    if fs.exists(spark, landed_log):
-        done = spark.read.parquet(landed_log).select("snapshot_id")
-        todo = fetched.join(done, "snapshot_id", "left_anti")
-    vectors = snapshots.explode_snapshots_typed(todo)
+    root, run = f"{raw_log_root.rstrip('/')}/snapshots", new_run_id()
+    vectors = snapshots.explode_snapshots_typed(fetched)
     events = snapshots.normalize_state_vectors(vectors, carry=("snapshot_id",)).withColumnRenamed(
         "snapshot_id", "fetch"
     )
-    sinks.write_jsonl(events, f"{root}/run={new_run_id()}", partition_by=["fetch"])
-    todo.select("snapshot_id").write.mode("append").parquet(landed_log)
+    hidden = sinks.write_jsonl(events, f"{root}/_landing-{run}", partition_by=["fetch"])
+
+    # Which runs tried to land which fetches, written before a run shows: no landing is missing here.
+    tried = f"{raw_log_root.rstrip('/')}/_landed_fetches"
+    if fs.exists(spark, tried):
+        earlier = spark.read.parquet(tried).join(fetched, "snapshot_id", "left_semi").distinct()
+        for row in earlier.toLocalIterator():
+            name = f"run={row['run']}/fetch={row['snapshot_id']}"
+            if fs.exists(spark, f"{root}/{name}"):
+                fs.publish(spark, f"{root}/{name}", f"{root}/run={row['run']}/_replaced-{row['snapshot_id']}-{run}")
+    fetched.select("snapshot_id", F.lit(run).alias("run")).distinct().write.mode("append").parquet(tried)
+    fs.publish(spark, hidden, f"{root}/run={run}")
     return sinks.read_jsonl(spark, root, C.RAW_SCHEMA).select(*C.RAW_FIELD_NAMES)
 
 
+def decode_topic(spark: SparkSession, records: DataFrame, sidelined_path: str) -> DataFrame:
+    """Raw events of topic messages; undecodable ones are written to `sidelined_path` with their position."""
+    topic.undecodable(records).write.mode("append").parquet(sidelined_path)
+    return topic.decode_messages(records)
+
+
+def resume_group(
+    spark: SparkSession, records: DataFrame, commits: DataFrame, group_id: str, landing: str, positions_path: str
+) -> DataFrame:
+    """Land the records that a consumer group has not read yet, then record its new positions.
+
+    Returns the landed records. A run that stops in between leaves the positions as they
+    were, so the next one reads the same records again.
+    """
+    topic.start_positions(records, commits, group_id).write.mode("errorifexists").parquet(landing)
+    landed = spark.read.schema(records.schema).parquet(landing)
+    topic.new_positions(landed, group_id).write.mode("append").parquet(positions_path)
+    return landed
+
+
 def topic_publish_job(
     spark: SparkSession,
     events: DataFrame,

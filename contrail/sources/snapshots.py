@@ -51,6 +51,7 @@ def explode_snapshots(snapshots: DataFrame) -> DataFrame:
     # value and needs nothing of this package installed on the executors.
     def explode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import json
+        from itertools import islice
 
         import pandas as pd
 
@@ -64,9 +65,17 @@ def explode_snapshots(snapshots: DataFrame) -> DataFrame:
                 return "true"
             if v is False:
                 return "false"
-            if isinstance(v, str):
+            return str(v) if isinstance(v, str) else json_text(v)
+
+        def json_text(v):
+            """A nested value as JSON, its numbers as they were written."""
+            if isinstance(v, NumberText):
                 return str(v)
-            return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+            if isinstance(v, list):
+                return "[" + ",".join(map(json_text, v)) + "]"
+            if isinstance(v, dict):
+                return "{" + ",".join(f"{json_text(k)}:{json_text(x)}" for k, x in v.items()) + "}"
+            return json.dumps(v, ensure_ascii=False)
 
         def vectors_of(payload):
             if payload is None:
@@ -78,22 +87,24 @@ def explode_snapshots(snapshots: DataFrame) -> DataFrame:
             states = doc.get("states") if isinstance(doc, dict) else None
             return states if isinstance(states, list) else []
 
+        # A frame of results holds at most this many vectors, however many payloads arrive together.
+        most = 10_000
         for pdf in batches:
-            ids, times, positions, states = [], [], [], []
-            for sid, fetched, payload in zip(pdf["snapshot_id"], pdf["fetched_at"], pdf["payload"], strict=True):
-                for i, vec in enumerate(vectors_of(payload)):
-                    ids.append(sid)
-                    times.append(fetched)
-                    positions.append(i)
-                    states.append([element_text(x) for x in vec] if isinstance(vec, list) else None)
-            yield pd.DataFrame(
-                {
-                    "snapshot_id": pd.Series(ids, dtype="Int64"),
-                    "fetched_at": pd.Series(times, dtype=pdf["fetched_at"].dtype),
-                    "position": pd.Series(positions, dtype="Int32"),
-                    "state": pd.Series(states, dtype="object"),
-                }
+            rows = (
+                (sid, fetched, i, [element_text(x) for x in vec] if isinstance(vec, list) else None)
+                for sid, fetched, payload in zip(pdf["snapshot_id"], pdf["fetched_at"], pdf["payload"], strict=True)
+                for i, vec in enumerate(vectors_of(payload))
             )
+            while part := list(islice(rows, most)):
+                ids, times, positions, states = zip(*part, strict=True)
+                yield pd.DataFrame(
+                    {
+                        "snapshot_id": pd.Series(ids, dtype="Int64"),
+                        "fetched_at": pd.Series(times, dtype=pdf["fetched_at"].dtype),
+                        "position": pd.Series(positions, dtype="Int32"),
+                        "state": pd.Series(states, dtype="object"),
+                    }
+                )
 
     return snapshots.select("snapshot_id", "fetched_at", "payload").mapInPandas(explode_batches, EXPLODED_SCHEMA)
 

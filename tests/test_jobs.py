@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import UTC, datetime
 
 import pytest
 
 from contrail.functions import contract as C
-from contrail.plans import cli, jobs
+from contrail.plans import cli, jobs, tables
 from contrail.session import new_run_dir
 from contrail.sources import fs, raw_log, sinks
 
@@ -82,20 +83,59 @@ def test_command_line_exit_status(spark):
     assert release(bad) == 1
 
 
-def test_snapshot_landing_rerun_lands_each_fetch_once(spark, sf0001):
-    fetched = spark.read.parquet(f"{sf0001}/state_snapshots.parquet")
-    log = new_run_dir(spark, "test-raw-log")
-    first = jobs.snapshot_landing_job(spark, fetched, log).count()
-    again = jobs.snapshot_landing_job(spark, fetched, log).count()
-    assert first == again and first > 0
+def test_snapshot_landing_replaces_what_it_landed_before(spark):
+    def fetches(**states):
+        rows = [(int(i[1:]), datetime(2026, 3, 2, tzinfo=UTC), json.dumps({"states": [[a] for a in s]})) for i, s in states.items()]
+        return spark.createDataFrame(rows, "snapshot_id long, fetched_at timestamp, payload string")
 
+    def landed(**states):
+        return sorted(r["icao24"] for r in jobs.snapshot_landing_job(spark, fetches(**states), log).collect())
 
-def test_known_fields_skip_discovery(spark):
-    log = new_run_dir(spark, "test-log")
-    _write(log, "a.jsonl", [_event("ab0001"), {**_event("ab0002"), "extra": 1}])
-    fields = [n for n, _ in C.RAW_FIELDS]
-    row = jobs.warehouse_build_job(spark, log, new_run_dir(spark, "test-wh"), fields=fields).collect()[0]
-    assert (row["raw_events"], row["clean_events"]) == (2, 2)
+    log = new_run_dir(spark, "test-raw-log")
+    assert landed(f1=["a", "b"], f2=["c"]) == ["a", "b", "c"]
+    assert landed(f1=["a", "b"], f2=["c"]) == ["a", "b", "c"]
+    assert landed(f2=["d", "e"], f3=["f"]) == ["a", "b", "d", "e", "f"]
+    assert landed(f1=[]) == ["d", "e", "f"]
+    assert raw_log.scan_raw_log(raw_log.read_raw_log_lines(spark, log), raw_log.LANDED_SUFFIXES).count() == 3
+
+
+def test_stored_tables_hold_what_is_returned(spark, sf0001):
+    for build, name in [
+        (tables.raw_events, C.BRONZE_EVENTS), (tables.positions_clean, C.SILVER_CLEAN),
+        (tables.positions_rejected, C.SILVER_REJECTED), (tables.country_airspace, C.GOLD_COUNTRY),
+        (tables.altitude_distribution, C.GOLD_ALTITUDE), (tables.latest_state, C.GOLD_LATEST),
+        (tables.run_summary, C.GOLD_SUMMARY),
+    ]:
+        written = build(spark, sf0001)
+        assert written.count() > 0
+        assert all("/".join(name) in file for file in written.inputFiles())
+
+
+def test_resumed_group_records_its_positions_after_landing(spark):
+    records = spark.createDataFrame(
+        [("t", p, o, b"k", b"v") for p in (0, 1) for o in range(5)],
+        "topic string, partition int, offset long, key binary, value binary",
+    )
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 3, datetime(2026, 3, 2, tzinfo=UTC))],
+        "group_id string, topic string, partition int, committed_offset long, committed_at timestamp",
+    )
+    run = new_run_dir(spark, "test-resume")
+    assert jobs.resume_group(spark, records, commits, "g", f"{run}/1", f"{run}/positions").count() == 7
+    positions = spark.read.parquet(f"{run}/positions")
+    assert {(r["partition"], r["committed_offset"]) for r in positions.collect()} == {(0, 5), (1, 5)}
+    assert jobs.resume_group(spark, records, positions, "g", f"{run}/2", f"{run}/more").count() == 0
+
+
+def test_decoding_sets_bad_records_aside(spark):
+    # Made-up records, one of them cut off.
+    records = spark.createDataFrame(
+        [("t", 0, 1, b"k", b'{"icao24": "a"}'), ("t", 0, 2, b"k", b'{"icao')],
+        "topic string, partition int, offset long, key binary, value binary",
+    )
+    aside = new_run_dir(spark, "test-undecodable")
+    assert jobs.decode_topic(spark, records, aside).count() == 1
+    assert [(r["partition"], r["offset"]) for r in spark.read.parquet(aside).collect()] == [(0, 2)]
 
 
 def test_command_line_build_then_check(spark):
