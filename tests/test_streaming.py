@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -161,3 +162,17 @@ def test_only_whole_objects_and_full_dates_count(spark):
     assert topic.undecodable(records).count() == 2
     with pytest.raises(Exception, match="is not a time"):
         spark.createDataFrame([("12:30:00",)], "observed_at string").select(parse_instant("observed_at")).collect()
+
+
+def test_file_stream_keeps_added_fields(spark):
+    run = new_run_dir(spark, "test-file-stream")
+    for name, line in [("a.jsonl", '{"icao24": "a", "longitude": 1}'), ("b.jsonl", '{"icao24": "b", "Longitude": "x", "note": "new"}')]:
+        os.makedirs(f"{run}/log", exist_ok=True)
+        with open(f"{run}/log/{name}", "w", encoding="utf-8") as f:
+            f.write(line + "\n")
+        with open(f"{run}/log/{name}.part", "w", encoding="utf-8") as f:
+            f.write('{"icao24": "cut')
+        landing.start_file_landing(landing.raw_log_file_stream(spark, f"{run}/log"), f"{run}/bronze", f"{run}/checkpoint").awaitTermination()
+    bronze = landing.read_bronze(spark, f"{run}/bronze")
+    assert bronze.columns == ["icao24", "longitude", "Longitude_2", "note"]
+    assert sorted(map(tuple, bronze.collect())) == [("a", 1.0, None, None), ("b", None, "x", "new")]
