@@ -29,6 +29,8 @@ LENGTH = 100
 SEED = 32
 SEEDS = LENGTH - SEED + 1
 CHUNK_BYTES = 2_000_000
+#: Starts are hashed in blocks of this many, whose arrays fit in a processor's cache.
+BLOCK_STARTS = 16_384
 #: A shard holds about this many passages.
 SHARD_ROWS = 20_000
 
@@ -44,6 +46,13 @@ def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     n = len(data) - LENGTH + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    blocks = [_block_hashes(data[at : at + BLOCK_STARTS + LENGTH - 1]) for at in range(0, n, BLOCK_STARTS)]
+    whole, low, seeds = zip(*blocks, strict=True)
+    return np.concatenate(whole), np.concatenate(low), np.concatenate([*(s[:BLOCK_STARTS] for s in seeds[:-1]), seeds[-1]])
+
+
+def _block_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n = len(data) - LENGTH + 1
     by_size = {1: data.astype(np.uint64) + np.uint64(1)}
     for size in (1, 2, 4, 8, 16, 32):
         part = by_size[size]
@@ -117,7 +126,9 @@ def _passages(table: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, _, place, doc, at, whole, key in _windows(batches):
-            maybe = np.flatnonzero(_maybe_repeated(table, key)) if len(key) else place
+            # Neighbours mostly share their key, so only the first of each run is tested.
+            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else place
+            maybe = np.flatnonzero(np.repeat(_maybe_repeated(table, key[first]), np.diff(np.append(first, len(key)))))
             if not len(maybe):
                 continue
             place, doc, at, key = place[maybe], doc[maybe], at[maybe], key[maybe]
