@@ -28,7 +28,7 @@ LENGTH = 100
 #: A shard key is the smallest hash of SEED bytes within LENGTH bytes.
 SEED = 32
 SEEDS = LENGTH - SEED + 1
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 #: Starts are hashed in blocks of this many, whose arrays fit in a processor's cache.
 BLOCK_STARTS = 16_384
 #: A shard holds about this many passages.
@@ -84,10 +84,11 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ..
             last = max(first + 1, int(np.searchsorted(starts, starts[first] + CHUNK_BYTES, side="right")) - 1)
             own, begin = data[starts[first] : starts[last]], starts[first : last + 1] - starts[first]
             whole, key, seeds = window_hashes(own)
-            left = np.repeat(begin[1:], np.diff(begin))[: len(whole)] - np.arange(len(whole))
-            place = np.flatnonzero(left >= LENGTH)
-            text = np.searchsorted(begin, place, side="right") - 1
-            yield own, seeds, place, ids[first:last][text], place - begin[text], whole[place], key[place]
+            starting = np.maximum(np.diff(begin) - LENGTH + 1, 0)  # how many strings of LENGTH bytes each text has
+            at = np.arange(starting.sum()) - np.repeat(np.cumsum(starting) - starting, starting)
+            place = at + np.repeat(begin[:-1], starting)
+            whole, key = whole[place], key[place]
+            yield own, seeds, place, np.repeat(ids[first:last], starting), at, whole, key
             first = last
 
 
