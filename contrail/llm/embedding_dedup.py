@@ -1,169 +1,151 @@
-"""Near-duplicate embeddings, found by search in a flat neighbour graph.
-
-Vectors are dealt to the shards of their nearest centres, several each, so that shards overlap.
-Every shard links its vectors by robust pruning: a neighbour is dropped where a closer one
-already leads to it. A vector's adjacency lists from all its shards are joined, and a greedy
-search from the shard's medoid then walks the graph for each vector, widening as long as it finds
-vectors within range. Found pairs are verified in double precision, and a brute-force sample
-audits how many were found; if too few, the shards overlap more and the graph is built anew.
+"""Near-duplicate embeddings, found by comparing blocks of vectors with each other.
+
+Every vector belongs to the cell of its nearest centre, and large cells are cut into blocks. A
+vector within reach of another lies at most that far beyond the plane between their cells, so it
+is compared only with the blocks of cells that are near enough. Each pair of blocks is one task.
+All links are found, also in groups of any size, but none is written down: a task returns for each
+vector how many others it links with and the smallest one that links reach.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from contrail.llm.components import components
 from contrail.llm.frames import packed, stored
 
-#: Vectors per centre, and the most centres that the driver gathers (a sample of the vectors).
-PER_CENTRE, MOST_CENTRES = 1_000, 16_384
-OVERLAP, MOST_OVERLAP = 3, 12
-#: Candidates looked at for each vector, neighbours kept, and how much nearer a detour has to be.
-CANDIDATES, DEGREE, DETOUR = 64, 24, 1.2
-#: A search goes on from vectors up to this much less similar than the threshold.
-SLACK = 0.1
-AUDITED, LEAST_RECALL = 256, 0.95
-
-log = logging.getLogger(__name__)
+#: Blocks that the vectors are cut into at least, unless these would hold fewer than so many, and the most bytes of one.
+BLOCKS, FEWEST, BLOCK_BYTES = 12, 256, 32_000_000
+#: Vectors compared at once with as many others.
+TILE = 1_024
 
 
-def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """A list column of equally long vectors as one matrix."""
+def unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A list column of equally long vectors as one matrix, each scaled to length 1."""
     flat = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1)
-
-
-def pruned_graph(vectors: np.ndarray) -> np.ndarray:
-    """For each vector the places of its neighbours, -1 where it has fewer than DEGREE."""
-    n = len(vectors)
-    near = np.full((n, min(CANDIDATES, max(n - 1, 0))), -1)
-    for at in range(0, n, 512):
-        alike = vectors[at : at + 512] @ vectors.T
-        alike[np.arange(len(alike)), np.arange(at, at + len(alike))] = -2
-        if near.shape[1]:
-            near[at : at + 512] = np.argsort(-alike, axis=1)[:, : near.shape[1]]
-    far = 1 - np.einsum("nd,ncd->nc", vectors, vectors[near]) if near.shape[1] else np.zeros((n, 0))
-    open_, out = np.ones(near.shape, bool), np.full((n, DEGREE), -1)
-    rows = np.arange(n)
-    for i in range(min(DEGREE, near.shape[1])):
-        best = np.where(open_, far, np.inf).argmin(axis=1)
-        some = open_[rows, best]
-        chosen = near[rows, best]
-        out[some, i] = chosen[some]
-        detour = 1 - np.einsum("nd,ncd->nc", vectors[chosen], vectors[near])
-        open_ &= DETOUR * detour > far
-        open_[rows, best] = False
-    return out
-
-
-def _graph(rows: pa.Table) -> pa.Table:
-    """Task code: the adjacency lists of one shard."""
-    ids, near = rows["vec_id"].to_numpy(), pruned_graph(matrix(rows["unit"]))
-    return pa.table({"vec_id": ids, "near": pa.array([ids[x[x >= 0]] for x in near], pa.list_(pa.int64()))})
-
-
-def within_range(vectors: np.ndarray, near: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Search the graph for vectors at least this similar to each query: places of query and found vector.
-
-    `near` holds places of neighbours, -1 for none. Each search starts at the medoid and
-    moves to the most similar neighbour; from there, and from the query's own place, it
-    widens over all vectors within range.
+    vectors = flat.reshape(len(column), -1).astype(float)
+    return vectors / np.sqrt(np.einsum("nd,nd->n", vectors, vectors))[:, None]
+
+
+def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest place that each place is connected with, once `a` and `b` are linked too."""
+    while len(a):
+        x, y = roots[a], roots[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(roots, np.maximum(x, y), np.minimum(x, y))
+        while (roots != (further := roots[roots])).any():
+            roots = further
+    return roots
+
+
+def links_between(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all pairs with at least this cosine, a tile at a time; of a matrix with itself, each pair once.
+
+    Single precision decides where its error can't matter, double precision the rest.
     """
-    medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-    at = np.full(len(queries), medoid)
-    alike = np.einsum("qd,qd->q", vectors[queries], vectors[at])
-    moving = np.arange(len(queries))
-    while len(moving):
-        steps = near[at[moving]]
-        found = np.where(steps >= 0, np.einsum("qd,qcd->qc", vectors[queries[moving]], vectors[steps]), -2)
-        best = found.argmax(axis=1)
-        gain = found[np.arange(len(moving)), best]
-        better = gain > alike[moving]
-        moving, best, gain, steps = moving[better], best[better], gain[better], steps[better]
-        at[moving], alike[moving] = steps[np.arange(len(moving)), best], gain
-    n = len(vectors)
-    frontier = np.unique(np.concatenate([queries * n + at, queries * n + queries]))
-    seen = frontier
-    while len(frontier):
-        steps = near[frontier % n]
-        reached = np.unique((frontier // n * n)[:, None] + steps + np.where(steps < 0, -n * n * 2, 0))
-        reached = np.setdiff1d(reached[reached >= 0], seen, assume_unique=True)
-        close = np.concatenate([np.einsum("qd,qd->q", vectors[r // n], vectors[r % n]) >= least - SLACK for r in np.split(reached, range(50_000, len(reached), 50_000))])
-        frontier = reached[close]
-        seen = np.union1d(seen, frontier)
-    return seen // n, seen % n
-
-
-def _search(percent: float):
-    """Task code: pairs among a shard's vectors, searched for those at home in it."""
+    error = (left.shape[1] + 4) * 2.0**-23
+    narrow, other = left.astype(np.float32), right.astype(np.float32)
+    for i in range(0, len(left), TILE):
+        for j in range(i if left is right else 0, len(right), TILE):
+            alike = narrow[i : i + TILE] @ other[j : j + TILE].T
+            a, b = np.nonzero(alike >= least - error)
+            unsure = alike[a, b] < least + error
+            a, b = a + i, b + j
+            keep = ~unsure
+            keep[unsure] = np.einsum("nd,nd->n", left[a[unsure]], right[b[unsure]]) >= least
+            if left is right:
+                keep &= a < b
+            yield a[keep], b[keep]
+
+
+def _compared(least: float):
+    """Task code: of two blocks, or one with itself, the vectors with links, their number and the smallest one reached."""
 
     def run(rows: pa.Table) -> pa.Table:
-        ids, vectors = rows["vec_id"].to_numpy(), matrix(rows["unit"])
-        order = np.argsort(ids)
-        near = np.full((len(ids), max(map(len, lists := rows["near"].to_pylist()), default=0) or 1), -1)
-        for i, own in enumerate(lists):
-            place = order[np.minimum(np.searchsorted(ids, own, sorter=order), len(ids) - 1)]
-            place = place[ids[place] == own]
-            near[i, : len(place)] = place
-        query, found = within_range(vectors, near, np.flatnonzero(rows["home"].to_numpy(zero_copy_only=False)), percent)
-        keep = (ids[query] != ids[found]) & (np.einsum("qd,qd->q", vectors[query], vectors[found]) >= percent)
-        a, b = ids[query[keep]], ids[found[keep]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        rows = rows.sort_by("vec_id")
+        ids, n, vectors = rows["vec_id"].to_numpy(), rows["n"].to_numpy(), unit_vectors(rows["v"])
+        first = rows["own"].to_numpy() == rows["low"].to_numpy()
+        places = [np.flatnonzero(first), np.flatnonzero(~first)]
+        left = vectors[places[0]]
+        if rows["low"][0] == rows["high"][0]:
+            places[1], right = places[0], left
+        else:
+            right = vectors[places[1]]
+        roots, others = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for i, j in links_between(left, right, least):
+            if len(i):
+                a, b = places[0][i], places[1][j]
+                np.add.at(others, a, n[b])
+                np.add.at(others, b, n[a])
+                roots = join_roots(roots, a, b)
+        some = others > 0
+        return pa.table({"a": ids[some], "b": ids[roots[some]], "others": others[some]})
 
     return run
 
 
-def _dealt(centres: np.ndarray, overlap: int):
-    """Task code: the nearest centres of every vector, nearest first."""
+def _cells(centres: np.ndarray):
+    """Task code: how many vectors have each centre as their nearest."""
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = matrix(batch.column("unit")) @ centres.T
-            nearest = np.argsort(-alike, axis=1, kind="stable")[:, :overlap]
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("unit"), pa.array(list(nearest.astype(np.int32)), pa.list_(pa.int32()))], ["vec_id", "unit", "shards"])
+            cell, n = np.unique((unit_vectors(batch.column("v")) @ centres.T).argmax(axis=1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], ["cell", "n"])
 
     return run
 
 
-def _brute(ids: np.ndarray, vectors: np.ndarray, least: float):
-    """Task code: all true partners of a few sampled vectors."""
+def _dealt(centres: np.ndarray, blocks: np.ndarray, least: float):
+    """Task code: every vector once for each block that can hold vectors within its reach.
+
+    `blocks` is the number of blocks of each cell. If x has centre a and y has centre b, then
+    y(a - b) <= 0, so x(a - b) is at most the distance of x and y times that of a and b.
+    """
+    reach = np.sqrt(max(0.0, 2 - 2 * least))
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+    start = np.cumsum(blocks) - blocks
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.column("vec_id").to_numpy()
-            i, j = np.nonzero(matrix(batch.column("unit")) @ vectors.T >= least)
-            a, b = others[i], ids[j]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[a != b]), pa.array(np.maximum(a, b)[a != b])], ["a", "b"])
+            alike = unit_vectors(batch.column("v")) @ centres.T
+            cell = alike.argmax(axis=1)
+            mixed = batch.column("vec_id").to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+            own = start[cell] + (mixed % blocks[cell].astype(np.uint64)).astype(np.int64)
+            near = alike.max(axis=1, keepdims=True) - alike <= reach * apart[cell] + 1e-6
+            for other in range(len(centres)):
+                rows = np.flatnonzero(near[:, other])
+                part = batch.take(pa.array(rows))
+                for block in range(start[other], start[other] + blocks[other]) if len(rows) else ():
+                    keys = np.minimum(own[rows], block), np.maximum(own[rows], block), own[rows]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, keys), *part.columns], ["low", "high", "own", *part.schema.names])
 
     return run
 
 
-def similar_pairs(units: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of unit vectors (vec_id, unit) with at least this cosine, found by graph search."""
-    n = units.count()
-    if n < 2:
-        return units.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b")).limit(0)
-    order = F.xxhash64("vec_id")
-    centres = matrix(units.orderBy(order).limit(min(MOST_CENTRES, max(1, n // PER_CENTRE))).select("unit").toArrow()["unit"])
-    sample = units.orderBy(F.xxhash64(order)).limit(AUDITED).toArrow()
-    truth = stored(units.mapInArrow(_brute(sample["vec_id"].to_numpy(), matrix(sample["unit"]), least), "a long, b long").distinct(), "audited-pairs")
-    overlap = OVERLAP
-    while True:
-        dealt = stored(units.mapInArrow(_dealt(centres, overlap), "vec_id long, unit array<double>, shards array<int>"), "dealt-vectors")
-        members = dealt.select("vec_id", "unit", F.posexplode("shards").alias("rank", "shard"))
-        lists = members.groupBy("shard").applyInArrow(_graph, "vec_id long, near array<long>")
-        graph = stored(lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "neighbour-lists")
-        searched = members.join(graph, "vec_id").select("shard", "vec_id", "unit", "near", (F.col("rank") == 0).alias("home"))
-        pairs = stored(searched.groupBy("shard").applyInArrow(_search(least), "a long, b long").distinct(), "similar-pairs")
-        true, found = truth.count(), truth.join(pairs, ["a", "b"], "left_semi").count()
-        log.info("overlap %d: found %d of %d audited pairs", overlap, found, true)
-        if found >= LEAST_RECALL * true or overlap >= min(MOST_OVERLAP, len(centres)):
-            return pairs
-        overlap *= 2
+def linked_vectors(vectors: DataFrame, least: float) -> DataFrame:
+    """Vectors with links to others of at least this cosine: (a, b, others).
+
+    `vectors` has vec_id, n (how many rows the vector stands for) and v. A vector `a` can have
+    several rows; `others` add up to all rows it links with, and the links from `a` to `b`
+    connect what all links connect.
+    """
+    total, length = vectors.agg(F.count("*"), F.max(F.size("v"))).first()
+    size = max(1, min(BLOCK_BYTES // (8 * (length or 1)), max(FEWEST, -(-total // BLOCKS))))
+    chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(max(1, -(-total // size))).select("v").toArrow()["v"]
+    if not len(chosen):
+        return vectors.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b"), F.col("n").alias("others"))
+    centres = unit_vectors(chosen)
+    blocks = np.ones(len(centres), np.int64)
+    for cell, n in vectors.select("v").mapInArrow(_cells(centres), "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+        blocks[cell] = -(-n // size)
+    kind = T.StructType([T.StructField(c, T.LongType()) for c in ("low", "high", "own")] + vectors.schema.fields)
+    dealt = vectors.mapInArrow(_dealt(centres, blocks, least), kind)
+    return stored(dealt.groupBy("low", "high").applyInArrow(_compared(least), "a long, b long, others long"), "linked-vectors")
 
 
 def near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
@@ -175,19 +157,18 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     length than most link with nothing. Equal vectors are searched for once. Rows without
     a vec_id come back with no links; an empty table gives no rows.
     """
-    rows = packed(embeddings, vec_id="vec_id", v="embedding").select(F.col("vec_id").cast("long"), F.col("v").cast("array<double>"))
-    square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
+    rows = packed(embeddings, vec_id="vec_id", v="embedding")
+    single = isinstance(getattr(rows.schema["v"].dataType, "elementType", None), T.FloatType)
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("v").cast("array<float>" if single else "array<double>"))
+    square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     fine = rows.where("vec_id is not null and v is not null and size(v) > 0").withColumn("square", square).where("square > 0 and square < double('infinity')")
     size = fine.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
     fine = fine.where(F.size("v") == (size["d"] if size else 0))
     keyed = fine.withColumn("same", F.sha2(F.concat_ws(",", F.col("v").cast("array<string>")), 256))
-    classes = stored(keyed.groupBy("same").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n"), F.first("v").alias("v"), F.first("square").alias("square")), "vector-classes")
-    units = stored(classes.select(F.col("first_id").alias("vec_id"), F.transform("v", lambda x: x / F.sqrt("square")).alias("unit")), "unit-vectors")
-    pairs = similar_pairs(units, least)
-    sizes = classes.select(F.col("first_id"), "n")
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    others = both.join(sizes, F.col("b") == F.col("first_id")).groupBy("a").agg(F.sum("n").alias("others"))
-    labels = components(pairs)
+    classes = stored(keyed.groupBy("same").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n"), F.first("v").alias("v")), "vector-classes")
+    links = linked_vectors(classes.select(F.col("first_id").alias("vec_id"), "n", "v"), least)
+    others = links.groupBy("a").agg(F.sum("others").alias("others"))
+    labels = components(links)
     linked = (
         classes.select("same", "first_id", "n").join(others, F.col("first_id") == F.col("a"), "left").join(labels, F.col("first_id") == F.col("id"), "left")
         .select("same", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id"))

@@ -57,3 +57,17 @@ def test_embedding_duplicates(spark):
     assert [got[i]["n_links"] for i in range(95)] == links.tolist()
     assert [(got[i]["n_links"], got[i]["component_id"]) for i in range(95, 101)] == [(0, i) for i in range(95, 101)]
     assert embedding_dedup.near_duplicates(rows.limit(0)).count() == 0
+
+
+def test_all_links_of_a_large_group_are_counted(spark):
+    """One group around a common vector, in which about half of all pairs link, among vectors that stand apart."""
+    random = np.random.default_rng(5)
+    group = random.normal(size=32) + 0.21 * random.normal(size=(3_000, 32))
+    vectors = np.concatenate([group, random.normal(size=(1_500, 32))]).astype(np.float32)
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>")
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert 1_000 < np.median(links[:3_000]) < 2_500
+    got = {r["vec_id"]: r for r in embedding_dedup.near_duplicates(rows).collect()}
+    assert [got[i]["n_links"] for i in range(len(vectors))] == links.tolist()
+    assert {got[i]["component_id"] for i in range(3_000) if links[i]} == {0}
