@@ -27,7 +27,8 @@ ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 DAY = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![/-]?\d)"
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PRIVATE = "|".join((EMAIL, CLOUD_KEY, PASSWORD, PHONE, ADDRESS, DAY, SOCIAL_SECURITY, CARD))
+CARD_LENGTHS = range(19, 12, -1)
+PRIVATE = "|".join((EMAIL, CLOUD_KEY, PASSWORD, PHONE, ADDRESS, DAY, SOCIAL_SECURITY))
 
 ROUNDS = 8
 #: Days from 1900-01-01 to 2099-12-31, and the root of the smallest square that holds them.
@@ -78,11 +79,25 @@ def _until(value: Column, permute: Callable[[Column], Column], valid: Callable[[
     return F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), start, lambda s, _: F.when(valid(s["value"]), s).otherwise(F.struct(permute(s["value"]).alias("value"))), lambda s: s["value"])
 
 
+def _is_card(value: Column) -> Column:
+    return F.call_function("luhn_check", F.regexp_replace(value, "[ -]", ""))
+
+
+def _cards(text: Column) -> Column:
+    """All card numbers in a text, as a pattern: runs of whole digit groups that pass the check, whatever digits stand beside them.
+
+    Runs may overlap, so they are looked for at every group and in every length. Where several
+    begin at one place, 16 digits go first, then the longest.
+    """
+    lengths = sorted(CARD_LENGTHS, key=lambda n: n != 16)
+    runs = [F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?=(\d(?:[ -]?\d){{{n - 1}}})(?!\d))"), F.lit(1)) for n in lengths]
+    return F.array_join(F.array_distinct(F.filter(F.concat(*runs), _is_card)), "|")
+
+
 def _card(value: Column, key: Column) -> Column:
-    digits = lambda x: F.regexp_replace(x, "[ -]", "")
     body = permuted_text(F.substring(value, F.lit(1), F.length(value) - 1), key)
-    whole = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))), lambda x: F.call_function("luhn_check", digits(x)))
-    return F.when(F.call_function("luhn_check", digits(value)), F.element_at(whole, 1)).otherwise(value)
+    whole = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))), _is_card)
+    return F.when(_is_card(value), F.element_at(whole, 1)).otherwise(value)
 
 
 def _day(value: Column, key: Column) -> Column:
@@ -132,10 +147,14 @@ def pseudonym(value: Column, key: Column) -> Column:
 
 def without_personal_data(text: Column, key: Column) -> Column:
     """A text with pseudonyms in place of all private values; null stays null."""
-    found = F.transform(F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0)), lambda value: pseudonym(value, key))
-    between = F.split(text, PRIVATE, -1)
-    joined = F.array_join(F.zip_with(between, found, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
-    return F.when(text.rlike("[0-9@]") & text.rlike(PRIVATE), joined).otherwise(text)
+
+    def replaced(pattern: Column) -> Column:
+        found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda value: pseudonym(value, key))
+        return F.array_join(F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
+
+    cards = F.when(text.rlike(CARD), _cards(text)).otherwise("")
+    pattern = F.when(cards == "", F.lit(PRIVATE)).otherwise(F.concat(F.lit(PRIVATE + r"|(?<!\d)(?:"), cards, F.lit(r")(?!\d)")))
+    return F.when(text.rlike("[0-9@]") & (text.rlike(PRIVATE) | text.rlike(CARD)), replaced(pattern)).otherwise(text)
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
