@@ -23,12 +23,17 @@ EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 CLOUD_KEY = r"\bAKIA[0-9A-Z]{16}\b"
 PASSWORD = r"\bpassword=[^\s&;,\"']+"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+#: North American numbers without a country code: area code and exchange begin with 2 to 9. With spaces alone, no other number may stand beside them.
+NATIONAL_PHONE = (
+    r"(?:(?<!\d)(?<!\d[.-])|(?<=(?<!\d)1[.-]))(?:\([2-9]\d{2}\)[ .-]?[2-9]\d{2}[ .-]|[2-9]\d{2}-[2-9]\d{2}-|[2-9]\d{2}\.[2-9]\d{2}\.)\d{4}(?![.-]?\d)"
+    r"|(?:(?<!\d)(?<!\d[ .,-])|(?<=(?<![\d.,-])1 ))[2-9]\d{2} [2-9]\d{2} \d{4}(?![ .,-]?\d)"
+)
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 DAY = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![/-]?\d)"
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 CARD_LENGTHS = range(19, 12, -1)
-PRIVATE = "|".join((EMAIL, CLOUD_KEY, PASSWORD, PHONE, ADDRESS, DAY, SOCIAL_SECURITY))
+PRIVATE = "|".join((EMAIL, CLOUD_KEY, PASSWORD, PHONE, NATIONAL_PHONE, ADDRESS, DAY, SOCIAL_SECURITY))
 
 ROUNDS = 8
 #: Days from 1900-01-01 to 2099-12-31, and the root of the smallest square that holds them.
@@ -123,6 +128,10 @@ def _social_security(value: Column, key: Column) -> Column:
     return F.when(valid(value), _until(value, lambda x: permuted_text(x, key), valid)).otherwise(value)
 
 
+def _national_phone(value: Column, key: Column) -> Column:
+    return _until(value, lambda x: permuted_text(x, key), lambda x: x.rlike(r"^\(?[2-9]\d{2}\D+[2-9]"))
+
+
 def _after(prefix: str, value: Column, key: Column) -> Column:
     """Permute what follows a prefix that the format needs."""
     kept = F.regexp_extract(value, prefix, 0)
@@ -138,6 +147,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(value.startswith("AKIA"), _after("^AKIA", value, key))
         .when(value.startswith("password="), _after("^password=", value, key))
         .when(value.startswith("+"), _after(r"^\+\d{1,3}[ .-]?\(?", value, key))
+        .when(whole(NATIONAL_PHONE), _national_phone(value, key))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DAY), _day(value, key))
         .when(whole(SOCIAL_SECURITY), _social_security(value, key))
