@@ -2,13 +2,14 @@
 
 Every word is scored for each language by its byte trigrams. The word's script first narrows
 the languages: only those that were seen with it compete. A Viterbi path over the words, with a
-penalty for every switch, then labels whole passages instead of single words.
+penalty for every switch, then labels whole passages instead of single words. Passages in a
+script that no language was seen with, or that fit worse than labelled texts do, are undetermined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ SWITCH_PENALTY = 12.0
 #: A language competes for a script if at least this share of its words uses it.
 SCRIPT_SHARE = 0.001
 UNDETERMINED = "und"
+#: What each byte of a word in an unknown script counts against all languages.
+FOREIGN = 1.0
 #: Documents with less of their text in one language than this have no main language.
 LEAST_SCORE = 0.3
 
@@ -39,11 +42,12 @@ _FOLDED[65:91] += 32
 
 @dataclass
 class Model:
-    """Log-probabilities of trigram counters by language, and which languages each script allows."""
+    """Log-probabilities of trigram counters by language, which languages each script allows, and the least fit."""
 
     languages: list[str]
     weights: np.ndarray
     allowed: np.ndarray
+    least: float = -np.inf
 
 
 @dataclass
@@ -111,7 +115,10 @@ def _summed(rows: pa.Table) -> pa.Table:
 
 
 def learned(labelled: DataFrame) -> Model:
-    """A model from all rows of `text` and `lang`; rows without either are ignored."""
+    """A model from all rows of `text` and `lang`; rows without either are ignored.
+
+    The labelled text that fits worst sets what is asked of others, so that all labelled texts pass.
+    """
     rows = packed(labelled, text="text", lang="lang").select("text", "lang").where("text is not null and lang is not null")
     kind = "lang string, part int, n array<long>"
     sums = rows.mapInArrow(_counted, kind).groupBy("lang", "part").applyInArrow(_summed, kind).toArrow().sort_by([("lang", "ascending"), ("part", "ascending")])
@@ -119,19 +126,25 @@ def learned(labelled: DataFrame) -> Model:
     n = np.array(sums["n"].to_pylist(), float).reshape(len(languages), COUNTERS + CHUNK)
     grams, scripts = n[:, :COUNTERS] + 0.5, n[:, COUNTERS : COUNTERS + len(SCRIPT_STARTS)]
     weights = np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32)
-    return Model(languages, weights, scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=1, keepdims=True), 1))
+    model = Model(languages, weights, scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=1, keepdims=True), 1))
+    least = rows.select("text").mapInArrow(_fits(model), "fit double").agg(F.min("fit")).first()[0]
+    return model if least is None else replace(model, least=least)
 
 
 def word_scores(model: Model, data: np.ndarray, words: Words) -> np.ndarray:
-    """For every word and language the log-probability of its trigrams; languages that its script rules out score lowest."""
-    scores = np.empty((len(words.begin), len(model.languages)), np.float32)
+    """For every word and language the log-probability of its trigrams; languages that its script rules out score lowest.
+
+    The last column is for undetermined text. It is best where the script rules out all languages.
+    """
+    scores = np.full((len(words.begin), len(model.languages) + 1), -1e4, np.float32)
     letter = _LETTER[data]
     for i, weights in enumerate(model.weights):
         scores[:, i] = np.add.reduceat(np.where(letter, weights[words.counter], np.float32(0)), words.begin)
     allowed = model.allowed[:, words.script].T
     some = allowed.any(axis=1)
-    scores[~some] = 0
-    scores[some[:, None] & ~allowed] = -1e4
+    scores[:, :-1][some[:, None] & ~allowed] = -1e4
+    scores[~some] = -FOREIGN * (words.end - words.begin)[~some, None]
+    scores[~some, -1] = 0
     return scores
 
 
@@ -160,14 +173,44 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
     return path
 
 
+def fit(scores: np.ndarray, path: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of one text the letters in each language, and their mean log-probability; a switch's penalty is granted to short passages."""
+    letters = np.bincount(path, weights=size, minlength=scores.shape[1])
+    total = np.bincount(path, weights=scores[np.arange(len(path)), path], minlength=scores.shape[1])
+    return letters, (total + SWITCH_PENALTY) / np.maximum(letters, 1)
+
+
+def _fits(model: Model):
+    """Task code: how well each text fits its main language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for _, _, data, starts in chunks(batch.column("text")):
+                words = words_of(data, starts)
+                if not len(words.begin):
+                    continue
+                scores = word_scores(model, data, words)
+                path, size = best_path(scores, words.first), words.end - words.begin
+                for a, b in zip(words.first[:-1], words.first[1:], strict=True):
+                    if a < b:
+                        letters, mean = fit(scores[a:b], path[a:b], size[a:b])
+                        found.append(mean[letters.argmax()])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64())], ["fit"])
+
+    return run
+
+
 def _judged(model: Model):
     """Task code: main language, its share of the letters, and spans, beside all that came in."""
     names = np.array([*model.languages, UNDETERMINED], object)
 
-    def of_text(text: str | None, path: np.ndarray, begin: np.ndarray, end: np.ndarray, char: np.ndarray) -> tuple[str, float, list[dict]]:
+    def of_text(text: str | None, scores: np.ndarray, path: np.ndarray, begin: np.ndarray, end: np.ndarray, char: np.ndarray) -> tuple[str, float, list[dict]]:
         if not len(path) or not (text or "").isascii() and not any(c.isalpha() for c in text or ""):
             return UNDETERMINED, 0.0, []
-        size = np.bincount(path, weights=end - begin, minlength=len(model.languages))
+        _, mean = fit(scores, path, end - begin)
+        path = np.where(mean[path] < model.least, len(model.languages), path)
+        size = np.bincount(path, weights=end - begin)
         turn = np.flatnonzero(np.diff(path)) + 1
         spans = [
             {"start": int(char[begin[a]]), "end": int(char[end[b - 1]]), "lang": names[path[a]]}
@@ -181,14 +224,15 @@ def _judged(model: Model):
             texts = batch.column("text")
             for at, to, data, starts in chunks(texts):
                 words = words_of(data, starts)
-                path = np.zeros(0, np.int8)
+                scores, path = np.zeros((0, 1), np.float32), np.zeros(0, np.int8)
                 if model.languages and len(words.begin):
-                    path = best_path(word_scores(model, data, words), words.first)
+                    scores = word_scores(model, data, words)
+                    path = best_path(scores, words.first)
                 char = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 for i in range(to - at):
                     own = slice(words.first[i], words.first[i + 1])
                     here = char[starts[i] : starts[i + 1] + 1] - char[starts[i]]
-                    found.append(of_text(texts[at + i].as_py(), path[own], words.begin[own] - starts[i], words.end[own] - starts[i], here))
+                    found.append(of_text(texts[at + i].as_py(), scores[own], path[own], words.begin[own] - starts[i], words.end[own] - starts[i], here))
             lang, score, spans = zip(*found, strict=True) if found else ((), (), ())
             span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, span)], ["row", "lang_pred", "score", "spans"])
@@ -200,7 +244,8 @@ def with_language(docs: DataFrame, model: Model) -> DataFrame:
     """Every row of `docs` as the struct `row`, with lang_pred, score and spans.
 
     lang_pred is the language of most of the text, score its share from 0 to 1, and spans
-    lists start, end (in characters) and language of each passage. A text that is null,
+    lists start, end (in characters) and language of each passage. Passages in no known
+language are `und`, and so is a text that mostly consists of them. A text that is null,
     empty or without letters is `und` with score 0 and no spans, as is every text if the
     model knows no language. Only `text` is looked at.
     """
