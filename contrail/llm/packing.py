@@ -10,9 +10,11 @@ numbers the pieces of each length and looks up each one's place in the plan.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +32,18 @@ _ENCODERS: dict[str, object] = {}
 
 
 def encoder(vocabulary: str):
-    """The byte-level BPE encoder of a rank file, loaded once in each Python process."""
+    """The byte-level BPE encoder of a rank file, loaded once in each Python process.
+
+    Marks such as `<|endoftext|>`, which are one token each, stand in the JSON file of the same name beside it.
+    """
     import tiktoken
 
     if vocabulary not in _ENCODERS:
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _ENCODERS[vocabulary] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as file:
+            marks = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        _ENCODERS[vocabulary] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=marks)
     return _ENCODERS[vocabulary]
 
 
@@ -52,7 +59,7 @@ def _tokenized(vocabulary: str, capacity: int, with_ids: bool):
     """Task code: the pieces of every document, with a checksum of their ids or the ids themselves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_ordinary
+        encode = partial(encoder(vocabulary).encode, allowed_special="all")
         for batch in batches:
             rows: dict[str, list] = {c: [] for c in ("doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else []))}
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
@@ -146,7 +153,8 @@ def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     and with `with_ids` the token ids. A document is its tokens and an end mark, id 0, so
     null and empty texts have length 1. Only documents longer than a sequence are cut.
     Rows with a null or repeated doc_id are packed like any other; an empty table gives
-    no rows. `vocabulary` is the path of a rank file that every executor can read.
+    no rows. `vocabulary` is the path of a rank file that every executor can read,
+    with the JSON file of the same name beside it.
     """
     texts = packed(docs, doc_id="doc_id", text="text").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     kind = "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
