@@ -2,9 +2,8 @@
 
 Positions are ordered by document id, then by place. Suffixes are dealt to shards by the
 smallest hash within their first 100 bytes, so suffixes that agree on those meet. In a shard
-they are put in suffix order as far as 100 bytes tell them apart, equal ones by position. Then
-the previous smaller position of a suffix is its neighbour, and its longest previous factor
-reaches 100 bytes exactly if that neighbour agrees with it.
+they are sorted by a hash of these 100 bytes, equal ones by position. So a suffix repeats an
+earlier string of 100 bytes exactly if the one before it has the same hash.
 
 Only suffixes that may have a match are sent at all: a Bloom filter of repeated hashes rules out
 the others. And each task first settles the matches among its own texts, so a passage that stands
