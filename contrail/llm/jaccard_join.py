@@ -162,7 +162,7 @@ def _sets(k: int):
 
 
 def _likely(percent: int):
-    """Task code: pairs under one token that their sketches allow to be similar enough, once for each token."""
+    """Task code: pairs under one token that their sizes and sketches allow to be similar enough, once for each token."""
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         token, ids, part, n, matches, own = (rows[c].to_numpy() for c in ("token", "doc_id", "part", "n_shingles", "matches", "own"))
@@ -176,6 +176,7 @@ def _likely(percent: int):
                 a, b = firsts[at : at + 64, None], seconds[None, :]
                 differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=2, dtype=np.int64)
                 likely = ((100 - percent) * (n[a] + n[b]) >= (100 + percent) * differ) & (part[a] != part[b])
+                likely &= 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
                 if low == high:
                     likely &= ids[a] < ids[b]
                 i, j = np.nonzero(likely)
@@ -193,7 +194,7 @@ def _among(df: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Those of `pairs` (a, b) that their sketches allow to be similar enough."""
+    """Those of `pairs` (a, b) that their sizes and sketches allow to be similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     known = _among(profiles.select("doc_id", "n_shingles", "sketch"), ids)
     for side in "ab":
@@ -203,7 +204,8 @@ def _likely_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFr
     first, words = F.when(both_long, short + 1).otherwise(1), F.when(both_long, LONG_SKETCH_BITS // 64).otherwise(short)
     bits = F.zip_with(F.slice("of_a", first, words), F.slice("of_b", first, words), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(bits, F.lit(0), lambda n, x: n + x)
-    return pairs.where((100 - percent) * (F.col("n_a") + F.col("n_b")) >= (100 + percent) * differ).select("a", "b")
+    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    return pairs.where(sizes & ((100 - percent) * (F.col("n_a") + F.col("n_b")) >= (100 + percent) * differ)).select("a", "b")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
