@@ -10,6 +10,7 @@ vector how many others it links with and the smallest one that links reach.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -153,20 +154,24 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
 
     Vectors link at a cosine of at least `least`; n_links counts the others that one links
     with, component_id is the smallest vec_id that links reach, and that one is kept.
-    Vectors that are null, zero, hold null or non-finite components, or have another
-    length than most link with nothing. Equal vectors are searched for once. Rows without
-    a vec_id come back with no links; an empty table gives no rows.
+    Vectors that are null, zero, or hold null or non-finite components link with nothing, and
+    others only with vectors of their length. Equal vectors are searched for once. Rows that
+    share a vec_id are one vector with all their links. Rows without a vec_id come back with no
+    links; an empty table gives no rows.
     """
     rows = packed(embeddings, vec_id="vec_id", v="embedding")
     single = isinstance(getattr(rows.schema["v"].dataType, "elementType", None), T.FloatType)
     rows = rows.select(F.col("vec_id").cast("long"), F.col("v").cast("array<float>" if single else "array<double>"))
-    square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    fine = rows.where("vec_id is not null and v is not null and size(v) > 0").withColumn("square", square).where("square > 0 and square < double('infinity')")
-    size = fine.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    fine = fine.where(F.size("v") == (size["d"] if size else 0))
+    fine = rows.where("vec_id is not null").where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))).where(F.exists("v", lambda x: x != 0))
+    if not single:
+        # The squares of such components would leave the range of numbers. Scaling changes no cosine.
+        largest = F.array_max(F.transform("v", F.abs))
+        fine = fine.withColumn("v", F.when(largest.between(1e-100, 1e100), F.col("v")).otherwise(F.transform("v", lambda x: x / largest)))
     keyed = fine.withColumn("same", F.sha2(F.concat_ws(",", F.col("v").cast("array<string>")), 256))
     classes = stored(keyed.groupBy("same").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n"), F.first("v").alias("v")), "vector-classes")
-    links = linked_vectors(classes.select(F.col("first_id").alias("vec_id"), "n", "v"), least)
+    vectors = classes.select(F.col("first_id").alias("vec_id"), "n", "v")
+    sizes = [size for (size,) in classes.select(F.size("v")).distinct().collect()] or [0]
+    links = reduce(DataFrame.unionByName, (linked_vectors(vectors.where(F.size("v") == size), least) for size in sizes))
     others = links.groupBy("a").agg(F.sum("others").alias("others"))
     labels = components(links)
     linked = (

@@ -20,7 +20,7 @@ from contrail.llm.shingles import text_buffer
 
 #: Trigrams are hashed into so many counters, which are summed in chunks.
 COUNTERS, CHUNK = 1 << 16, 1 << 10
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 1_000_000
 SWITCH_PENALTY = 12.0
 #: A language competes for a script if at least this share of its words uses it.
 SCRIPT_SHARE = 0.001
@@ -154,8 +154,8 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
     order = np.argsort(-lengths, kind="stable")
     start, lengths = first[:-1][order], lengths[order]
     value = np.zeros((len(order), scores.shape[1]), np.float32)
-    came = np.empty(scores.shape, np.int8)
-    same = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.empty(scores.shape, np.int16)
+    same = np.arange(scores.shape[1], dtype=np.int16)
     active = [int(np.searchsorted(-lengths, -t, side="left")) for t in range(int(lengths.max(initial=0)))]
     for t, n in enumerate(active):
         now, word = value[:n], start[:n] + t
@@ -164,7 +164,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
         switch = now < switched
         came[word] = np.where(switch, top[:, None], same)
         value[:n] = np.where(switch, switched, now) + scores[word]
-    state, path = value.argmax(axis=1), np.empty(len(scores), np.int8)
+    state, path = value.argmax(axis=1), np.empty(len(scores), np.int16)
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
         word = start[:n] + t
@@ -205,18 +205,20 @@ def _judged(model: Model):
     """Task code: main language, its share of the letters, and spans, beside all that came in."""
     names = np.array([*model.languages, UNDETERMINED], object)
 
-    def of_text(text: str | None, scores: np.ndarray, path: np.ndarray, begin: np.ndarray, end: np.ndarray, char: np.ndarray) -> tuple[str, float, list[dict]]:
+    def of_text(text: str | None, scores: np.ndarray, path: np.ndarray, begin: np.ndarray, end: np.ndarray, char: np.ndarray) -> tuple[str, float, bool, list[dict]]:
         if not len(path) or not (text or "").isascii() and not any(c.isalpha() for c in text or ""):
-            return UNDETERMINED, 0.0, []
+            return UNDETERMINED, 0.0, False, []
         _, mean = fit(scores, path, end - begin)
         path = np.where(mean[path] < model.least, len(model.languages), path)
-        size = np.bincount(path, weights=end - begin)
+        size = np.bincount(path, weights=end - begin, minlength=len(names))
+        known = size[:-1]
+        main = known.argmax() if known.any() else scores[:, :-1].sum(axis=0).argmax()
         turn = np.flatnonzero(np.diff(path)) + 1
         spans = [
             {"start": int(char[begin[a]]), "end": int(char[end[b - 1]]), "lang": names[path[a]]}
             for a, b in zip([0, *turn.tolist()], [*turn.tolist(), len(path)], strict=True)
         ]
-        return names[size.argmax()], float(size.max() / size.sum()), spans
+        return names[main], float(size[main] / size.sum()), bool(size[main] >= size[-1]), spans
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,7 +226,7 @@ def _judged(model: Model):
             texts = batch.column("text")
             for at, to, data, starts in chunks(texts):
                 words = words_of(data, starts)
-                scores, path = np.zeros((0, 1), np.float32), np.zeros(0, np.int8)
+                scores, path = np.zeros((0, 1), np.float32), np.zeros(0, np.int16)
                 if model.languages and len(words.begin):
                     scores = word_scores(model, data, words)
                     path = best_path(scores, words.first)
@@ -233,9 +235,9 @@ def _judged(model: Model):
                     own = slice(words.first[i], words.first[i + 1])
                     here = char[starts[i] : starts[i + 1] + 1] - char[starts[i]]
                     found.append(of_text(texts[at + i].as_py(), scores[own], path[own], words.begin[own] - starts[i], words.end[own] - starts[i], here))
-            lang, score, spans = zip(*found, strict=True) if found else ((), (), ())
+            lang, score, known, spans = zip(*found, strict=True) if found else ((), (), (), ())
             span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, span)], ["row", "lang_pred", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(known, pa.bool_()), pa.array(spans, span)], ["row", "lang_pred", "score", "known", "spans"])
 
     return run
 
@@ -251,14 +253,14 @@ language are `und`, and so is a text that mostly consists of them. A text that i
     """
     rows = packed(docs, text="text")
     span = T.StructType().add("start", "integer").add("end", "integer").add("lang", "string")
-    kind = T.StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double").add("spans", T.ArrayType(span))
+    kind = T.StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double").add("known", "boolean").add("spans", T.ArrayType(span))
     return rows.mapInArrow(_judged(model), kind)
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """Rows of `docs` that are mainly in one of the languages that its labels (`lang`) name; all columns kept."""
     judged = with_language(docs, learned(docs))
-    return unpacked(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select("row"), docs)
+    return unpacked(judged.where(F.col("known") & (F.col("score") >= LEAST_SCORE)).select("row"), docs)
 
 
 def _held_out(doc_id: Column) -> Column:

@@ -12,9 +12,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,9 @@ PARTS = 256
 
 #: How the vocabulary's texts are split before pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_ENCODERS: dict[str, object] = {}
 
 
+@cache
 def encoder(vocabulary: str):
     """The byte-level BPE encoder of a rank file, loaded once in each Python process.
 
@@ -38,13 +39,37 @@ def encoder(vocabulary: str):
     """
     import tiktoken
 
-    if vocabulary not in _ENCODERS:
-        with open(vocabulary, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as file:
-            marks = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-        _ENCODERS[vocabulary] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=marks)
-    return _ENCODERS[vocabulary]
+    with open(vocabulary, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(marks_file(vocabulary), encoding="utf-8") as file:
+        marks = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=marks)
+
+
+@cache
+def slow_encoder(vocabulary: str, plain_marks: bool = False):
+    """The same vocabulary in an encoder that takes any text; with `plain_marks`, marks in a text are ordinary text."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(marks_file(vocabulary))
+    tokenizer.encode_special_tokens = plain_marks
+    return tokenizer
+
+
+def marks_file(vocabulary: str) -> str:
+    return os.path.splitext(vocabulary)[0] + ".json"
+
+
+def has_long_gap(text: str) -> bool:
+    """Whether a text has a run of white space so long that the fast encoder would give up on it."""
+    return re.search(r"\s{10000}", text) is not None
+
+
+def token_ids(vocabulary: str, text: str) -> list[int]:
+    """A text's ids, with marks as one token each."""
+    if has_long_gap(text):
+        return slow_encoder(vocabulary).encode(text, add_special_tokens=False).ids
+    return encoder(vocabulary).encode(text, allowed_special="all")
 
 
 def pieces_of(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -59,11 +84,10 @@ def _tokenized(vocabulary: str, capacity: int, with_ids: bool):
     """Task code: the pieces of every document, with a checksum of their ids or the ids themselves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(encoder(vocabulary).encode, allowed_special="all")
         for batch in batches:
             rows: dict[str, list] = {c: [] for c in ("doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else []))}
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encode(text.as_py() or ""), 0], "<u4")
+                ids = np.array([*token_ids(vocabulary, text.as_py() or ""), 0], "<u4")
                 for piece, (start, length) in enumerate(pieces_of(len(ids), capacity)):
                     own = ids[start : start + length]
                     for column, value in zip(rows, (doc_id, piece, start, length, zlib.crc32(own.tobytes()), own.view("<i4")), strict=False):

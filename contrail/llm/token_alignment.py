@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from contrail.llm.frames import packed, stored
-from contrail.llm.packing import SPLIT
+from contrail.llm.packing import SPLIT, has_long_gap, slow_encoder
 from contrail.llm.shingles import mixed
 
 #: Count vectors are added up in slices of so many counts, first within so many teams of tasks.
@@ -118,14 +117,6 @@ class Vocabularies:
 
         return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=self._ranks, special_tokens={})
 
-    @cached_property
-    def _slow_bpe(self):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(os.path.splitext(self.ranks)[0] + ".json")
-        tokenizer.encode_special_tokens = True
-        return tokenizer
-
     @cached_property
     def _sentencepiece(self):
         from sentencepiece import SentencePieceProcessor
@@ -150,10 +141,9 @@ class Vocabularies:
         return [self._encoded_a(f" {text}") for text in texts], self._sentencepiece.encode(texts, num_threads=1)
 
     def _encoded_a(self, text: str) -> list[int]:
-        # The fast encoder gives up on very long runs of white space.
-        if not re.search(r"\s{10000}", text):
-            return self._bpe.encode_ordinary(text)
-        return self._slow_bpe.encode(text, add_special_tokens=False).ids
+        if has_long_gap(text):
+            return slow_encoder(self.ranks, plain_marks=True).encode(text, add_special_tokens=False).ids
+        return self._bpe.encode_ordinary(text)
 
 
 @dataclass

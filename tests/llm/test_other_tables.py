@@ -71,3 +71,12 @@ def test_all_links_of_a_large_group_are_counted(spark):
     got = {r["vec_id"]: r for r in embedding_dedup.near_duplicates(rows).collect()}
     assert [got[i]["n_links"] for i in range(len(vectors))] == links.tolist()
     assert {got[i]["component_id"] for i in range(3_000) if links[i]} == {0}
+
+
+def test_odd_vectors(spark):
+    """Other lengths, values whose squares overflow, repeated and missing ids, and clashing column names."""
+    vectors = [(1, [1e200, 1e200]), (2, [1e200, 1e200]), (3, [1.0, 1.01]), (4, [1e-200, -1e-200]), (5, [1.0, 2.0, 3.0]), (6, [1.0, 2.0, 3.1]), (6, [1.0, -1.0]), (None, [1.0, 1.0])]
+    rows = spark.createDataFrame([(i, v, 0, "x") for i, v in vectors], "vec_id long, embedding array<double>, n int, V string")
+    got = sorted(map(tuple, embedding_dedup.near_duplicates(rows).collect()), key=str)
+    assert [r[:2] for r in got[:3]] == [(1, 2), (2, 2), (3, 2)] and {r[2] for r in got[:3]} == {1}
+    assert got[3:] == sorted([(4, 1, 4, True), (5, 1, 5, True), (6, 2, 4, False), (6, 2, 4, False), (None, 0, None, True)], key=str)
