@@ -79,6 +79,17 @@ def utc_iso_text(ts: str | Column) -> Column:
     )
 
 
+def utc_day(instant: str | Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(instant)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def is_json_object(text: Column) -> Column:
+    """True where the whole text is one JSON object: the parser alone would ignore what follows it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+
+
 def altitude_band(on_ground: str | Column = "on_ground", altitude: str | Column = "baro_altitude") -> Column:
     """First match wins: grounded, below 3000 m, below 9000 m, otherwise cruise.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import contract as C
-from contrail.functions.expressions import round2
+from contrail.functions.expressions import airborne, round2, utc_day
 from contrail.operators.marts import latest_state
 
 EARTH_RADIUS_KM = 6371.0088
@@ -81,11 +81,6 @@ def consecutive_fixes(clean: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     )
 
 
-def _utc_day(instant: str):
-    """The UTC calendar day of an instant, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
-
-
 def daily_tracks(clean: DataFrame) -> DataFrame:
     """Per aircraft and UTC day: fixes, first and last fix, and the distance flown between them.
 
@@ -94,11 +89,11 @@ def daily_tracks(clean: DataFrame) -> DataFrame:
     """
     keys = ["icao24", "day"]
     fix = F.struct(*_ORDER)
-    days = clean.withColumn("day", _utc_day("observed_at")).groupBy(*keys).agg(
+    days = clean.withColumn("day", utc_day("observed_at")).groupBy(*keys).agg(
         F.count("*").alias("fixes"), F.min(fix).alias("first"), F.max(fix).alias("last")
     )
     km = _haversine_km(F.col("previous_latitude"), F.col("previous_longitude"), F.col("latitude"), F.col("longitude"), 6371.0)
-    legs = consecutive_fixes(clean).withColumn("day", _utc_day("observed_at")).where(F.col("day") == _utc_day("previous_observed_at"))
+    legs = consecutive_fixes(clean).withColumn("day", utc_day("observed_at")).where(F.col("day") == utc_day("previous_observed_at"))
     flown = legs.groupBy(*keys).agg(F.sum(km).alias("km"))
     ends = [F.col(f"{end}.{c}").alias(f"{end}_{name}") for end in ("first", "last") for c, name in (("observed_at", "fix_at"), ("longitude", "longitude"), ("latitude", "latitude"))]
     return days.join(flown, keys, "left").select(*keys, "fixes", *ends, round2(F.coalesce("km", F.lit(0.0))).alias("distance_km"))
@@ -153,3 +148,54 @@ def stale_aircraft(clean: DataFrame, silent_hours: float = DEFAULT_SILENT_HOURS)
             round2(gap_us / F.lit(3600e6)).alias("silent_hours"),
         )
     )
+
+
+def flights(clean: DataFrame, max_gap_hours: float = 2.0, bucket_hours: float = 1.0) -> DataFrame:
+    """Flights of each aircraft: runs of instants in the air with no silence longer than `max_gap_hours`.
+
+    All rows of an aircraft at one instant count together: on the ground if any says so. One row per
+    flight: icao24, first_seen_at, last_seen_at, fixes, max_altitude_m, and whether it took_off and
+    landed, that is, was on the ground at the instant before or after, no longer ago than the gap.
+
+    Instants are first cut into segments within time buckets. Only a bucket's first and last segment
+    can go on in another bucket, so no task sees more than one bucket of an aircraft, or two rows of
+    each bucket.
+    """
+    gap, length = int(max_gap_hours * 3_600_000_000), int(bucket_hours * 3_600_000_000)
+    instants = clean.groupBy("icao24", F.unix_micros("observed_at").alias("at")).agg(
+        F.max(~airborne("on_ground")).alias("ground"), F.count("*").alias("fixes"), F.max("baro_altitude_m").alias("altitude")
+    ).withColumn("bucket", F.floor(F.col("at") / length))
+
+    in_bucket = Window.partitionBy("icao24", "bucket").orderBy("at")
+    goes_on = (F.lag("ground").over(in_bucket) == F.col("ground")) & (F.col("at") - F.lag("at").over(in_bucket) <= gap)
+    numbered = instants.withColumn("fresh", F.when(goes_on, 0).otherwise(1)).withColumn("segment", F.sum("fresh").over(in_bucket))
+    segments = numbered.groupBy("icao24", "bucket", "segment").agg(
+        F.first("ground").alias("ground"), F.min("at").alias("start"), F.max("at").alias("end"), F.sum("fixes").alias("fixes"), F.max("altitude").alias("altitude")
+    )
+
+    def beside(window) -> tuple:
+        """Whether the aircraft was on the ground just before and just after a segment."""
+        before = F.lag("ground").over(window) & (F.col("start") - F.lag("end").over(window) <= gap)
+        after = F.lead("ground").over(window) & (F.lead("start").over(window) - F.col("end") <= gap)
+        return F.coalesce(before, F.lit(False)), F.coalesce(after, F.lit(False))
+
+    by_segment = Window.partitionBy("icao24", "bucket").orderBy("segment")
+    before, after = beside(by_segment)
+    known = segments.withColumns({
+        "took_off": before, "landed": after, "opens": F.lag("segment").over(by_segment).isNull(), "closes": F.lead("segment").over(by_segment).isNull(),
+    })
+    inner = known.where("not opens and not closes and not ground").withColumn("flight", F.lit(0).cast("long"))
+
+    per_aircraft = Window.partitionBy("icao24").orderBy("start")
+    before, after = beside(per_aircraft)
+    joins = F.col("opens") & ~F.lag("ground").over(per_aircraft) & ~F.col("ground") & (F.col("start") - F.lag("end").over(per_aircraft) <= gap)
+    edges = known.where("opens or closes").select(
+        "*", F.when(joins, 0).otherwise(1).alias("fresh"), (F.col("took_off") | F.col("opens") & before).alias("after_ground"), (F.col("landed") | F.col("closes") & after).alias("before_ground")
+    )
+    outer = edges.withColumn("flight", F.sum("fresh").over(per_aircraft)).where("not ground").groupBy("icao24", "flight").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("fixes").alias("fixes"), F.max("altitude").alias("altitude"),
+        F.max("after_ground").alias("took_off"), F.max("before_ground").alias("landed"),
+    )
+    return outer.unionByName(inner.select(outer.columns)).select(
+        "icao24", F.timestamp_micros("start").alias("first_seen_at"), F.timestamp_micros("end").alias("last_seen_at"), "fixes", F.col("altitude").alias("max_altitude_m"), "took_off", "landed"
+    )

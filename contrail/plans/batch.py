@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.functions import contract as C
-from contrail.operators import curate, diagnostics, marts, quality, tracks
+from contrail.operators import airspace, curate, diagnostics, marts, quality, tracks
 from contrail.plans import inputs, jobs
 from contrail.session import new_run_dir
 from contrail.sources import raw_log, sinks, snapshots, topic
@@ -160,6 +160,16 @@ def aircraft_daily_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.daily_tracks(positions_clean(spark, data_dir))
 
 
+def aircraft_flights(spark: SparkSession, data_dir: str, max_gap_hours: float = 2.0) -> DataFrame:
+    """Every aircraft's flights, separated by time on the ground or long silence."""
+    return tracks.flights(positions_clean(spark, data_dir), max_gap_hours)
+
+
+def airspace_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airborne fixes, aircraft and the busiest hour per one-degree cell."""
+    return airspace.density(positions_clean(spark, data_dir))
+
+
 def stale_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft silent for more than an hour at the end of the log."""
     return tracks.stale_aircraft(positions_clean(spark, data_dir))
@@ -205,6 +215,12 @@ def state_vector_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.normalize_state_vectors(snapshots.explode_snapshots_typed(inputs.state_snapshots(spark, data_dir)))
 
 
+def nearest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each airborne aircraft in every API response, the nearest other one and its distance."""
+    vectors = snapshots.explode_snapshots_typed(inputs.state_snapshots(spark, data_dir))
+    return airspace.nearest_traffic(snapshots.normalize_state_vectors(vectors, carry=("snapshot_id",)))
+
+
 def snapshot_duplicate_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """API responses stored more than once under new snapshot ids."""
     return snapshots.duplicate_fetches(inputs.state_snapshots(spark, data_dir))
@@ -215,6 +231,11 @@ def topic_retry_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.retried_records(inputs.topic_records(spark, data_dir))
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unread records of each consumer group on each topic partition, and the oldest one waiting."""
+    return topic.consumer_lag(inputs.topic_records(spark, data_dir), inputs.consumer_commits(spark, data_dir))
+
+
 def topic_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw event as a keyed topic message."""
     return topic.encode_messages(inputs.state_events(spark, data_dir))
@@ -342,10 +363,10 @@ def warehouse_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate a built warehouse, write the evidence, fail when a gate fails."""
+    """Gate a built warehouse and write the evidence."""
     root = new_run_dir(spark, "warehouse")
     jobs.build_warehouse(spark, inputs.state_events(spark, data_dir), root)
-    return jobs.quality_check_job(spark, root, new_run_dir(spark, "reports"))
+    return jobs.quality_check_job(spark, root, new_run_dir(spark, "reports"), raise_on_failure=False)
 
 
 def model_build_and_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,9 +384,20 @@ def release_job(spark: SparkSession, data_dir: str) -> DataFrame:
         new_run_dir(spark, "warehouse"),
         new_run_dir(spark, "reports"),
         new_run_dir(spark, "exports"),
+        raise_on_failure=False,
     )
 
 
+def contract_compatibility_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw-log file judged by the event contract, with the fields that are missing, added or mistyped."""
+    return jobs.contract_compatibility_job(spark, inputs.raw_log_lines(spark, data_dir), new_run_dir(spark, "reports"), raise_on_failure=False)
+
+
+def raw_log_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log rewritten with every event once, by landing date."""
+    return jobs.raw_log_compaction_job(spark, inputs.state_events(spark, data_dir), f"{new_run_dir(spark, 'compacted')}/raw-log")
+
+
 def snapshot_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every fetched API response in the raw log as JSON Lines events."""
     return jobs.snapshot_landing_job(spark, inputs.state_snapshots(spark, data_dir), new_run_dir(spark, "raw-log"))

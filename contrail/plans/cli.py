@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
             else:
                 events = reader.schema(spark.read.parquet(args.landing).schema).parquet(args.landing)
             curation.start_curation_job(events, args.warehouse, args.checkpoint).awaitTermination()
-            curation.read_gold(spark, args.warehouse, "gold_summary").show(truncate=False)
+            curation.read_gold(spark, args.warehouse, C.GOLD_SUMMARY).show(truncate=False)
         else:
             lines = raw_log.read_raw_log_lines(spark, args.raw_log)
             jobs.release_job(
@@ -63,7 +63,6 @@ def main(argv: list[str] | None = None) -> int:
                 args.warehouse,
                 args.reports,
                 args.exports,
-                raise_on_failure=True,
                 suffixes=raw_log.LANDED_SUFFIXES,
                 register=True,
             ).show(truncate=False)

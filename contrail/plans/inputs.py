@@ -36,6 +36,12 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_RECORDS)
 
 
+def topic_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same records as a stream."""
+    # As a pattern, the path can also name a single file, which a stream would refuse otherwise.
+    return spark.readStream.schema(topic_records(spark, data_dir).schema).parquet(f"{table_path(data_dir, TOPIC_RECORDS)}*")
+
+
 def raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON Lines raw log as text: one row per line of each file."""
     return read_table(spark, data_dir, RAW_LOG_LINES)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import contract as C
+from contrail.functions.expressions import utc_day
 from contrail.operators import marts, quality
 from contrail.operators.curate import positions_clean, positions_rejected
 from contrail.sources import fs, raw_log, sinks, snapshots, topic
@@ -165,18 +166,22 @@ class QualityOutcome:
 
 
 def evaluate_quality(spark: SparkSession, built: BuiltWarehouse, report_dir: str) -> QualityOutcome:
-    """Evaluate all nine gates (never stopping early) and write the JSON evidence record.
+    """Evaluate all nine gates on a built warehouse and write the JSON evidence record."""
+    return evaluate_tables(spark, gate_inputs(built), built.table(C.GOLD_SUMMARY), report_dir)
+
+
+def evaluate_tables(spark: SparkSession, inputs: quality.GateInputs, summary: DataFrame, report_dir: str) -> QualityOutcome:
+    """Evaluate all nine gates (never stopping early) on stored tables and write the JSON evidence record.
 
     The gates are one fused aggregate whose single row of nine integers is fetched once;
     the gate table and the evidence are built from that row without recomputation.
     """
-    inputs = gate_inputs(built)
     values = quality.gate_values(inputs)
     row = values.collect()[0]
     fixed = spark.createDataFrame([tuple(row)], values.schema)
     failed = [n for n in quality.GATE_NAMES if row[n] != 0]
     mart_counts = marts.mart_row_counts(inputs.country, inputs.altitude, inputs.latest)
-    report = quality.quality_report(fixed, built.table(C.GOLD_SUMMARY), mart_counts)
+    report = quality.quality_report(fixed, summary, mart_counts)
     report_path = f"{report_dir.rstrip('/')}/data_quality_report"
     report.coalesce(1).write.mode("errorifexists").options(**sinks.JSONL_WRITE_OPTIONS).json(report_path)
     written = sinks.read_jsonl(spark, report_path, report.schema)
@@ -236,14 +241,14 @@ def release_job(
     warehouse_root: str,
     report_dir: str,
     export_dir: str,
-    raise_on_failure: bool = False,
+    raise_on_failure: bool = True,
     suffixes: tuple[str, ...] = raw_log.COMPLETE_FILE_SUFFIXES,
     register: bool = False,
 ) -> DataFrame:
     """Build from the raw log, gate, write evidence, and export CSVs only if every gate passes.
 
-    Returns one row: status, failed_checks and the run's headline counts. With
-    `raise_on_failure`, a failed gate raises after the evidence is written. `suffixes`
+    Returns one row: status, failed_checks and the run's headline counts. Unless
+    `raise_on_failure` is off, a failed gate raises after the evidence is written. `suffixes`
     selects the complete files of the log (see `raw_log.LANDED_SUFFIXES`).
     """
     bronze = raw_log.scan_raw_log(lines, suffixes=suffixes)
@@ -297,6 +302,39 @@ def snapshot_landing_job(spark: SparkSession, fetched: DataFrame, raw_log_root:
     return sinks.read_jsonl(spark, root, C.RAW_SCHEMA).select(*C.RAW_FIELD_NAMES)
 
 
+class IncompatibleFiles(RuntimeError):
+    """Raised after the verdicts are written when a raw-log file breaks the event contract."""
+
+
+def contract_compatibility_job(spark: SparkSession, lines: DataFrame, report_dir: str, raise_on_failure: bool = True) -> DataFrame:
+    """Judge every raw-log file by the event contract and write the verdicts; then fail if a file is incompatible."""
+    path = sinks.write_jsonl(raw_log.file_verdicts(lines), f"{report_dir.rstrip('/')}/contract_compatibility")
+    verdicts = sinks.read_jsonl(spark, path, VERDICTS_SCHEMA)
+    broken = verdicts.where("status = 'incompatible'").count()
+    if broken and raise_on_failure:
+        raise IncompatibleFiles(f"{broken} raw-log files break the event contract, see {path}")
+    return verdicts
+
+
+VERDICTS_SCHEMA = (
+    "file_path string, status string, lines long, unreadable_lines long, missing_fields array<string>, added_fields array<string>, mistyped_fields array<string>"
+)
+
+
+def raw_log_compaction_job(spark: SparkSession, events: DataFrame, log: str) -> DataFrame:
+    """Write the raw log anew with every event once, in a folder for each UTC landing date, and return it read back.
+
+    `events` can be what the folder `log` holds now. It stays in place until the new log is complete,
+    and then keeps a hidden name beside it.
+    """
+    parent, name = log.rstrip("/").rsplit("/", 1)
+    by_day = raw_log.without_copies(events).withColumn("landing_date", utc_day("landed_at"))
+    # Spreads a day with many events over several files, and puts small days' events together.
+    hidden = sinks.write_jsonl(by_day.hint("rebalance", "landing_date"), f"{parent}/_compacted-{name}-{new_run_id()}", partition_by=["landing_date"])
+    fs.replace(spark, hidden, log)
+    return sinks.read_jsonl(spark, log, events.schema)
+
+
 def decode_topic(spark: SparkSession, records: DataFrame, sidelined_path: str) -> DataFrame:
     """Raw events of topic messages; undecodable ones are written to `sidelined_path` with their position."""
     topic.undecodable(records).write.mode("append").parquet(sidelined_path)
@@ -323,27 +361,19 @@ def topic_publish_job(
     topic_name: str,
     kafka_options: dict[str, str] | None = None,
     topic_folder: str | None = None,
-    partitions: int = 6,
+    publication: str | None = None,
 ) -> DataFrame:
     """Publish raw events (invalid ones included) as keyed messages; returns the messages.
 
     With `kafka_options` the messages go to Kafka (`write.format("kafka")`, which waits
-    for every acknowledgement before the job ends). With `topic_folder` they are
-    appended to a Parquet topic table, partitioned by a hash of the key so that equal
-    keys share a partition.
+    for every acknowledgement before the job ends). With `topic_folder` they are appended to a
+    topic that is kept as files, see `topic.publish_to_folder`; a `publication` of your own
+    name can be repeated safely.
     """
-    messages = topic.encode_messages(events)
     if kafka_options is not None:
+        messages = topic.encode_messages(events)
         messages.withColumn("topic", F.lit(topic_name)).write.format("kafka").options(**kafka_options).save()
         return messages
     if topic_folder is None:
         raise ValueError("give kafka_options or topic_folder")
-    stamped = messages.select(
-        F.lit(topic_name).alias("topic"),
-        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        "key",
-        "value",
-        F.current_timestamp().alias("timestamp"),
-    )
-    stamped.write.mode("append").parquet(topic_folder)
-    return messages
+    return topic.publish_to_folder(events, topic_folder, topic_name, publication or new_run_id())

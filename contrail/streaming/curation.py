@@ -4,332 +4,207 @@ Sources are any streaming DataFrame of raw events (a landing folder read with
 `readStream`, or decoded topic messages). Late events are always accepted: nothing here
 uses a watermark, because every result must equal the batch result over the whole log.
 
-Marts with exact distinct counts cannot be streaming aggregates directly, so each is
-kept as a Spark-managed aggregation at a finer grain, where every aggregate is
-algebraic: (country, aircraft) for the country mart, (band, aircraft) for the band
-mart, aircraft for the latest state. The state holds one row per key, not per event,
-and each micro-batch rolls it up to the mart in `foreachBatch`.
+A batch writes only what it changes: one row for each aircraft, country and altitude band that
+it saw, with counts, sums and the newest position. All of these can be added up in any order, so
+the marts are merged from the changes whenever they are read, whichever streams wrote them.
+Every few batches the changes are merged into a snapshot, which keeps reading cheap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions import contract as C
-from contrail.functions.expressions import airborne, altitude_band, normalise_icao24, percent, round2
-from contrail.functions.rules import passes_all
+from contrail.functions.expressions import airborne, percent, round2
 from contrail.operators import curate
 from contrail.session import concurrently
-from contrail.streaming.batchlog import BatchLog
+from contrail.streaming.batchlog import BatchAttempt, BatchLog
 
 AVAILABLE_NOW = {"availableNow": True}
 
+#: So many batches are merged on read before they become a snapshot.
+BATCHES_PER_SNAPSHOT = 20
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-def _start(
-    df: DataFrame,
-    each: Callable,
-    checkpoint: str,
-    trigger: dict,
-    mode: str = "append",
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start a foreachBatch stream.
-
-    `state_partitions` sizes the state store of a stateful query. Spark fixes it from the
-    session's shuffle partitions when the query first starts (and keeps it in the
-    checkpoint), so it is set only for the start call; size it to the number of keys.
-    """
-    writer = df.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger)
-    if state_partitions is None:
-        return writer.start()
-    spark = df.sparkSession
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
-
+CHANGES = "changes"
+_KEYS = ["accepted", "origin_country", "altitude_band", "icao24"]
+_NEWEST = [f for f in C.CLEAN_SCHEMA.fields if f.name != "icao24"]
+CHANGES_SCHEMA = (
+    T.StructType()
+    .add("accepted", "boolean").add("origin_country", "string").add("altitude_band", "string").add("icao24", "string")
+    .add("events", "long").add("altitude_sum", "double").add("speed_sum", "double").add("airborne", "long")
+    .add("newest", T.StructType(_NEWEST))
+)
 
-# ---------------------------------------------------------------- quarantine split
 
+# ---------------------------------------------------------------- changes and the marts made of them
 
-def start_quarantine(
-    events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Append curated rows to `clean` and failing rows, with reasons, to `quarantine`.
 
-    Both outputs of a micro-batch are committed together, exactly once.
-    """
-    spark = events.sparkSession
-    log = BatchLog(spark, sink_root, checkpoint)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            log.write(
-                batch_id,
-                {"clean": curate.positions_clean(batch), "quarantine": curate.positions_rejected(batch)},
-            )
-        finally:
-            batch.unpersist()
-
-    return _start(events, each, checkpoint, trigger or AVAILABLE_NOW)
-
-
-def read_clean(spark: SparkSession, sink_root: str) -> DataFrame:
-    """Curated rows committed by `start_quarantine`."""
-    return BatchLog(spark, sink_root).read_all("clean", C.CLEAN_SCHEMA)
-
-
-def read_quarantine(spark: SparkSession, sink_root: str) -> DataFrame:
-    """Quarantined rows, with reasons, committed by `start_quarantine`."""
-    return BatchLog(spark, sink_root).read_all("quarantine")
-
-
-# ---------------------------------------------------------------- marts from aggregation state
-
-
-def country_partials(clean: DataFrame) -> DataFrame:
-    """Country mart state at (country, aircraft) grain: every column is algebraic."""
-    return clean.groupBy("origin_country", "icao24").agg(
+def changes_of(clean: DataFrame, rejected: DataFrame) -> DataFrame:
+    """What curated and quarantined rows change in the marts; all quarantined rows share one key."""
+    accepted = clean.groupBy(F.lit(True).alias("accepted"), *_KEYS[1:]).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("baro_altitude_m").alias("altitude_sum"),
         F.sum("speed_kmh").alias("speed_sum"),
         F.count_if(airborne("on_ground")).alias("airborne"),
-        F.max("observed_at").alias("latest"),
-    )
-
-
-def country_from_partials(partials: DataFrame) -> DataFrame:
-    """Roll (country, aircraft) state up to the country mart."""
-    return partials.groupBy("origin_country").agg(
-        F.count(F.lit(1)).alias("aircraft_count"),
-        F.sum("events").cast("long").alias("position_events"),
-        round2(F.sum("altitude_sum") / F.sum("events")).alias("avg_altitude_m"),
-        round2(F.sum("speed_sum") / F.sum("events")).alias("avg_speed_kmh"),
-        F.sum("airborne").cast("long").alias("airborne_events"),
-        F.max("latest").alias("latest_event_at"),
+        F.max(F.struct(*(f.name for f in _NEWEST))).alias("newest"),
     )
+    counted = rejected.agg(F.count(F.lit(1)).alias("events")).where("events > 0").withColumn("accepted", F.lit(False))
+    return accepted.unionByName(counted, allowMissingColumns=True)
 
 
-def band_partials(clean: DataFrame) -> DataFrame:
-    """Altitude mart state at (band, aircraft) grain."""
-    return clean.groupBy("altitude_band", "icao24").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("speed_kmh").alias("speed_sum")
-    )
+def merged_changes(changes: DataFrame) -> DataFrame:
+    """Changes of several batches as those of one."""
+    sums = (F.sum(c).alias(c) for c in ("events", "altitude_sum", "speed_sum", "airborne"))
+    return changes.groupBy(*_KEYS).agg(*sums, F.max("newest").alias("newest"))
 
 
-def band_from_partials(partials: DataFrame) -> DataFrame:
-    """Roll (band, aircraft) state up to the altitude mart."""
-    return partials.groupBy("altitude_band").agg(
-        F.sum("events").cast("long").alias("position_events"),
-        F.count(F.lit(1)).alias("aircraft_count"),
+def country_airspace(changes: DataFrame) -> DataFrame:
+    """The country mart from changes."""
+    return changes.where("accepted").groupBy("origin_country").agg(
+        F.count_distinct("icao24").alias("aircraft_count"),
+        F.sum("events").alias("position_events"),
+        round2(F.sum("altitude_sum") / F.sum("events")).alias("avg_altitude_m"),
         round2(F.sum("speed_sum") / F.sum("events")).alias("avg_speed_kmh"),
+        F.sum("airborne").alias("airborne_events"),
+        F.max("newest.observed_at").alias("latest_event_at"),
     )
 
 
-def latest_partials(clean: DataFrame) -> DataFrame:
-    """Latest-state state: one newest struct per aircraft (same tie rule as the batch mart)."""
-    others = [c for c in C.CLEAN_COLUMNS if c not in ("observed_at", "icao24")]
-    return clean.groupBy("icao24").agg(F.max(F.struct("observed_at", *others)).alias("newest"))
-
-
-def latest_from_partials(partials: DataFrame) -> DataFrame:
-    """Unpack the newest struct per aircraft into the thirteen curated columns."""
-    return partials.select(
-        *[F.col("icao24") if c == "icao24" else F.col(f"newest.{c}").alias(c) for c in C.CLEAN_COLUMNS]
+def altitude_distribution(changes: DataFrame) -> DataFrame:
+    """The altitude mart from changes."""
+    return changes.where("accepted").groupBy("altitude_band").agg(
+        F.sum("events").alias("position_events"),
+        F.count_distinct("icao24").alias("aircraft_count"),
+        round2(F.sum("speed_sum") / F.sum("events")).alias("avg_speed_kmh"),
     )
 
 
-def summary_partials(events: DataFrame) -> DataFrame:
-    """Run-summary state: counts per (accepted, aircraft, country, band); rejected rows share one key."""
-    ok = passes_all()
-    keyed = curate.with_contract_fields(events).select(
-        ok.alias("accepted"),
-        F.when(ok, normalise_icao24("icao24")).alias("icao24"),
-        F.when(ok, F.col("origin_country")).alias("origin_country"),
-        F.when(ok, altitude_band("on_ground", "baro_altitude")).alias("altitude_band"),
-    )
-    return keyed.groupBy("accepted", "icao24", "origin_country", "altitude_band").agg(
-        F.count(F.lit(1)).alias("events")
-    )
+def latest_state(changes: DataFrame) -> DataFrame:
+    """The newest row per aircraft from changes, with the same tie rule as the batch mart."""
+    newest = changes.where("accepted").groupBy("icao24").agg(F.max("newest").alias("newest"))
+    return newest.select(*(F.col("icao24") if c == "icao24" else F.col(f"newest.{c}").alias(c) for c in C.CLEAN_COLUMNS))
 
 
-def summary_from_partials(partials: DataFrame) -> DataFrame:
-    """Roll the summary state up to the one-row run summary."""
+def run_summary(changes: DataFrame) -> DataFrame:
+    """The one-row run summary from changes."""
     accepted = F.col("accepted")
-    counts = partials.agg(
-        F.sum("events").cast("long").alias("raw_events"),
-        F.coalesce(F.sum(F.when(accepted, F.col("events"))), F.lit(0)).cast("long").alias("clean_events"),
-        F.coalesce(F.sum(F.when(~accepted, F.col("events"))), F.lit(0)).cast("long").alias("rejected_events"),
-        F.count_distinct(F.when(accepted, F.col("icao24"))).alias("distinct_aircraft"),
-        F.count_distinct(F.when(accepted, F.col("origin_country"))).alias("countries"),
-        F.count_distinct(F.when(accepted, F.col("altitude_band"))).alias("altitude_bands"),
-    )
-    return counts.select(
-        F.coalesce("raw_events", F.lit(0)).cast("long").alias("raw_events"),
-        "clean_events",
-        "rejected_events",
-        "distinct_aircraft",
-        "countries",
-        "altitude_bands",
-        percent("clean_events", "raw_events").alias("acceptance_rate_pct"),
-        F.current_timestamp().alias("completed_at"),
-    )
 
+    def events(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("events"))), F.lit(0))
 
-def _start_rollup(
-    state: DataFrame,
-    rollup: Callable[[DataFrame], DataFrame],
-    sink_root: str,
-    checkpoint: str,
-    trigger: dict | None,
-    state_partitions: int | None,
-) -> StreamingQuery:
-    """Keep `state` as a complete-mode aggregation and store its rollup after every batch."""
-    log = BatchLog(state.sparkSession, sink_root, checkpoint)
+    counts = changes.agg(
+        events(F.lit(True)).alias("raw_events"),
+        events(accepted).alias("clean_events"),
+        events(~accepted).alias("rejected_events"),
+        F.count_distinct("icao24").alias("distinct_aircraft"),
+        F.count_distinct("origin_country").alias("countries"),
+        F.count_distinct("altitude_band").alias("altitude_bands"),
+    )
+    return counts.withColumns({"acceptance_rate_pct": percent("clean_events", "raw_events"), "completed_at": F.current_timestamp()})
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        log.refuse_other_streams()
-        log.write(batch_id, {"mart": rollup(batch)})
 
-    return _start(state, each, checkpoint, trigger or AVAILABLE_NOW, "complete", state_partitions)
+GOLD = {
+    C.GOLD_COUNTRY: country_airspace,
+    C.GOLD_ALTITUDE: altitude_distribution,
+    C.GOLD_LATEST: latest_state,
+    C.GOLD_SUMMARY: run_summary,
+}
 
 
-def start_country_airspace(
-    events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
-) -> StreamingQuery:
-    """Keep the country mart current as events stream in."""
-    state = country_partials(curate.positions_clean(events))
-    return _start_rollup(state, country_from_partials, sink_root, checkpoint, trigger, state_partitions)
+# ---------------------------------------------------------------- streams
 
 
-def start_altitude_distribution(
-    events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
-) -> StreamingQuery:
-    """Keep the altitude mart current as events stream in."""
-    state = band_partials(curate.positions_clean(events))
-    return _start_rollup(state, band_from_partials, sink_root, checkpoint, trigger, state_partitions)
+def curate_into(attempt: BatchAttempt, events: DataFrame) -> None:
+    """Write the curated and the quarantined rows of one batch, and what they change in the marts."""
+    clean, rejected = concurrently(
+        lambda: attempt.write("clean", curate.positions_clean(events)),
+        lambda: attempt.write("quarantine", curate.positions_rejected(events)),
+    )
+    attempt.write(CHANGES, changes_of(clean, rejected))
 
 
-def start_latest_state(
-    events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
-) -> StreamingQuery:
-    """Keep the latest row per aircraft current as events stream in; newer late rows replace older ones."""
-    state = latest_partials(curate.positions_clean(events))
-    return _start_rollup(state, latest_from_partials, sink_root, checkpoint, trigger, state_partitions)
+def compact_changes(log: BatchLog, at_least: int = BATCHES_PER_SNAPSHOT) -> bool:
+    """Merge the changes into a snapshot if so many batches have been added since the last one."""
+    return log.compact(CHANGES, CHANGES_SCHEMA, merged_changes, at_least)
 
 
-def start_run_summary(
-    events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None
+def start_curation_job(
+    events: DataFrame, warehouse_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the run summary current as events stream in."""
-    return _start_rollup(summary_partials(events), summary_from_partials, sink_root, checkpoint, trigger, state_partitions)
-
-
-def read_mart(spark: SparkSession, sink_root: str) -> DataFrame:
-    """The mart as of the last committed micro-batch."""
-    return BatchLog(spark, sink_root).read_latest("mart")
+    """Micro-batch curation: append clean and quarantined rows, and what they change in gold.
 
+    Everything a batch writes is committed together. A retried batch writes a fresh attempt
+    and readers see exactly one, so no row is lost or counted twice, also when several
+    streams write to one root at the same time.
+    """
+    log = BatchLog(events.sparkSession, warehouse_root, checkpoint)
 
-# ---------------------------------------------------------------- the curation job
-
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            attempt = log.begin(batch_id)
+            curate_into(attempt, batch)
+            attempt.commit()
+        finally:
+            batch.unpersist()
+        compact_changes(log)
 
-def _merge_country(df: DataFrame) -> DataFrame:
-    return df.groupBy("origin_country", "icao24").agg(
-        F.sum("events").alias("events"),
-        F.sum("altitude_sum").alias("altitude_sum"),
-        F.sum("speed_sum").alias("speed_sum"),
-        F.sum("airborne").alias("airborne"),
-        F.max("latest").alias("latest"),
-    )
+    return _start(events, each, checkpoint, trigger)
 
 
-def _merge_band(df: DataFrame) -> DataFrame:
-    return df.groupBy("altitude_band", "icao24").agg(
-        F.sum("events").alias("events"), F.sum("speed_sum").alias("speed_sum")
-    )
+def start_marts(events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the three marts and the run summary current without storing the curated rows."""
+    log = BatchLog(events.sparkSession, sink_root, checkpoint)
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch_id, {CHANGES: changes_of(curate.positions_clean(batch), curate.positions_rejected(batch))})
+        compact_changes(log)
 
-def _merge_latest(df: DataFrame) -> DataFrame:
-    return df.groupBy("icao24").agg(F.max("newest").alias("newest"))
+    return _start(events, each, checkpoint, trigger)
 
 
-def _merge_summary(df: DataFrame) -> DataFrame:
-    return df.groupBy("accepted", "icao24", "origin_country", "altitude_band").agg(
-        F.sum("events").alias("events")
-    )
+def _start(events: DataFrame, each, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def start_curation_job(
-    events: DataFrame, warehouse_root: str, checkpoint: str, trigger: dict | None = None
+def start_quarantine(
+    events: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Micro-batch curation: append clean and quarantined rows, then refresh gold.
+    """Append curated rows to `clean` and failing rows, with reasons, to `quarantine`.
 
-    Each batch merges its partial aggregates into the stored state of the previous
-    committed batch (one row per key, so the work per batch follows the number of
-    aircraft, not the size of the log) and rolls the state up into the three marts and
-    the run summary. Everything a batch writes is committed together; a retried batch
-    writes a fresh attempt and readers see exactly one.
+    Both outputs of a micro-batch are committed together, exactly once.
     """
-    spark = events.sparkSession
-    log = BatchLog(spark, warehouse_root, checkpoint)
-    merges = {
-        "state_country": (country_partials, _merge_country),
-        "state_band": (band_partials, _merge_band),
-        "state_latest": (latest_partials, _merge_latest),
-    }
-
-    # The last batch this query committed, as (batch_id, attempt). Micro-batches of one run
-    # are sequential, so the commit log is read only for the first batch after a start.
-    committed: dict[str, tuple[int, str] | None] = {}
+    log = BatchLog(events.sparkSession, sink_root, checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            # The state this batch builds on is the last one committed before it: if this batch
-            # is a re-run of one already committed, its own earlier output must not count twice.
-            known = committed.get("last")
-            if known is None or known[0] >= batch_id:
-                known = log.last_committed(before=batch_id)
-            previous = known
-            attempt = log.begin(batch_id)
-
-            def merged(name: str, fresh: DataFrame, merge: Callable[[DataFrame], DataFrame]):
-                if previous is not None:
-                    fresh = fresh.unionByName(spark.read.parquet(log.output_path(name, *previous)))
-                return lambda: attempt.write(name, merge(fresh))
-
-            clean, _, summary_state = concurrently(
-                lambda: attempt.write("clean", curate.positions_clean(batch)),
-                lambda: attempt.write("quarantine", curate.positions_rejected(batch)),
-                merged("state_summary", summary_partials(batch), _merge_summary),
-            )
-            states = concurrently(*[merged(n, partial(clean), merge) for n, (partial, merge) in merges.items()])
-            stored = dict(zip(merges, states, strict=True))
-            concurrently(
-                lambda: attempt.write("gold_country", country_from_partials(stored["state_country"])),
-                lambda: attempt.write("gold_altitude", band_from_partials(stored["state_band"])),
-                lambda: attempt.write("gold_latest", latest_from_partials(stored["state_latest"])),
-                lambda: attempt.write("gold_summary", summary_from_partials(summary_state)),
+            log.write(
+                batch_id,
+                {"clean": curate.positions_clean(batch), "quarantine": curate.positions_rejected(batch)},
             )
-            attempt.commit()
-            committed["last"] = (batch_id, attempt.attempt)
         finally:
             batch.unpersist()
 
-    return _start(events, each, checkpoint, trigger or AVAILABLE_NOW)
+    return _start(events, each, checkpoint, trigger)
+
+
+# ---------------------------------------------------------------- readers
+
+
+def read_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Curated rows that streams committed."""
+    return BatchLog(spark, root).read_all("clean", C.CLEAN_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows, with reasons, that streams committed."""
+    return BatchLog(spark, root).read_all("quarantine")
 
 
-def read_gold(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame:
-    """A gold table of the curation job as of its last committed batch: gold_country,
-    gold_altitude, gold_latest or gold_summary."""
-    return BatchLog(spark, warehouse_root).read_latest(name)
+def read_gold(spark: SparkSession, root: str, table: tuple[str, str]) -> DataFrame:
+    """A gold table as of the last committed batch of every stream."""
+    return GOLD[table](BatchLog(spark, root).read_changes(CHANGES, CHANGES_SCHEMA))

@@ -60,12 +60,12 @@ def test_release_exports_only_when_every_gate_passes(spark):
 
     bad = spark.createDataFrame([("a.jsonl", json.dumps(_event("ab0002", lon=500.0)))], "file_path string, line string")
     exports, reports = new_run_dir(spark, "test-exp"), new_run_dir(spark, "test-rep")
-    row = jobs.release_job(spark, bad, new_run_dir(spark, "test-wh"), reports, exports).collect()[0]
+    row = jobs.release_job(spark, bad, new_run_dir(spark, "test-wh"), reports, exports, raise_on_failure=False).collect()[0]
     assert row["status"] == "FAIL" and row["failed_checks"] == 2
     assert not fs.exists(spark, exports)
     assert spark.read.json(f"{reports}/data_quality_report").collect()[0]["status"] == "FAIL"
     with pytest.raises(jobs.QualityGateFailure):
-        jobs.release_job(spark, bad, new_run_dir(spark, "test-wh"), new_run_dir(spark, "test-rep"), new_run_dir(spark, "test-exp"), raise_on_failure=True)
+        jobs.release_job(spark, bad, new_run_dir(spark, "test-wh"), new_run_dir(spark, "test-rep"), new_run_dir(spark, "test-exp"))
 
 
 def test_command_line_exit_status(spark):
@@ -174,7 +174,7 @@ def test_command_line_curate_runs_incrementally(spark, sf0001):
     from contrail.operators import marts
     from contrail.streaming import curation
 
-    got = curation.read_gold(spark, warehouse, "gold_summary").drop("completed_at").collect()
+    got = curation.read_gold(spark, warehouse, C.GOLD_SUMMARY).drop("completed_at").collect()
     clean = curation_ops.positions_clean(raw)
     want = marts.run_summary(raw, clean, curation_ops.positions_rejected(raw)).drop("completed_at").collect()
     assert got == want

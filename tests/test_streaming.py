@@ -8,6 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.functions import contract as C
 from contrail.functions.expressions import parse_instant
 from contrail.operators import curate, marts
 from contrail.session import new_run_dir
@@ -51,21 +52,21 @@ def test_quarantine_stream_equals_batch(spark, raw):
 
 
 def test_country_stream_equals_batch(spark, raw):
-    sink = _run_in_two_waves(spark, raw, curation.start_country_airspace)
-    assert _rows(curation.read_mart(spark, sink)) == _rows(marts.country_airspace(curate.positions_clean(raw)))
+    sink = _run_in_two_waves(spark, raw, curation.start_marts)
+    assert _rows(curation.read_gold(spark, sink, C.GOLD_COUNTRY)) == _rows(marts.country_airspace(curate.positions_clean(raw)))
 
 
 def test_latest_state_stream_takes_newer_late_rows(spark, raw):
-    sink = _run_in_two_waves(spark, raw, curation.start_latest_state)
-    assert _rows(curation.read_mart(spark, sink)) == _rows(marts.latest_state(curate.positions_clean(raw)))
+    sink = _run_in_two_waves(spark, raw, curation.start_marts)
+    assert _rows(curation.read_gold(spark, sink, C.GOLD_LATEST)) == _rows(marts.latest_state(curate.positions_clean(raw)))
 
 
 def test_curation_job_gold_equals_batch(spark, raw):
     sink = _run_in_two_waves(spark, raw, curation.start_curation_job)
     clean = curate.positions_clean(raw)
-    assert _rows(curation.read_gold(spark, sink, "gold_altitude")) == _rows(marts.altitude_distribution(clean))
-    assert _rows(curation.read_gold(spark, sink, "gold_latest")) == _rows(marts.latest_state(clean))
-    summary = curation.read_gold(spark, sink, "gold_summary").drop("completed_at")
+    assert _rows(curation.read_gold(spark, sink, C.GOLD_ALTITUDE)) == _rows(marts.altitude_distribution(clean))
+    assert _rows(curation.read_gold(spark, sink, C.GOLD_LATEST)) == _rows(marts.latest_state(clean))
+    summary = curation.read_gold(spark, sink, C.GOLD_SUMMARY).drop("completed_at")
     want = marts.run_summary(raw, clean, curate.positions_rejected(raw)).drop("completed_at")
     assert _rows(summary) == _rows(want)
 
@@ -83,15 +84,15 @@ def test_rerun_of_a_committed_batch_counts_once(spark, raw):
     folder, sink = f"{run}/in", f"{run}/sink"
     raw.coalesce(1).write.parquet(folder)
     curation.start_curation_job(spark.readStream.schema(raw.schema).parquet(folder), sink, f"{run}/cp").awaitTermination()
-    assert BatchLog(spark, sink).last_committed()[0] == 0
-    before = curation.read_gold(spark, sink, "gold_summary").drop("completed_at").collect()
+    assert BatchLog(spark, sink).committed().count() == 1
+    before = curation.read_gold(spark, sink, C.GOLD_SUMMARY).drop("completed_at").collect()
     # A checkpoint without its commits runs batch 0 again, as a crash after the output's commit would.
     local = f"{run}/cp".removeprefix("file:")
     shutil.copytree(local, f"{local}-replay", ignore=lambda _, names: [n for n in names if n == "commits" or n.startswith(".")])
     curation.start_curation_job(
         spark.readStream.schema(raw.schema).parquet(folder), sink, f"{run}/cp-replay"
     ).awaitTermination()
-    after = curation.read_gold(spark, sink, "gold_summary").drop("completed_at").collect()
+    after = curation.read_gold(spark, sink, C.GOLD_SUMMARY).drop("completed_at").collect()
     assert after == before and after[0]["raw_events"] == raw.count()
 
 
@@ -137,21 +138,31 @@ def test_two_topics_drain_into_one_log(spark):
     assert sorted(landed) == ["t0", "t1", "t2", "u0", "u1"]
 
 
-def test_second_checkpoint_on_a_used_root(spark, raw):
-    """Curated rows of both streams stay; a mart that would lose the first stream's rows refuses."""
-    run = new_run_dir(spark, "test-second-checkpoint")
-    parts = raw.limit(350).randomSplit([0.8, 0.2], 1)
+def test_several_streams_fill_one_root(spark, raw, monkeypatch):
+    """Two streams, one after the other and at once, snapshots in between, and a batch that runs again after all."""
+    monkeypatch.setattr(curation, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(curation.compact_changes, "__defaults__", (2,))
+    run = new_run_dir(spark, "test-several-streams")
+    parts = raw.limit(456).randomSplit([0.4, 0.3, 0.3], 1)
     for i, part in enumerate(parts):
-        part.coalesce(1).write.parquet(f"{run}/in{i}")
-        stream = spark.readStream.schema(raw.schema).parquet(f"{run}/in{i}")
-        curation.start_curation_job(stream, f"{run}/sink", f"{run}/cp{i}").awaitTermination()
-    assert curation.read_gold(spark, f"{run}/sink", "gold_summary").first()["raw_events"] == 350
+        part.repartition(2).write.parquet(f"{run}/in{i}")
+
+    def start(i: int, checkpoint: str):
+        stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", "1").parquet(f"{run}/in{i}")
+        return curation.start_curation_job(stream, f"{run}/sink", f"{run}/{checkpoint}")
+
+    start(0, "cp0").awaitTermination()
+    for query in [start(1, "cp1"), start(2, "cp2")]:
+        query.awaitTermination()
+    local = f"{run}/cp0".removeprefix("file:")
+    shutil.copytree(local, f"{local}-again", ignore=lambda _, names: [n for n in names if n == "commits" or n.startswith(".")])
+    start(0, "cp0-again").awaitTermination()
+    events = raw.limit(456)
+    want = marts.run_summary(events, curate.positions_clean(events), curate.positions_rejected(events)).drop("completed_at")
+    assert _rows(curation.read_gold(spark, f"{run}/sink", C.GOLD_SUMMARY).drop("completed_at")) == _rows(want)
+    assert _rows(curation.read_gold(spark, f"{run}/sink", C.GOLD_COUNTRY)) == _rows(marts.country_airspace(curate.positions_clean(events)))
     kept = curation.read_clean(spark, f"{run}/sink").count() + curation.read_quarantine(spark, f"{run}/sink").count()
-    assert kept == 350
-    stream = spark.readStream.schema(raw.schema).parquet(f"{run}/in0")
-    curation.start_run_summary(stream, f"{run}/mart", f"{run}/cp-a").awaitTermination()
-    with pytest.raises(Exception, match="holds the output of stream"):
-        curation.start_run_summary(stream, f"{run}/mart", f"{run}/cp-b").awaitTermination()
+    assert kept == 456
 
 
 def test_only_whole_objects_and_full_dates_count(spark):
