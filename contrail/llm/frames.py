@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from contrail.session import new_run_dir
@@ -43,6 +46,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """Batches cut into smaller ones, for task code whose results take more memory than the rows themselves."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+    # Python workers are used again; what they keep would be missing to later stages.
+    pa.default_memory_pool().release_unused()
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. Pure ASCII text takes the much faster `lower`."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

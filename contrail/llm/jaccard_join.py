@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from contrail.llm.bloom import filter_of, maybe_in
 from contrail.llm.components import components
-from contrail.llm.frames import packed, stored, unpacked
+from contrail.llm.frames import in_slices, packed, stored, unpacked
 from contrail.llm.shingles import shingle_sets
 
 #: The order of shingles knows this many of the most frequent ones; all others follow their hash.
@@ -126,7 +126,7 @@ def _profiles(k: int, percent: int, token: np.ndarray, texts: np.ndarray):
     """Task code: what the join needs of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = shingle_sets(batch.column("text"), k)
             found = [prefix_of(s, token, texts, percent) if len(s) else (s, 0) for s in sets]
             ends = np.cumsum([0] + [len(p) for p, _ in found], dtype=np.int32)
@@ -150,7 +150,7 @@ def _sets(k: int):
     """Task code: every document's whole shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = shingle_sets(batch.column("text"), k)
             ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
             joined = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from contrail.llm.frames import packed, unpacked
+from contrail.llm.frames import in_slices, packed, unpacked
 from contrail.llm.shingles import text_buffer
 
 #: Trigrams are hashed into so many counters, which are summed in chunks.
@@ -221,7 +221,7 @@ def _judged(model: Model):
         return names[main], float(size[main] / size.sum()), bool(size[main] >= size[-1]), spans
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = []
             texts = batch.column("text")
             for at, to, data, starts in chunks(texts):

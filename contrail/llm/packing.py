@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from contrail.llm.frames import packed, stored
+from contrail.llm.frames import in_slices, packed, stored
 
 CAPACITY = 2048
 #: The pieces of one length are numbered in this many parts, so that a frequent length doesn't meet in one task.
@@ -84,7 +84,7 @@ def _tokenized(vocabulary: str, capacity: int, with_ids: bool):
     """Task code: the pieces of every document, with a checksum of their ids or the ids themselves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows: dict[str, list] = {c: [] for c in ("doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else []))}
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 ids = np.array([*token_ids(vocabulary, text.as_py() or ""), 0], "<u4")
