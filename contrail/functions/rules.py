@@ -35,7 +35,7 @@ def _range_rule(label: str, field: str, bounds: tuple[float, float]) -> Rule:
     )
 
 
-def contract_rules() -> list[Rule]:
+def contract_rules(altitude_range: tuple[float, float] = C.ALTITUDE_RANGE_M) -> list[Rule]:
     """The six aircraft-position rules, in rejection_reason order."""
     icao = F.col("icao24")
     return [
@@ -52,7 +52,7 @@ def contract_rules() -> list[Rule]:
         _range_rule(C.INVALID_LONGITUDE, "longitude", C.LONGITUDE_RANGE),
         _range_rule(C.INVALID_LATITUDE, "latitude", C.LATITUDE_RANGE),
         _range_rule(C.INVALID_VELOCITY, "velocity", C.VELOCITY_RANGE_MS),
-        _range_rule(C.INVALID_ALTITUDE, "baro_altitude", C.ALTITUDE_RANGE_M),
+        _range_rule(C.INVALID_ALTITUDE, "baro_altitude", altitude_range),
     ]
 
 

@@ -1,4 +1,4 @@
-"""Where the airspace is crowded: traffic per cell, and the nearest other aircraft."""
+"""Where and when the airspace is crowded: traffic per cell, peaks, nearest aircraft and close encounters."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.expressions import airborne, normalise_icao24
+from contrail.functions.expressions import airborne, normalise_icao24, round2
 from contrail.functions.rules import passes_all
 
 SPHERE_RADIUS_KM = 6371.0
 HOUR_US = 3_600_000_000
+MINUTE_US = 60_000_000
 
 
 def density(clean: DataFrame) -> DataFrame:
@@ -105,3 +106,66 @@ def nearest_traffic(events: DataFrame) -> DataFrame:
         "snapshot_id", normalise_icao24("icao24").alias("icao24"), *(F.col(c).cast("double").alias(c) for c in ("longitude", "latitude"))
     )
     return flying.groupBy("snapshot_id").applyInArrow(_nearest, "snapshot_id long, icao24 string, nearest_icao24 string, distance_km double")
+
+
+def peaks(flights: DataFrame) -> DataFrame:
+    """Per UTC hour the aircraft in the air, and the most at one instant with the earliest such instant.
+
+    `flights` are those of `tracks.flights`; both ends of a flight count as in the air. Each hour
+    stands alone: a flight enters it at its start or the hour's. Entries and exits are summed per
+    instant, then minute by minute, so no task has to order a whole hour.
+    """
+    start, end = F.unix_micros("first_seen_at"), F.unix_micros("last_seen_at")
+    hours = flights.select("icao24", start.alias("start"), (end + 1).alias("gone"), F.explode(F.sequence(F.floor(start / HOUR_US), F.floor(end / HOUR_US))).alias("hour"))
+    enters = F.greatest("start", F.col("hour") * HOUR_US)
+    # An aircraft with several flights in an hour is new to it once.
+    new = (F.row_number().over(Window.partitionBy("hour", "icao24").orderBy("start")) == 1).cast("long")
+    steps = hours.select("hour", "gone", enters.alias("enters"), new.alias("new")).select("hour", F.inline(F.array(
+        F.struct(F.col("enters").alias("at"), F.lit(1).alias("step"), "new"), F.struct(F.col("gone").alias("at"), F.lit(-1).alias("step"), F.lit(0).cast("long").alias("new"))
+    ))).groupBy("hour", "at").agg(F.sum("step").alias("step"), F.sum("new").alias("new")).where(F.col("at") < (F.col("hour") + 1) * HOUR_US)
+
+    in_minute = Window.partitionBy("hour", "minute").orderBy("at")
+    minutes = steps.withColumn("minute", F.floor(F.col("at") / MINUTE_US)).withColumn("risen", F.sum("step").over(in_minute)).groupBy("hour", "minute").agg(
+        F.max(F.struct("risen", (-F.col("at")).alias("earliest"))).alias("top"), F.sum("step").alias("step"), F.sum("new").alias("new")
+    )
+    before = F.sum("step").over(Window.partitionBy("hour").orderBy("minute")) - F.col("step")
+    top = F.struct((before + F.col("top.risen")).alias("aircraft"), F.col("top.earliest").alias("earliest"))
+    return minutes.select("hour", "new", top.alias("top")).groupBy("hour").agg(F.sum("new").alias("aircraft_count"), F.max("top").alias("top")).select(
+        F.timestamp_micros(F.col("hour") * HOUR_US).alias("hour"), "aircraft_count",
+        F.col("top.aircraft").alias("peak_aircraft"), F.timestamp_micros(-F.col("top.earliest")).alias("peak_at"),
+    )
+
+
+def close_encounters(clean: DataFrame, max_seconds: float = 300, max_km: float = 50, max_m: float = 600) -> DataFrame:
+    """Pairs of airborne aircraft with positions close in time, distance and altitude, one row per pair and UTC day.
+
+    The day is that of the earlier position; first_at is the earliest position of the day's encounters
+    and closest_km the shortest distance.
+
+    Time and the space around the sphere are cut into cells four times as wide as the limits. One
+    position of a pair stays in its own cell, the other goes to every cell within reach, mostly one
+    or two per dimension: each pair meets exactly once, also at the poles and the 180th meridian.
+    """
+    x, y, away = F.radians("longitude"), F.radians("latitude"), F.cos(F.radians("latitude"))
+    fixes = clean.where(airborne("on_ground")).select(
+        "icao24", F.unix_micros("observed_at").alias("t"), F.col("baro_altitude_m").alias("altitude"), (away * F.cos(x)).alias("x"), (away * F.sin(x)).alias("y"), F.sin(y).alias("z")
+    ).distinct()
+    # The straight line through the sphere that belongs to the greatest distance.
+    line = 2 * float(np.sin(min(max_km / SPHERE_RADIUS_KM, np.pi) / 2)) + 1e-12
+    time = int(max_seconds * 1_000_000)
+    reach = {"t": time, "x": line, "y": line, "z": line}
+    width = {"t": max(4 * time, MINUTE_US), "x": max(4 * line, 1e-3), "y": max(4 * line, 1e-3), "z": max(4 * line, 1e-3)}
+
+    ones, others = fixes, fixes.select(*(F.col(c).alias(f"{c}_b") for c in fixes.columns))
+    for c in reach:
+        ones = ones.withColumn(f"cell_{c}", F.floor(F.col(c) / width[c]))
+        others = others.withColumn(f"cell_{c}", F.explode(F.sequence(*(F.floor((F.col(f"{c}_b") + side * reach[c]) / width[c]) for side in (-1, 1)))))
+    apart = F.sqrt(sum((F.col(c) - F.col(f"{c}_b")) ** 2 for c in "xyz"))
+    met = ones.join(others, [f"cell_{c}" for c in reach]).where(
+        (F.col("icao24") < F.col("icao24_b")) & (F.abs(F.col("t") - F.col("t_b")) <= time) & (F.abs(F.col("altitude") - F.col("altitude_b")) <= max_m) & (apart <= line)
+    )
+    first = F.least("t", "t_b")
+    day = F.date_from_unix_date(F.floor(first / (24 * HOUR_US)).cast("int")).alias("day")
+    return met.groupBy(F.col("icao24").alias("icao24_a"), "icao24_b", day).agg(F.min(first).alias("first"), F.min(apart).alias("apart")).select(
+        "icao24_a", "icao24_b", "day", F.timestamp_micros("first").alias("first_at"), round2(2 * SPHERE_RADIUS_KM * F.asin(F.least(F.col("apart") / 2, F.lit(1.0)))).alias("closest_km")
+    )

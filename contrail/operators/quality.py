@@ -40,7 +40,7 @@ class GateInputs:
     latest: DataFrame
 
 
-def gate_values(t: GateInputs) -> DataFrame:
+def gate_values(t: GateInputs, altitude_range: tuple[float, float] = C.ALTITUDE_RANGE_M) -> DataFrame:
     """One wide row with every gate's failed_rows, named by gate.
 
     The clean gates share one aggregate; every other table contributes its count as an
@@ -51,7 +51,7 @@ def gate_values(t: GateInputs) -> DataFrame:
     lo_lon, hi_lon = C.LONGITUDE_RANGE
     lo_lat, hi_lat = C.LATITUDE_RANGE
     lo_spd, hi_spd = C.GATE_SPEED_RANGE_KMH
-    lo_alt, hi_alt = C.ALTITUDE_RANGE_M
+    lo_alt, hi_alt = altitude_range
     clean = t.clean.agg(
         F.count(F.lit(1)).alias("clean_rows"),
         F.count_if(F.col("icao24").isNull() | (F.col("icao24") == F.lit(""))).alias("icao24_present"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.functions import contract as C
-from contrail.operators import airspace, curate, diagnostics, marts, quality, tracks
+from contrail.operators import airspace, curate, diagnostics, marts, monitoring, quality, tracks
 from contrail.plans import inputs, jobs
 from contrail.session import new_run_dir
 from contrail.sources import raw_log, sinks, snapshots, topic
@@ -170,6 +170,16 @@ def airspace_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return airspace.density(positions_clean(spark, data_dir))
 
 
+def airborne_peaks(spark: SparkSession, data_dir: str, max_gap_hours: float = 2.0) -> DataFrame:
+    """The most aircraft in the air at one instant of each hour, and when."""
+    return airspace.peaks(aircraft_flights(spark, data_dir, max_gap_hours))
+
+
+def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of airborne aircraft that came close in time, distance and altitude, per day."""
+    return airspace.close_encounters(positions_clean(spark, data_dir))
+
+
 def stale_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft silent for more than an hour at the end of the log."""
     return tracks.stale_aircraft(positions_clean(spark, data_dir))
@@ -221,6 +231,13 @@ def nearest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return airspace.nearest_traffic(snapshots.normalize_state_vectors(vectors, carry=("snapshot_id",)))
 
 
+def log_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the log's newest position of each aircraft was when an API response showed it."""
+    vectors = snapshots.explode_snapshots_typed(inputs.state_snapshots(spark, data_dir))
+    seen = snapshots.normalize_state_vectors(vectors, carry=("snapshot_id", "fetched_at"))
+    return monitoring.log_freshness(seen, inputs.state_events(spark, data_dir))
+
+
 def snapshot_duplicate_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """API responses stored more than once under new snapshot ids."""
     return snapshots.duplicate_fetches(inputs.state_snapshots(spark, data_dir))
@@ -398,6 +415,23 @@ def raw_log_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.raw_log_compaction_job(spark, inputs.state_events(spark, data_dir), f"{new_run_dir(spark, 'compacted')}/raw-log")
 
 
+def contract_revision_job(spark: SparkSession, data_dir: str, altitude_range: tuple[float, float] = (-500.0, 18_000.0)) -> DataFrame:
+    """What moves between clean and quarantine when the altitude bounds of a built warehouse change."""
+    root = new_run_dir(spark, "warehouse")
+    jobs.build_warehouse(spark, inputs.state_events(spark, data_dir), root)
+    return jobs.contract_revision_job(spark, root, new_run_dir(spark, "reports"), altitude_range, raise_on_failure=False)
+
+
+def feed_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly volume, rejections and landing delay of the feed, with alerts on unusual values."""
+    return jobs.feed_metrics_job(spark, inputs.state_events(spark, data_dir), new_run_dir(spark, "feed-metrics"))
+
+
+def unfinished_file_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events recovered from unfinished raw-log files."""
+    return jobs.unfinished_file_recovery_job(spark, inputs.raw_log_lines(spark, data_dir), new_run_dir(spark, "raw-log"))
+
+
 def snapshot_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every fetched API response in the raw log as JSON Lines events."""
     return jobs.snapshot_landing_job(spark, inputs.state_snapshots(spark, data_dir), new_run_dir(spark, "raw-log"))

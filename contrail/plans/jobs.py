@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from contrail.functions import contract as C
 from contrail.functions.expressions import utc_day
-from contrail.operators import marts, quality
+from contrail.functions.rules import Rule, contract_rules, rejection_reason
+from contrail.operators import marts, monitoring, quality
 from contrail.operators.curate import positions_clean, positions_rejected
 from contrail.sources import fs, raw_log, sinks, snapshots, topic
 from contrail.sources.warehouse import Warehouse, WarehouseRun
@@ -73,10 +74,17 @@ def build_warehouse(
     """
     wh = Warehouse(spark, warehouse_root)
     run = wh.start_run()
-    stored_bronze = wh.write(run, C.BRONZE_EVENTS, bronze)
+    _build_upper_layers(wh, run, wh.write(run, C.BRONZE_EVENTS, bronze))
+    if register:
+        wh.register_tables(run, WAREHOUSE_TABLES)
+    return BuiltWarehouse(wh, run)
+
+
+def _build_upper_layers(wh: Warehouse, run: WarehouseRun, stored_bronze: DataFrame, rules: list[Rule] | None = None) -> None:
+    """Store quarantine, clean, the marts and the run summary over a stored bronze table, then commit the run."""
     rejected, clean = concurrently(
-        lambda: wh.write(run, C.SILVER_REJECTED, positions_rejected(stored_bronze)),
-        lambda: wh.write(run, C.SILVER_CLEAN, positions_clean(stored_bronze)),
+        lambda: wh.write(run, C.SILVER_REJECTED, positions_rejected(stored_bronze, rules)),
+        lambda: wh.write(run, C.SILVER_CLEAN, positions_clean(stored_bronze, rules)),
     )
     country, altitude, latest = concurrently(
         lambda: wh.write(run, C.GOLD_COUNTRY, marts.country_airspace(clean)),
@@ -86,9 +94,6 @@ def build_warehouse(
     summary = marts.run_summary_from_marts(stored_bronze, clean, rejected, country, altitude, latest)
     wh.write(run, C.GOLD_SUMMARY, summary)
     wh.commit(run)
-    if register:
-        wh.register_tables(run, WAREHOUSE_TABLES)
-    return BuiltWarehouse(wh, run)
 
 
 def export_gold_csv(spark: SparkSession, built: BuiltWarehouse, export_dir: str) -> DataFrame:
@@ -165,18 +170,22 @@ class QualityOutcome:
     report_path: str
 
 
-def evaluate_quality(spark: SparkSession, built: BuiltWarehouse, report_dir: str) -> QualityOutcome:
+def evaluate_quality(
+    spark: SparkSession, built: BuiltWarehouse, report_dir: str, altitude_range: tuple[float, float] = C.ALTITUDE_RANGE_M
+) -> QualityOutcome:
     """Evaluate all nine gates on a built warehouse and write the JSON evidence record."""
-    return evaluate_tables(spark, gate_inputs(built), built.table(C.GOLD_SUMMARY), report_dir)
+    return evaluate_tables(spark, gate_inputs(built), built.table(C.GOLD_SUMMARY), report_dir, altitude_range)
 
 
-def evaluate_tables(spark: SparkSession, inputs: quality.GateInputs, summary: DataFrame, report_dir: str) -> QualityOutcome:
+def evaluate_tables(
+    spark: SparkSession, inputs: quality.GateInputs, summary: DataFrame, report_dir: str, altitude_range: tuple[float, float] = C.ALTITUDE_RANGE_M
+) -> QualityOutcome:
     """Evaluate all nine gates (never stopping early) on stored tables and write the JSON evidence record.
 
     The gates are one fused aggregate whose single row of nine integers is fetched once;
     the gate table and the evidence are built from that row without recomputation.
     """
-    values = quality.gate_values(inputs)
+    values = quality.gate_values(inputs, altitude_range)
     row = values.collect()[0]
     fixed = spark.createDataFrame([tuple(row)], values.schema)
     failed = [n for n in quality.GATE_NAMES if row[n] != 0]
@@ -202,6 +211,49 @@ def quality_check_job(
     return outcome.gates
 
 
+def contract_revision_job(
+    spark: SparkSession, warehouse_root: str, report_dir: str, altitude_range: tuple[float, float], raise_on_failure: bool = True
+) -> DataFrame:
+    """Judge every event of the current warehouse again under other altitude bounds, and show what moved.
+
+    The new run keeps the stored bronze table and holds new clean, quarantine and gold tables, equal to
+    a full build under these bounds; it is gated by the same bounds. Returns the number of
+    events per old and new rejection reason, null where an event is clean.
+    """
+    earlier = current_warehouse(spark, warehouse_root)
+    wh, rules = earlier.warehouse, contract_rules(altitude_range)
+    run = wh.start_run(keep=(C.BRONZE_EVENTS,), of=earlier.run)
+    _build_upper_layers(wh, run, earlier.table(C.BRONZE_EVENTS), rules)
+    outcome = evaluate_quality(spark, BuiltWarehouse(wh, run), report_dir, altitude_range)
+
+    # A clean event passes the five other rules, so only its altitude can fail.
+    still_clean = F.col("baro_altitude_m").between(*altitude_range)
+    clean = earlier.table(C.SILVER_CLEAN).select(F.lit(None).cast("string").alias("old_reason"), F.when(~still_clean, C.INVALID_ALTITUDE).alias("new_reason"))
+    rejected = earlier.table(C.SILVER_REJECTED).select(F.col("rejection_reason").alias("old_reason"), F.nullif(rejection_reason(rules), F.lit("")).alias("new_reason"))
+    moved = clean.unionByName(rejected).groupBy("old_reason", "new_reason").agg(F.count("*").alias("events"))
+    if outcome.failed and raise_on_failure:
+        raise QualityGateFailure(outcome.failed)
+    return moved
+
+
+def feed_metrics_job(spark: SparkSession, events: DataFrame, folder: str, history_hours: int = 24, factor: float = 2.0) -> DataFrame:
+    """Store the feed's hourly metrics as `metrics` under a folder, and one record for each new alert as `alerts`.
+
+    Metrics replace those of an earlier run. An hour's alert on a metric is recorded once, however
+    often the job runs. Returns the metrics, see `monitoring.feed_metrics`.
+    """
+    folder = folder.rstrip("/")
+    hidden, target, alerts = f"{folder}/_metrics-{new_run_id()}", f"{folder}/metrics", f"{folder}/alerts"
+    monitoring.feed_metrics(events, history_hours, factor).write.parquet(hidden)
+    fs.replace(spark, hidden, target)
+    metrics = spark.read.parquet(target)
+    raised = metrics.select("hour", F.explode("alerts").alias("metric"))
+    if fs.exists(spark, alerts):
+        raised = raised.join(spark.read.schema(raised.schema).parquet(alerts), ["hour", "metric"], "left_anti")
+    raised.write.mode("append").parquet(alerts)
+    return metrics
+
+
 # ---------------------------------------------------------------- modelled layer
 
 
@@ -335,6 +387,24 @@ def raw_log_compaction_job(spark: SparkSession, events: DataFrame, log: str) ->
     return sinks.read_jsonl(spark, log, events.schema)
 
 
+def unfinished_file_recovery_job(
+    spark: SparkSession, lines: DataFrame, raw_log_root: str, suffixes: tuple[str, ...] = raw_log.COMPLETE_FILE_SUFFIXES
+) -> DataFrame:
+    """Land events that a crashed write left in unfinished files and no finished file holds; returns them with their place.
+
+    `lines` is the log as file_path, line_no and line. The events' own lines become new `.jsonl` files in one step,
+    so added fields stay; earlier files are left alone, and a second run finds nothing to recover.
+    Lines that are not one whole JSON object are set aside in `_unreadable-<run>`.
+    """
+    root, run = raw_log_root.rstrip("/"), new_run_id()
+    raw_log.unfinished_lines(lines, whole=False).write.parquet(f"{root}/_unreadable-{run}")
+    found = f"{root}/_recovered-{run}"
+    raw_log.stranded_events(lines, suffixes).write.parquet(found)
+    recovered = spark.read.parquet(found)
+    fs.publish(spark, sinks.write_json_texts(recovered.select("line"), f"{root}/_landing-{run}"), f"{root}/recovered-{run}")
+    return recovered.drop("line")
+
+
 def decode_topic(spark: SparkSession, records: DataFrame, sidelined_path: str) -> DataFrame:
     """Raw events of topic messages; undecodable ones are written to `sidelined_path` with their position."""
     topic.undecodable(records).write.mode("append").parquet(sidelined_path)

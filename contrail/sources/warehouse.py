@@ -9,7 +9,7 @@ policy removes them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ _RUN_LOG_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("kept", T.MapType(T.StringType(), T.StringType()), True),
     ]
 )
 
@@ -36,12 +37,13 @@ class WarehouseMissing(FileNotFoundError):
 
 @dataclass(frozen=True)
 class WarehouseRun:
-    """One build of the warehouse: its id and its folder."""
+    """One build of the warehouse: its id, its folder, and where the tables lie that it keeps from an earlier run."""
     run_id: str
     path: str
+    kept: dict[str, str] = field(default_factory=dict, hash=False)
 
     def table_path(self, table: tuple[str, str]) -> str:
-        return f"{self.path}/{table[0]}/{table[1]}"
+        return self.kept.get(C.qualified(table)) or f"{self.path}/{table[0]}/{table[1]}"
 
 
 class Warehouse:
@@ -54,9 +56,10 @@ class Warehouse:
     def _run_log(self) -> str:
         return f"{self.root}/_runs"
 
-    def start_run(self) -> WarehouseRun:
+    def start_run(self, keep: tuple[tuple[str, str], ...] = (), of: WarehouseRun | None = None) -> WarehouseRun:
+        """A new run, which can `keep` tables `of` an earlier one without writing them again."""
         run_id = new_run_id()
-        return WarehouseRun(run_id, f"{self.root}/runs/{run_id}")
+        return WarehouseRun(run_id, f"{self.root}/runs/{run_id}", {C.qualified(t): of.table_path(t) for t in keep})
 
     def write(self, run: WarehouseRun, table: tuple[str, str], df: DataFrame) -> DataFrame:
         """Store a table in the run's folder and return it read back from storage.
@@ -70,7 +73,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(path)
 
     def commit(self, run: WarehouseRun) -> None:
-        row = [(run.run_id, run.path, datetime.now(UTC))]
+        row = [(run.run_id, run.path, datetime.now(UTC), run.kept)]
         self.spark.createDataFrame(row, _RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._run_log)
 
     def current(self) -> WarehouseRun:
@@ -84,7 +87,7 @@ class Warehouse:
             raise
         if not latest:
             raise WarehouseMissing(f"warehouse not found: {self.root}")
-        return WarehouseRun(latest[0]["run_id"], latest[0]["path"])
+        return WarehouseRun(latest[0]["run_id"], latest[0]["path"], latest[0]["kept"] or {})
 
     def table(self, table: tuple[str, str], run: WarehouseRun | None = None) -> DataFrame:
         run = run or self.current()
