@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,6 +139,36 @@ def test_two_topics_drain_into_one_log(spark):
     assert sorted(landed) == ["t0", "t1", "t2", "u0", "u1"]
 
 
+def test_batches_of_a_topic_are_landed_side_by_side(spark, monkeypatch):
+    """Bounded batches share a micro-batch; one that was landed before a stop is not landed again."""
+    run, records = new_run_dir(spark, "test-batches"), _records(spark, "t", 45)
+    records.coalesce(1).write.option("maxRecordsPerFile", 10).parquet(f"{run}/in")
+    log, write = f"{run}/log", landing.sinks.write_json_texts
+
+    def stopped(texts, target, apart):
+        write(texts.where("records in ('t-0-0', 't-0-3')"), target, apart)
+        raise RuntimeError("stopped for the test")
+
+    def drain():
+        stream = landing.topic_stream(spark, 10, records_folder=f"{run}/in", records_schema=records.schema)
+        query = landing.start_topic_drain(stream, log, f"{run}/aside", f"{run}/cp", max_messages=10)
+        query.awaitTermination()
+        return query
+
+    with monkeypatch.context() as m:
+        m.setattr(landing.sinks, "write_json_texts", stopped)
+        with pytest.raises(Exception, match="stopped for the test"):
+            drain()
+    (hidden,) = Path(log.removeprefix("file:")).glob("_landing-*")
+    early = {f.relative_to(hidden) for f in hidden.rglob("*.jsonl")}
+    assert len(early) == 2 and landing.read_drained(spark, log).count() == 0
+    assert [p["batchId"] for p in drain().recentProgress if p["numInputRows"]] == [0]
+    files = list(Path(log.removeprefix("file:")).rglob("*.jsonl"))
+    assert sorted(len(f.read_text().splitlines()) for f in files) == [5, 10, 10, 10, 10]
+    assert early < {Path(*f.parts[-2:]) for f in files}
+    assert sorted(r["icao24"] for r in landing.read_drained(spark, log).collect()) == sorted(f"t{i}" for i in range(45))
+
+
 def test_several_streams_fill_one_root(spark, raw, monkeypatch):
     """Two streams, one after the other and at once, snapshots in between, and a batch that runs again after all."""
     monkeypatch.setattr(curation, "BATCHES_PER_SNAPSHOT", 2)
