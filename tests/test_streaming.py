@@ -218,3 +218,18 @@ def test_file_stream_keeps_added_fields(spark):
     bronze = landing.read_bronze(spark, f"{run}/bronze")
     assert bronze.columns == ["icao24", "longitude", "Longitude_2", "note"]
     assert sorted(map(tuple, bronze.collect())) == [("a", 1.0, None, None), ("b", None, "x", "new")]
+
+
+def test_file_batches_are_bounded_by_size(spark, monkeypatch):
+    """Many small files share a micro-batch; files beyond its size wait for the next."""
+    run = new_run_dir(spark, "test-file-sizes")
+    os.makedirs(f"{run}/log")
+    for i in range(20):
+        Path(f"{run}/log/{i}.jsonl").write_text(f'{{"icao24": "{i:04}"}}\n', encoding="utf-8")
+    size = os.path.getsize(f"{run}/log/0.jsonl")
+    for name, files, batches in (("all", 1000, 1), ("half", 10, 2)):
+        monkeypatch.setattr(landing, "LOG_BYTES_TOGETHER", files * size)
+        query = landing.start_file_landing(landing.raw_log_file_stream(spark, f"{run}/log"), f"{run}/{name}", f"{run}/cp-{name}")
+        query.awaitTermination()
+        assert len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) == batches
+        assert sorted(r["icao24"] for r in landing.read_bronze(spark, f"{run}/{name}").collect()) == [f"{i:04}" for i in range(20)]
