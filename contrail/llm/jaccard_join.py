@@ -24,37 +24,47 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from contrail.llm.bloom import filter_of, maybe_in
 from contrail.llm.components import components
-from contrail.llm.frames import in_slices, packed, stored, unpacked
+from contrail.llm.frames import in_slices, packed, small_batches, stored, unpacked
 from contrail.llm.shingles import shingle_sets
 
 #: The order of shingles knows this many of the most frequent ones; all others follow their hash.
 #: It bounds what the driver gathers (16 bytes each) and changes the speed of a join, not its result.
 FREQUENT_SHINGLES = 1 << 17
-#: Shingles are counted in groups of about this many, and counted further where a group has so many of one.
+#: Shingles are counted in groups of this many, and counted further where a group has so many of one.
 COUNTED_TOGETHER, FREQUENT_AT = 4_000_000, 4
 #: The longest extension of a prefix, and what verifying a pair costs against reading one posting.
 MOST_MATCHES, VERIFY_COST = 16, 20.0
 
 
+def often_among(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur at least FREQUENT_AT times, and how often. `tokens` is sorted in place, which needs no copies of it."""
+    tokens.sort()
+    often = tokens[: 1 - FREQUENT_AT] == tokens[FREQUENT_AT - 1 :]
+    often[1:] &= tokens[1 : 1 - FREQUENT_AT] != tokens[:-FREQUENT_AT]
+    begin = np.flatnonzero(often)
+    return tokens[begin], np.searchsorted(tokens, tokens[begin], side="right") - begin
+
+
 def _counts(k: int):
     """Task code: shingles that occur in several texts of this task, with their number of texts."""
 
-    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        token, n = np.unique(np.concatenate(sets), return_counts=True)
-        often = n >= FREQUENT_AT
-        return pa.RecordBatch.from_arrays([pa.array(token[often].view(np.int64)), pa.array(n[often])], ["token", "n"])
+    def counted(tokens: np.ndarray) -> pa.RecordBatch:
+        token, n = often_among(tokens)
+        return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], ["token", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, size = [], 0
-        for batch in batches:
+        tokens, size = np.empty(COUNTED_TOGETHER, np.uint64), 0
+        for batch in in_slices(batches):
             for s in shingle_sets(batch.column("text"), k):
-                sets.append(s)
-                size += len(s)
-                if size >= COUNTED_TOGETHER:
-                    yield counted(sets)
-                    sets, size = [], 0
-        if sets:
-            yield counted(sets)
+                while len(s):
+                    part = s[: len(tokens) - size]
+                    tokens[size : size + len(part)] = part
+                    size, s = size + len(part), s[len(part) :]
+                    if size == len(tokens):
+                        yield counted(tokens)
+                        size = 0
+        if size:
+            yield counted(tokens[:size])
 
     return run
 
@@ -64,8 +74,10 @@ def frequent_shingles(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     top = (
         docs.select("text").mapInArrow(_counts(k), "token long, n long")
         .groupBy("token").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "token").limit(FREQUENT_SHINGLES).toArrow()
+        .orderBy(F.desc("n"), "token").limit(FREQUENT_SHINGLES)
     )
+    with small_batches(docs.sparkSession):
+        top = top.toArrow()
     token, n = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(token)
     return token[order], n[order]
@@ -211,7 +223,8 @@ def _likely_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFr
 def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of `pairs` (a, b) whose whole sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    sets = stored(_among(docs, ids).mapInArrow(_sets(k), "doc_id long, shingles array<long>"), "shingle-sets")
+    with small_batches(docs.sparkSession):
+        sets = stored(_among(docs, ids).mapInArrow(_sets(k), "doc_id long, shingles array<long>"), "shingle-sets")
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -234,7 +247,8 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     """
     docs = packed(docs, doc_id="doc_id", text="text").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     token, texts = frequent_shingles(docs, k)
-    profiles = stored(docs.mapInArrow(_profiles(k, percent, token, texts), PROFILE), "shingle-prefixes")
+    with small_batches(docs.sparkSession):
+        profiles = stored(docs.mapInArrow(_profiles(k, percent, token, texts), PROFILE), "shingle-prefixes")
     known = profiles.where("doc_id is not null and n_shingles > 0")
 
     # Equal sets: one document of each class takes part in the join.

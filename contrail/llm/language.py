@@ -92,7 +92,7 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task code: trigram and script counts of each language."""
     total: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in in_slices(batches):
         langs = np.array(batch.column("lang").to_pylist(), object)
         for at, to, data, starts in chunks(batch.column("text")):
             words = words_of(data, starts)
@@ -184,7 +184,7 @@ def _fits(model: Model):
     """Task code: how well each text fits its main language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = []
             for _, _, data, starts in chunks(batch.column("text")):
                 words = words_of(data, starts)
@@ -201,8 +201,8 @@ def _fits(model: Model):
     return run
 
 
-def _judged(model: Model):
-    """Task code: main language, its share of the letters, and spans, beside all that came in."""
+def _judged(model: Model, text_field: int):
+    """Task code: main language, its share of the letters, and spans, beside all that came in. The text is a field of `row`, so it comes in once."""
     names = np.array([*model.languages, UNDETERMINED], object)
 
     def of_text(text: str | None, scores: np.ndarray, path: np.ndarray, begin: np.ndarray, end: np.ndarray, char: np.ndarray) -> tuple[str, float, bool, list[dict]]:
@@ -223,7 +223,7 @@ def _judged(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             found = []
-            texts = batch.column("text")
+            texts = batch.column("row").field(text_field)
             for at, to, data, starts in chunks(texts):
                 words = words_of(data, starts)
                 scores, path = np.zeros((0, 1), np.float32), np.zeros(0, np.int16)
@@ -251,10 +251,10 @@ language are `und`, and so is a text that mostly consists of them. A text that i
     empty or without letters is `und` with score 0 and no spans, as is every text if the
     model knows no language. Only `text` is looked at.
     """
-    rows = packed(docs, text="text")
+    rows = packed(docs)
     span = T.StructType().add("start", "integer").add("end", "integer").add("lang", "string")
     kind = T.StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double").add("known", "boolean").add("spans", T.ArrayType(span))
-    return rows.mapInArrow(_judged(model), kind)
+    return rows.mapInArrow(_judged(model, docs.columns.index("text")), kind)
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from contrail.llm.frames import in_slices, packed, stored
+from contrail.llm.frames import in_slices, packed, small_batches, stored
 
 CAPACITY = 2048
 #: The pieces of one length are numbered in this many parts, so that a frequent length doesn't meet in one task.
@@ -182,7 +182,8 @@ def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     """
     texts = packed(docs, doc_id="doc_id", text="text").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     kind = "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
-    pieces = stored(texts.mapInArrow(_tokenized(vocabulary, capacity, with_ids), kind), "pieces")
+    with small_batches(docs.sparkSession):
+        pieces = stored(texts.mapInArrow(_tokenized(vocabulary, capacity, with_ids), kind), "pieces")
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)).cast("int")
     pieces = pieces.withColumn("part", part)
     parts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))

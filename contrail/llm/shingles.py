@@ -17,7 +17,7 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
 #: Texts are hashed in groups of about this many bytes, which bounds the memory of a task.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
