@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from contrail.llm.frames import in_slices, packed, unpacked
+from contrail.llm.frames import in_slices, packed, small_batches, stored, unpacked
 from contrail.llm.shingles import text_buffer
 
 #: Trigrams are hashed into so many counters, which are summed in chunks.
@@ -121,13 +121,16 @@ def learned(labelled: DataFrame) -> Model:
     """
     rows = packed(labelled, text="text", lang="lang").select("text", "lang").where("text is not null and lang is not null")
     kind = "lang string, part int, n array<long>"
-    sums = rows.mapInArrow(_counted, kind).groupBy("lang", "part").applyInArrow(_summed, kind).toArrow().sort_by([("lang", "ascending"), ("part", "ascending")])
+    with small_batches(labelled.sparkSession):
+        sums = rows.mapInArrow(_counted, kind).groupBy("lang", "part").applyInArrow(_summed, kind).toArrow()
+    sums = sums.sort_by([("lang", "ascending"), ("part", "ascending")])
     languages = sorted(set(sums["lang"].to_pylist()))
     n = np.array(sums["n"].to_pylist(), float).reshape(len(languages), COUNTERS + CHUNK)
     grams, scripts = n[:, :COUNTERS] + 0.5, n[:, COUNTERS : COUNTERS + len(SCRIPT_STARTS)]
     weights = np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32)
     model = Model(languages, weights, scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=1, keepdims=True), 1))
-    least = rows.select("text").mapInArrow(_fits(model), "fit double").agg(F.min("fit")).first()[0]
+    with small_batches(labelled.sparkSession):
+        least = rows.select("text").mapInArrow(_fits(model), "fit double").agg(F.min("fit")).first()[0]
     return model if least is None else replace(model, least=least)
 
 
@@ -258,9 +261,14 @@ language are `und`, and so is a text that mostly consists of them. A text that i
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """Rows of `docs` that are mainly in one of the languages that its labels (`lang`) name; all columns kept."""
-    judged = with_language(docs, learned(docs))
-    return unpacked(judged.where(F.col("known") & (F.col("score") >= LEAST_SCORE)).select("row"), docs)
+    """Rows of `docs` that are mainly in one of the languages that its labels (`lang`) name; all columns kept.
+
+    They are written once, so that whole rows go through Python in small batches whatever is done with the result.
+    """
+    judged = with_language(docs, learned(docs)).where(F.col("known") & (F.col("score") >= LEAST_SCORE))
+    with small_batches(docs.sparkSession):
+        kept = stored(judged.select("row"), "known-language")
+    return unpacked(kept, docs)
 
 
 def _held_out(doc_id: Column) -> Column:

@@ -152,22 +152,18 @@ def plan_of(counts: dict[int, int], capacity: int = CAPACITY) -> dict[str, np.nd
 
 
 def _placed(plan: dict[str, np.ndarray]):
-    """Task code: look up the place of each piece by its length and its number among equals."""
+    """A function of columns: the place of each piece, looked up by its length and its number among equals."""
     span = int(plan["first"].max(initial=0)) + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = batch.column("length").to_numpy(), batch.column("number").to_numpy()
-            own = np.searchsorted(plan["length"] * span + plan["first"], length * span + np.minimum(number, span - 1), side="right") - 1
-            ahead = number - plan["first"][own]
-            each = plan["each"][own]
-            columns = [c for c in batch.schema.names if c != "number"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(plan["sequence"][own] + ahead // each), pa.array(plan["offset"][own] + ahead % each * length)],
-                [*columns, "sequence_id", "offset"],
-            )
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
+        length, number = lengths.to_numpy(zero_copy_only=False), numbers.to_numpy(zero_copy_only=False)
+        own = np.searchsorted(plan["length"] * span + plan["first"], length * span + np.minimum(number, span - 1), side="right") - 1
+        ahead = number - plan["first"][own]
+        each = plan["each"][own]
+        return pa.StructArray.from_arrays([pa.array(plan["sequence"][own] + ahead // each), pa.array(plan["offset"][own] + ahead % each * length)], ["sequence_id", "offset"])
 
-    return run
+    return place
 
 
 def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -193,9 +189,10 @@ def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     numbered = (
         pieces.withColumn("number", F.row_number().over(order) - 1).join(before, ["length", "part"])
         .withColumn("number", (F.col("number") + F.col("before")).cast("long"))
-        .select(*[f.split()[0] for f in kind.split(", ")], "number")
     )
-    return numbered.mapInArrow(_placed(plan_of(counts, capacity)), f"{kind}, sequence_id long, offset long")
+    # Only two numbers of each piece go to Python for its place; the token ids stay where they are.
+    places = numbered.withColumn("place", _placed(plan_of(counts, capacity))("length", "number"))
+    return places.select(*[f.split()[0] for f in kind.split(", ")], "place.sequence_id", "place.offset")
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
